@@ -147,3 +147,7 @@ SELECT remote_addr, count(*) AS visits, CAST(sum(page_visits) AS BIGINT) AS page
        min(in_time) AS first_in_time, max(out_time) AS last_out_time
 FROM visits GROUP BY remote_addr
 """
+
+PV_UV_TOTALS_SQL = f"""
+SELECT p.pv, u.uv FROM ({PAGE_VIEW_TOTAL_SQL}) p, ({UNIQUE_VISITOR_TOTAL_SQL}) u
+"""
