@@ -26,20 +26,30 @@ def split_fields(c: Column | str, sep: str) -> Column:
 
     ``"a  b  "`` split on a space gives ``["a", "", "b"]``; ``" a"`` gives
     ``["", "a"]``; ``""`` gives ``[""]``; ``"  "`` gives ``[]``.  A NULL line
-    gives NULL.
+    gives NULL.  Trailing separators are removed with ``rtrim`` (no regular
+    expression), and a one-character pattern takes the JVM's fast split path.
     """
     if len(sep) != 1:
         raise ValueError("separator must be one character")
     c = _col(c)
-    esc = re.escape(sep)
-    stripped = F.regexp_replace(c, F.lit(esc + "+$"), F.lit(""))
+    stripped = F.rtrim(c, F.lit(sep))
     return (
         F.when(c == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, esc))
+        .otherwise(F.split(stripped, re.escape(sep)))
     )
 
 
+def with_fields(df, fields: Column, name: str = "_f", keep=()):
+    """Select ``keep`` plus the split ``fields`` as column ``name``, computed once per row.
+
+    The array is produced by a one-row generator, so the optimizer cannot
+    push later filters below it by copying the split into each predicate -
+    which would split every line once per referenced field.
+    """
+    return df.select(*keep, F.explode(F.array(fields)).alias(name))
+
+
 def field(fields: Column, index: int) -> Column:
     """Zero-based field ``index`` of a split array, NULL when absent."""
     return F.get(fields, F.lit(index))
@@ -54,3 +64,15 @@ def strip_bom(c: Column | str) -> Column:
     """Remove one leading U+FEFF byte-order mark."""
     c = _col(c)
     return F.when(c.startswith(BOM), F.substring(c, 2, 1 << 30)).otherwise(c)
+
+
+def compute_once(df, keep, **columns: Column):
+    """Select ``keep`` plus expensive ``columns``, each evaluated once per row.
+
+    Joins and filters added later make the optimizer infer predicates such as
+    ``isnotnull(col)``; pushed below a projection they would repeat the
+    column's whole expression.  Producing the columns with a one-row
+    generator keeps them computed once.
+    """
+    struct = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*keep, F.inline(F.array(struct)))

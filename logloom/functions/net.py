@@ -6,17 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Four dot-separated groups of one to three ASCII digits, nothing around them.
-IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+IPV4_PATTERN = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
 
 
 def ipv4_number(ip: Column) -> Column:
     """Fold a dotted IPv4 address into its unsigned number, big-endian.
 
     NULL unless the text is exactly four groups of 1-3 digits, each at most
-    255 (leading zeros allowed).  No trimming is done.
+    255 (leading zeros allowed).  No trimming is done.  One pattern test
+    guards one split; the octets are then plain casts.
     """
-    octets = [F.regexp_extract(ip, IPV4_PATTERN, i).try_cast("bigint") for i in range(1, 5)]
-    well_formed = ip.rlike(IPV4_PATTERN)
+    parts = F.split(ip, r"\.")
+    octets = [F.get(parts, i).cast("bigint") for i in range(4)]
     in_range = octets[0] <= 255
     for o in octets[1:]:
         in_range = in_range & (o <= 255)
@@ -26,4 +27,4 @@ def ipv4_number(ip: Column) -> Column:
         + F.shiftleft(octets[2], 8)
         + octets[3]
     )
-    return F.when(well_formed & in_range, number)
+    return F.when(ip.rlike(IPV4_PATTERN), F.when(in_range, number))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.fields import field, split_fields
+from logloom.functions.fields import compute_once, field, split_fields, with_fields
 from logloom.functions.net import ipv4_number
 from logloom.functions.numbers import digits_to_long
 
@@ -34,7 +34,7 @@ BROADCAST_ROWS = 2_000_000
 def parse_ip_ranges(lines: DataFrame) -> DataFrame:
     """Numeric bounds, ``continent-...-district`` location and coordinates of each range line."""
     keep = [c for c in ("line_no",) if c in lines.columns]
-    t = lines.select(*keep, split_fields(F.col("value"), "|").alias("_f")).where(F.size("_f") >= RANGE_FIELDS)
+    t = with_fields(lines, split_fields(F.col("value"), "|"), keep=keep).where(F.size("_f") >= RANGE_FIELDS)
     f = F.col("_f")
     t = t.select(
         *keep,
@@ -51,7 +51,8 @@ def extract_ip_numbers(lines: DataFrame) -> DataFrame:
     """Address (field 1 of a pipe-separated line) and its IPv4 number, NULL when malformed."""
     keep = [c for c in ("path", "line_no") if c in lines.columns]
     ip = field(split_fields(F.col("value"), "|"), 1)
-    return lines.select(*keep, ip.alias("ip")).withColumn("ip_num", ipv4_number(F.col("ip")))
+    with_ip = compute_once(lines, keep, ip=ip)
+    return compute_once(with_ip, [*keep, "ip"], ip_num=ipv4_number(F.col("ip")))
 
 
 def expanded_ranges(ranges: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.fields import field, split_fields
+from logloom.functions.fields import field, split_fields, with_fields
 
 CLICK_FIELDS = (
     "ref_url",
@@ -57,7 +57,7 @@ BROADCAST_RULES = 100_000
 def parse_click_log(messages: DataFrame) -> DataFrame:
     """The 13 named text fields of each message of exactly 13 fields; others set aside."""
     keep = [c for c in ("msg_id", "received_at") if c in messages.columns]
-    t = messages.select(*keep, split_fields(F.col("value"), "\t").alias("_f")).where(F.size("_f") == len(CLICK_FIELDS))
+    t = with_fields(messages, split_fields(F.col("value"), "\t"), keep=keep).where(F.size("_f") == len(CLICK_FIELDS))
     return t.select(*keep, *[field(F.col("_f"), i).alias(name) for i, name in enumerate(CLICK_FIELDS)])
 
 

@@ -87,7 +87,10 @@ def page_views(
         "bytes_sent",
         "status",
         F.unix_seconds("ts").alias("_sec"),
-    ).withColumn("_bucket", F.floor(F.col("_sec") / F.lit(bucket_seconds)))
+    )
+    # Non-nullable bucket key: no NULL filter is inferred for the join below,
+    # so both sides keep one identical plan and share one shuffle.
+    base = base.withColumn("_bucket", F.coalesce(F.floor(F.col("_sec") / F.lit(bucket_seconds)), F.lit(0)))
 
     order = [F.col("_sec").asc(), F.col("ts").asc()] + [F.col(c).asc_nulls_first() for c in TIEBREAK]
     in_bucket = Window.partitionBy("remote_addr", "_bucket").orderBy(*order)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.fields import field, field_from_end, split_fields, strip_bom
+from logloom.functions.fields import field, field_from_end, split_fields, strip_bom, with_fields
 from logloom.functions.numbers import digits_to_long
 from logloom.operators.ranking import global_rank, top_per_group
 
@@ -25,7 +25,7 @@ def parse_flow_records(lines: DataFrame) -> DataFrame:
     """Typed flow records; short lines and non-numeric byte counts are dropped."""
     keep = [c for c in ("path", "line_no") if c in lines.columns]
     f = split_fields(strip_bom(F.col("value")), "\t")
-    t = lines.select(*keep, f.alias("_f")).where(F.size("_f") >= MIN_FIELDS)
+    t = with_fields(lines, f, keep=keep).where(F.size("_f") >= MIN_FIELDS)
     t = t.select(
         *keep,
         field(F.col("_f"), 1).alias("phone"),

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.fields import field, split_fields
+from logloom.functions.fields import field, split_fields, with_fields
 from logloom.functions.numbers import digits_to_int, digits_to_long
 from logloom.functions.times import parse_log_time
 
@@ -60,7 +60,7 @@ def parse_access_log(lines: DataFrame, keep: Sequence[str] = ("path", "line_no")
     ignored and the agent tokens are joined without separators.
     """
     keep = [c for c in keep if c in lines.columns]
-    tok = lines.select(*keep, access_tokens().alias("_f")).where(F.size("_f") >= MIN_TOKENS)
+    tok = with_fields(lines, access_tokens(), keep=keep).where(F.size("_f") >= MIN_TOKENS)
     f = F.col("_f")
     return tok.select(
         *keep,
@@ -109,7 +109,7 @@ def quality_report(lines: DataFrame, pages: Iterable[str] = SITE_PAGES) -> DataF
     """One-row validation report of raw lines, in a single aggregation pass."""
     pages = list(pages)
     f = access_tokens()
-    t = lines.select(f.alias("_f"))
+    t = with_fields(lines, f)
     parsed = F.size("_f") >= MIN_TOKENS
     ts = parse_log_time(F.substring(field(F.col("_f"), 3), 2, 1 << 30))
     status = digits_to_int(field(F.col("_f"), 8))
@@ -157,7 +157,7 @@ def unique_visitor_count(lines: DataFrame) -> DataFrame:
 
 def referers(lines: DataFrame) -> DataFrame:
     """Token 10 of lines of at least 11 tokens, except the empty referer ``"-"``."""
-    t = lines.select(access_tokens().alias("_f")).where(F.size("_f") >= 11)
+    t = with_fields(lines, access_tokens()).where(F.size("_f") >= 11)
     return t.select(field(F.col("_f"), 10).alias("referer")).where(F.col("referer") != NO_REFERER)
 
 

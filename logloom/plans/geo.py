@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.fields import field, split_fields
+from logloom.functions.fields import compute_once, field, split_fields
 from logloom.functions.net import ipv4_number
 from logloom.operators import geo as G
 from logloom.operators.sessions import page_views, visits
@@ -48,7 +48,7 @@ def requests_by_location_day(spark: SparkSession, data_dir: str) -> DataFrame:
     f = split_fields(F.col("value"), "|")
     stamp = field(f, 0)
     day = F.to_date(F.when(stamp.rlike(REQUEST_TIME_SHAPE), F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss"))))
-    req = lines.select(day.alias("day"), ipv4_number(field(f, 1)).alias("ip_num")).where(F.col("day").isNotNull())
+    req = compute_once(lines, [], day=day, ip_num=ipv4_number(field(f, 1))).where(F.col("day").isNotNull())
     located = G.geolocate(req, parse_ip_ranges(spark, data_dir), how="inner")
     return located.groupBy("day", "longitude", "latitude").agg(F.count(F.lit(1)).alias("total_count"))
 
@@ -58,7 +58,7 @@ def visits_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
     access = read_table(spark, data_dir, "access_log").select("path", "line_no", "value")
     v = visits(page_views(valid_requests(clean_access_log(access))))
-    v = v.select("page_visits", ipv4_number(F.col("remote_addr")).alias("ip_num"))
+    v = compute_once(v, ["page_visits"], ip_num=ipv4_number(F.col("remote_addr")))
     located = G.geolocate(v, parse_ip_ranges(spark, data_dir), how="inner")
     return located.groupBy("longitude", "latitude").agg(
         F.count(F.lit(1)).alias("visits"), F.sum("page_visits").alias("page_views")
