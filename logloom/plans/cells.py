@@ -49,3 +49,9 @@ def filter_cells_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per row key with its current cells."""
     return C.assemble_rows(current_cells(spark, data_dir))
+
+
+def undeclared_cell_puts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Puts to families the user table does not declare; loading sets them aside."""
+    pin_utc(spark)
+    return C.undeclared_puts(read_table(spark, data_dir, "cell_puts"))

@@ -35,3 +35,7 @@ SELECT row_key, list({{'family': family, 'qualifier': qualifier, 'value': value,
                      ORDER BY family, qualifier) AS cells
 FROM c GROUP BY row_key
 """
+
+UNDECLARED_CELL_PUTS_SQL = """
+SELECT row_key, family, qualifier, value, version FROM cell_puts WHERE family NOT IN ('base_info', 'extra_info')
+"""

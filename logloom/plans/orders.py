@@ -51,3 +51,8 @@ def orders_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyless JSON messages that republishing the parsed payments sends."""
     return O.payment_messages(parse_payments(spark, data_dir))
+
+
+def payment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment messages the parser sets aside: NULL values and text that is not a JSON object."""
+    return O.rejected_payments(payment_records(spark, data_dir)).select("partition", "offset", "json")

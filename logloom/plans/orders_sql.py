@@ -92,3 +92,10 @@ ORDERS_BY_PROVINCE_SQL = f"""
 WITH p AS ({PARSE_PAYMENTS_SQL})
 SELECT province, CAST(sum(pay_price) AS BIGINT) AS amount, count(*) AS order_count FROM p GROUP BY province
 """
+
+PAYMENT_REJECTS_SQL = """
+WITH t AS (SELECT "partition", "offset", CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS json
+           FROM topic_records WHERE topic = 'payments'),
+j AS (SELECT *, CASE WHEN json_valid(json) THEN json END AS ok FROM t)
+SELECT "partition", "offset", json FROM j WHERE json IS NULL OR ok IS NULL OR json_type(ok) <> 'OBJECT'
+"""

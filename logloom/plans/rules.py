@@ -51,3 +51,8 @@ def approx_rule_uv(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_minute_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute page views and unique users per rule name."""
     return R.rule_minute_report(rule_matches_full(spark, data_dir))
+
+
+def click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click messages set aside for not having exactly 13 fields."""
+    return R.rejected_clicks(click_messages(spark, data_dir))

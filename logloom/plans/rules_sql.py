@@ -53,3 +53,7 @@ WITH m AS ({RULE_MATCHES_SQL})
 SELECT job_id, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS pv, count(DISTINCT user_name) AS uv
 FROM m GROUP BY 1, 2
 """
+
+CLICK_REJECTS_SQL = f"""
+SELECT msg_id, received_at, value FROM click_log WHERE len({CLICK_TOKENS}) <> 13
+"""

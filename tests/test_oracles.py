@@ -60,6 +60,9 @@ CASES = [
     (text.tokenize_lines, text_sql.TOKENIZE_LINES_SQL),
     (text.word_count_files, text_sql.WORD_COUNT_FILES_SQL),
     (text.word_count_ranked, text_sql.WORD_COUNT_RANKED_SQL),
+    (orders.payment_rejects, orders_sql.PAYMENT_REJECTS_SQL),
+    (rules.click_rejects, rules_sql.CLICK_REJECTS_SQL),
+    (cells.undeclared_cell_puts, cells_sql.UNDECLARED_CELL_PUTS_SQL),
 ]
 
 
