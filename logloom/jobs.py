@@ -339,6 +339,75 @@ def kafka_word_count_job(spark: SparkSession, args) -> None:
     _run(sinks.start_upserts(counts, sink, args.checkpoint, {"processingTime": f"{args.seconds} seconds"}))
 
 
+def _receiver_args(p):
+    _kafka_args(p)
+    p.add_argument("--receivers", type=int, default=3)
+
+
+@job("kafka-receiver-word-count", _receiver_args)
+def kafka_receiver_word_count_job(spark: SparkSession, args) -> None:
+    """Word counts per interval of a topic read by parallel receivers of one group, unioned."""
+    records = src.topic_stream(spark, args.servers, args.topic)
+    parts = src.receiver_streams(records, args.receivers)
+    lines = src.union_streams([src.topic_lines(p, args.topic) for p in parts])
+    counts = TR.windowed_word_count(lines, "timestamp", args.seconds)
+    sink = sinks.BatchUpsertSink(args.output, preview_rows=10)
+    _run(sinks.start_upserts(counts, sink, args.checkpoint, {"processingTime": f"{args.seconds} seconds"}))
+
+
+@job("kafka-token-count", _kafka_args)
+def kafka_token_count_job(spark: SparkSession, args) -> None:
+    """Number of word tokens (not messages) per interval of a topic."""
+    records = src.topic_stream(spark, args.servers, args.topic)
+    tokens = TR.windowed_token_count(src.topic_lines(records, args.topic), "timestamp", args.seconds)
+    sink = sinks.BatchUpsertSink(args.output, preview_rows=10)
+    _run(sinks.start_upserts(tokens, sink, args.checkpoint, {"processingTime": f"{args.seconds} seconds"}))
+
+
+@job("event-word-count", _stream)
+def event_word_count_job(spark: SparkSession, args) -> None:
+    """Running word counts over collector events landing (pushed or pulled) in a folder; headers ignored."""
+    lines = src.event_bodies(src.table_stream(spark, args.input, "flume_events"))
+    sink = sinks.BatchUpsertSink(args.output, preview_rows=10)
+    _run(sinks.start_upserts(TR.running_word_count(lines), sink, args.checkpoint, _trigger(args)))
+
+
+@job("stream-batch-word-count", _socket_args)
+def stream_batch_word_count_job(spark: SparkSession, args) -> None:
+    """Word counts within each 5-second micro-batch of a text socket, no carry-over."""
+    lines = src.socket_stream(spark, args.host, args.port)
+
+    def per_batch(batch: DataFrame) -> DataFrame:
+        return X.word_count(batch)
+
+    sink = sinks.BatchUpsertSink(args.output, per_batch, preview_rows=10)
+    query = (
+        lines.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", args.checkpoint)
+        .trigger(processingTime="5 seconds")
+        .start()
+    )
+    _run(query)
+
+
+@job("stream-window-word-count", _socket_args)
+def stream_window_word_count_job(spark: SparkSession, args) -> None:
+    """Word counts per 10-second tumbling window of arrival time on a text socket."""
+    lines = src.socket_stream(spark, args.host, args.port)
+    counts = TR.windowed_word_count(lines, "received_at", 10).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count"
+    )
+    sink = sinks.BatchUpsertSink(args.output, preview_rows=10)
+    _run(sinks.start_upserts(counts, sink, args.checkpoint, {"processingTime": "5 seconds"}))
+
+
+@job("stream-clean-access-log", _stream)
+def stream_clean_access_log_job(spark: SparkSession, args) -> None:
+    """Clean log files as they land, appending typed and flagged rows to a Parquet table."""
+    lines = src.table_stream(spark, args.input, "access_log")
+    _run(sinks.start_append(W.clean_access_log(lines), args.output, args.checkpoint, _trigger(args)))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="logloom", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("--master", default=None)

@@ -135,19 +135,22 @@ def eviction_replay(events: DataFrame, check_seconds: int = CHECK_SECONDS, timeo
         F.col("_island_beats").cast("long"),
     )
     allrows = regs.unionByName(bts)
-    order = [F.col("_us"), F.col("_kind_order"), F.col("memory").desc_nulls_last(), F.col("cores").desc_nulls_last()]
+    order = [F.col("_us").asc(), F.col("_kind_order").asc(), F.col("memory").desc_nulls_last(), F.col("cores").desc_nulls_last()]
+    reverse = [F.col("_us").desc(), F.col("_kind_order").desc(), F.col("memory").asc_nulls_first(), F.col("cores").asc_nulls_first()]
     w = Window.partitionBy("node_id").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # The next beat at or after each row is the latest beat seen so far when
+    # walking the rows backwards: a running frame, linear in the node's rows
+    # (a frame running to the end would be re-evaluated for every row).
+    backwards = Window.partitionBy("node_id").orderBy(*reverse).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     is_beat = F.col("_kind_order") == 1
+    next_beat = F.struct(F.col("_us").alias("us"), F.col("_island_end").alias("end"), F.col("_island_beats").alias("beats"))
     allrows = allrows.select(
         "*",
         F.sum(is_beat.cast("long")).over(upto).alias("_beats_upto"),
-        F.first(F.when(is_beat, F.struct(
-                    F.col("_us").alias("us"), F.col("_island_end").alias("end"), F.col("_island_beats").alias("beats")
-                )), ignorenulls=True)
-        .over(after)
-        .alias("_next_beat"),
+        F.last(F.when(is_beat, next_beat), ignorenulls=True).over(backwards).alias("_next_beat"),
     )
     first_check = F.ceil(F.col("_us") / step) * step
     chained = F.col("_next_beat").isNotNull() & (F.col("_next_beat.us") <= first_check)

@@ -94,3 +94,23 @@ def test_jdbc_round_trip(spark, scratch):
     back = jdbc.read_jdbc(spark, url, "location_counts")
     got = sorted(tuple(r) for r in back.select("longitude", "latitude", "total_count").collect())
     assert got == [("1", "2", 4), ("100.5", "20.25", 3), ("100.5", "20.25", 3)]
+
+
+def test_command_line_stream_job_resumes(spark, small_dir, scratch):
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    table = pq.read_table(os.path.join(small_dir, "flume_events.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(landing, "flume_events-0.parquet"))
+    argv = ["event-word-count", "--input", landing, "--output", out, "--checkpoint", ckpt]
+    jobs.main(argv)
+    pq.write_table(table.slice(half), os.path.join(landing, "flume_events-1.parquet"))
+    jobs.main(argv)
+    from logloom.streaming.sinks import read_latest
+    from logloom.operators.text import word_count
+    from logloom.sources.tables import read_table
+    from logloom.streaming.sources import event_bodies
+
+    got = read_latest(spark, out, ["word"])
+    expected = word_count(event_bodies(read_table(spark, small_dir, "flume_events")))
+    assert _rows(got) == _rows(expected)

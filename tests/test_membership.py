@@ -4,11 +4,13 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from logloom.operators import membership as M
 from logloom.plans import membership as plans
-from tests.oracle import assert_same
 from logloom.plans import membership_sql
+from tests.conftest import data_root
+from tests.oracle import assert_same
 
 UTC = dt.timezone.utc
 STEP = 15_000_000
@@ -96,7 +98,9 @@ def test_replay_edge_cases(spark):
     assert _norm([tuple(r) for r in got]) == _norm(simulate(EDGE_ROWS))
 
 
-def test_replay_matches_simulation_on_log(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_replay_matches_simulation_on_log(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
     table = pq.read_table(os.path.join(data_dir, "heartbeats.parquet")).to_pylist()
     rows = [(r["node_id"], r["kind"], r["ts"], r["memory"], r["cores"]) for r in table]
     got = plans.heartbeat_eviction_replay(spark, data_dir).collect()
