@@ -21,3 +21,7 @@ SELECT count(*) AS registered_nodes, count(*) FILTER (WHERE alive) AS alive_node
        CAST(coalesce(sum(cores) FILTER (WHERE alive), 0) AS BIGINT) AS cores
 FROM s
 """
+
+LIVENESS_AT_LATEST_SQL = HEARTBEAT_LIVENESS_SQL.replace(
+    "TIMESTAMPTZ '2024-05-13 12:00:00+00'", "(SELECT max(ts) FROM heartbeats)"
+)

@@ -39,3 +39,25 @@ r AS (SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORD
              word, count FROM c)
 SELECT * FROM r WHERE rank <= 3
 """
+
+
+def _topic_tokens() -> str:
+    return WORD_TOKENS.replace("value", "v")
+
+
+def _topic_interval_counts(seconds: int) -> str:
+    return f"""
+WITH m AS (SELECT decode(value) AS v, "timestamp" AS t FROM topic_records WHERE topic = 'words' AND value IS NOT NULL),
+w AS (SELECT to_timestamp(floor(epoch(t) / {seconds}) * {seconds}) AS batch_start, unnest({_topic_tokens()}) AS word FROM m)
+SELECT batch_start, word, count(*) AS count FROM w GROUP BY batch_start, word
+"""
+
+
+TOPIC_WORD_COUNTS_5S_SQL = _topic_interval_counts(5)
+TOPIC_WORD_COUNTS_3S_SQL = _topic_interval_counts(3)
+
+TOPIC_TOKEN_COUNTS_3S_SQL = f"""
+WITH m AS (SELECT decode(value) AS v, "timestamp" AS t FROM topic_records WHERE topic = 'words' AND value IS NOT NULL)
+SELECT to_timestamp(floor(epoch(t) / 3) * 3) AS batch_start, CAST(sum(len({_topic_tokens()})) AS BIGINT) AS tokens
+FROM m GROUP BY 1
+"""

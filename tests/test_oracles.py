@@ -6,6 +6,7 @@ import pytest
 
 from logloom.plans import cells, cells_sql, geo, geo_sql, membership, membership_sql, orders, orders_sql
 from logloom.plans import rules, rules_sql, text, text_sql, traffic, traffic_sql, weblog, weblog_sql
+from logloom.streaming import queries as streams
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -75,3 +76,25 @@ def test_matches_sql(spark, data_dir, fn, sql):
 def test_matches_sql_on_odd_rows(spark, fn, sql):
     odd = os.path.join(data_root(), "odd")
     assert_same(fn(spark, odd), odd, sql)
+
+
+STREAM_CASES = [
+    (streams.stream_clean_access_log, weblog_sql.CLEAN_ACCESS_LOG_SQL),
+    (streams.stream_pv_uv, weblog_sql.PV_UV_TOTALS_SQL),
+    (streams.stream_cell_upserts, cells_sql.CURRENT_CELLS_SQL),
+    (streams.stream_ip_location_counts, geo_sql.IP_LOCATION_COUNTS_SQL),
+    (streams.stream_running_word_count, text_sql.WORD_COUNT_FILES_SQL),
+    (streams.stream_window_word_count, text_sql.TEXT_WINDOW_COUNTS_10S_SQL),
+    (streams.stream_batch_word_count, text_sql.TEXT_BATCH_COUNTS_5S_SQL),
+    (streams.stream_hot_words, text_sql.HOT_WORDS_SQL),
+    (streams.kafka_direct_word_count, text_sql.TOPIC_WORD_COUNTS_5S_SQL),
+    (streams.kafka_receiver_word_count, text_sql.TOPIC_WORD_COUNTS_5S_SQL),
+    (streams.kafka_short_batch_word_count, text_sql.TOPIC_WORD_COUNTS_3S_SQL),
+    (streams.kafka_batch_token_count, text_sql.TOPIC_TOKEN_COUNTS_3S_SQL),
+    (streams.stream_heartbeat_liveness, membership_sql.LIVENESS_AT_LATEST_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", STREAM_CASES, ids=[f.__name__ for f, _ in STREAM_CASES])
+def test_stream_final_table_matches_sql(spark, data_dir, fn, sql):
+    assert_same(fn(spark, data_dir), data_dir, sql)
