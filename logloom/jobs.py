@@ -408,6 +408,21 @@ def stream_clean_access_log_job(spark: SparkSession, args) -> None:
     _run(sinks.start_append(W.clean_access_log(lines), args.output, args.checkpoint, _trigger(args)))
 
 
+def _report_args(p):
+    p.add_argument("--input", required=True, help="landing folder of click_log, log_rules and rule_conditions files")
+    p.add_argument("--output", required=True, help="report table, appended to")
+
+
+@job("rule-minute-report", _report_args)
+def rule_minute_report_job(spark: SparkSession, args) -> None:
+    """Append per-minute page views and unique users per rule name to the report table."""
+    clicks = R.parse_click_log(spark.read.schema(TABLES["click_log"]).parquet(f"{args.input}/click_log*.parquet"))
+    rules_df = spark.read.schema(TABLES["log_rules"]).parquet(f"{args.input}/log_rules*.parquet")
+    conds = spark.read.schema(TABLES["rule_conditions"]).parquet(f"{args.input}/rule_conditions*.parquet")
+    report = R.rule_minute_report(R.match_rules(clicks, R.rule_table(rules_df, conds)))
+    report.write.mode("append").parquet(args.output)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="logloom", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("--master", default=None)

@@ -52,6 +52,11 @@ def current_cells(cells: DataFrame) -> DataFrame:
     return agg.select("row_key", "family", "qualifier", F.col("_v.value").alias("value"), F.col("_v.version").alias("version"))
 
 
+def upsert_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
+    """Apply puts to a table of cells: each put replaces the cell at its row, family and qualifier."""
+    return current_cells(cells.select(*CELL_COLUMNS).unionByName(puts.select(*CELL_COLUMNS)))
+
+
 def get_cells(
     cells: DataFrame, keys: Sequence[str] | DataFrame, family: str | None = None, qualifier: str | None = None
 ) -> DataFrame:

@@ -9,11 +9,11 @@ are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.fields import split_fields
-from logloom.operators.ranking import global_rank
+from logloom.operators.ranking import global_rank, top_per_group
 
 
 def tokens(value: str = "value"):
@@ -37,12 +37,22 @@ def word_count(lines: DataFrame) -> DataFrame:
     return words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def rank_words(counts: DataFrame) -> DataFrame:
-    """Words by count, highest first, ties by word in byte order; ``rank`` from 1."""
-    ranked = global_rank(counts, [F.desc("count"), F.asc("word")])
+def rank_words(counts: DataFrame, by: str = "count") -> DataFrame:
+    """Words ranked from 1: by count, highest first, ties by word in byte order; or ``by="word"`` in key order."""
+    order = [F.desc("count"), F.asc("word")] if by == "count" else [F.asc("word")]
+    ranked = global_rank(counts, order)
     return ranked.select("rank", "word", "count")
 
 
+def top_words_per_window(window_counts: DataFrame, k: int | None = 3, window_col: str = "window_start") -> DataFrame:
+    """Each window's words by count, highest first (ties by word), numbered; the first ``k`` or all."""
+    order = [F.desc("count"), F.asc("word")]
+    if k is None:
+        w = Window.partitionBy(window_col).orderBy(*order)
+        return window_counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return top_per_group(window_counts, [window_col], order, k)
+
+
 def token_count(lines: DataFrame) -> DataFrame:
     """Number of tokens (not lines)."""
     return lines.agg(F.coalesce(F.sum(F.size(tokens())), F.lit(0)).cast("bigint").alias("tokens"))

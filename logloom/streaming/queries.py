@@ -20,7 +20,7 @@ from logloom.operators import geo as G
 from logloom.operators import membership as M
 from logloom.operators import orders as O
 from logloom.operators import rules as R
-from logloom.operators.ranking import top_per_group
+from logloom.operators.text import top_words_per_window
 from logloom.operators.weblog import clean_access_log
 from logloom.session import new_work_dir, pin_utc
 from logloom.sources.tables import read_table
@@ -103,8 +103,7 @@ def stream_window_word_count(spark: SparkSession, data_dir: str, work: str | Non
 def stream_hot_words(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The three most frequent words of each 10-second window."""
     counts = stream_window_word_count(spark, data_dir, work)
-    top = top_per_group(counts, ["window_start"], [F.desc("count"), F.asc("word")], 3)
-    return top.select("window_start", "rank", "word", "count")
+    return top_words_per_window(counts, 3).select("window_start", "rank", "word", "count")
 
 
 def _interval_counts(spark, data_dir, name, lines, ts_col, seconds, work):

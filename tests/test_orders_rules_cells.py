@@ -152,3 +152,21 @@ def test_cells_store_resolve_and_scan(spark, scratch):
         C.get_cells(current, ["uid_00_1"], None, "name")
     rows_ = {r["row_key"]: [c["qualifier"] for c in r["cells"]] for r in C.assemble_rows(current).collect()}
     assert rows_["uid_00_10"] == ["name"]
+
+
+def test_upsert_replaces_only_the_put_cells(spark):
+    cells = _puts(spark, [("r1", "base_info", "a", b"1", 1), ("r1", "base_info", "b", b"2", 1)])
+    puts = _puts(spark, [("r1", "base_info", "a", b"9", 2), ("r1", "base_info", "b", b"0", 0)])
+    got = {r["qualifier"]: bytes(r["value"]) for r in C.upsert_cells(cells, puts).collect()}
+    assert got == {"a": b"9", "b": b"2"}
+
+
+def test_minute_report_job_appends(spark, small_dir, scratch):
+    from logloom import jobs
+
+    out = os.path.join(scratch, "report")
+    args = type("A", (), {"input": small_dir, "output": out})
+    jobs.JOBS["rule-minute-report"][0](spark, args)
+    first = spark.read.parquet(out).count()
+    jobs.JOBS["rule-minute-report"][0](spark, args)
+    assert spark.read.parquet(out).count() == 2 * first > 0

@@ -99,3 +99,16 @@ def test_empty_log_has_zero_visitors(spark):
     empty = spark.createDataFrame([], "value string")
     assert W.unique_visitor_count(empty).first()["uv"] == 0
     assert W.page_view_count(empty).first()["pv"] == 0
+
+
+def test_top_words_per_window_ties_and_all(spark):
+    from logloom.operators.text import rank_words, top_words_per_window
+
+    counts = spark.createDataFrame(
+        [(1, "b", 2), (1, "a", 2), (1, "c", 5), (1, "d", 1), (2, "z", 1)], "window_start int, word string, count long"
+    )
+    top = [(r["window_start"], r["rank"], r["word"]) for r in top_words_per_window(counts, 3).orderBy("window_start", "rank").collect()]
+    assert top == [(1, 1, "c"), (1, 2, "a"), (1, 3, "b"), (2, 1, "z")]
+    assert top_words_per_window(counts, None).count() == 5
+    by_word = [r["word"] for r in rank_words(counts.select("word", "count"), by="word").orderBy("rank").collect()]
+    assert by_word == ["a", "b", "c", "d", "z"]
