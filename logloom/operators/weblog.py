@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.fields import field, split_fields, with_fields
+from logloom.functions.fields import compute_once, field, split_fields, with_fields
 from logloom.functions.numbers import digits_to_int, digits_to_long
 from logloom.functions.times import parse_log_time
 
@@ -62,16 +62,17 @@ def parse_access_log(lines: DataFrame, keep: Sequence[str] = ("path", "line_no")
     keep = [c for c in keep if c in lines.columns]
     tok = with_fields(lines, access_tokens(), keep=keep).where(F.size("_f") >= MIN_TOKENS)
     f = F.col("_f")
-    return tok.select(
-        *keep,
-        field(f, 0).alias("remote_addr"),
-        field(f, 1).alias("remote_user"),
-        parse_log_time(F.substring(field(f, 3), 2, 1 << 30)).alias("ts"),
-        field(f, 6).alias("request"),
-        digits_to_int(field(f, 8)).alias("status"),
-        digits_to_long(field(f, 9)).alias("bytes_sent"),
-        field(f, 10).alias("referer"),
-        F.array_join(F.slice(f, MIN_TOKENS, F.size(f) - (MIN_TOKENS - 1)), "").alias("user_agent"),
+    return compute_once(
+        tok,
+        keep,
+        remote_addr=field(f, 0),
+        remote_user=field(f, 1),
+        ts=parse_log_time(F.substring(field(f, 3), 2, 1 << 30)),
+        request=field(f, 6),
+        status=digits_to_int(field(f, 8)),
+        bytes_sent=digits_to_long(field(f, 9)),
+        referer=field(f, 10),
+        user_agent=F.array_join(F.slice(f, MIN_TOKENS, F.size(f) - (MIN_TOKENS - 1)), ""),
     )
 
 
