@@ -32,10 +32,20 @@ class BatchUpsertSink:
         self.preview_rows = preview_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = self.transform(batch) if self.transform else batch
-        out.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
-        if self.preview_rows:
-            out.show(self.preview_rows, truncate=False)
+        # The batch is backed by the micro-batch's own execution: a transform
+        # reading it more than once (or a preview) would run the stateful
+        # step again, so it is persisted for the duration of the call.
+        reuse = self.transform is not None or self.preview_rows > 0
+        if reuse:
+            batch = batch.persist()
+        try:
+            out = self.transform(batch) if self.transform else batch
+            out.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
+            if self.preview_rows:
+                out.show(self.preview_rows, truncate=False)
+        finally:
+            if reuse:
+                batch.unpersist()
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
