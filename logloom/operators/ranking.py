@@ -2,10 +2,11 @@
 
 ``row_number()`` over a window with no partition key moves every row into a
 single partition.  :func:`global_rank` instead range-partitions the rows on
-the sort key, numbers rows inside each range partition, and adds the number
+the sort key and sorts inside each partition; ``monotonically_increasing_id``
+then encodes each row's partition and its position in it.  Adding the number
 of rows in all earlier partitions - a table with one row per partition,
-whose size is bounded by the partition count and is therefore safe to
-broadcast.
+bounded by the partition count and therefore safe to broadcast - gives the
+rank, with a single shuffle of the data.
 """
 
 from __future__ import annotations
@@ -15,18 +16,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_POSITION_BITS = 33  # monotonically_increasing_id: partition index above bit 33
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order`` (ties must be broken by ``order``)."""
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    local = Window.partitionBy("_pid").orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    sizes = numbered.groupBy("_pid").agg(F.max("_local").alias("_n"))
+    """Add ``name`` = 1-based position of each row in ``order``.
+
+    ``order`` must be a total order (ties broken down to a unique key), so
+    that the position of a row does not depend on how its partition's rows
+    arrived - a recomputed task then numbers its rows the same way.
+    """
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ids = ordered.withColumn("_id", F.monotonically_increasing_id())
+    ids = ids.withColumn("_pid", F.shiftright("_id", _POSITION_BITS)).withColumn(
+        "_local", F.col("_id") - F.shiftleft(F.col("_pid"), _POSITION_BITS) + 1
+    )
+    sizes = ids.groupBy("_pid").agg(F.max("_local").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = numbered.join(F.broadcast(offsets), "_pid")
+    ranked = ids.join(F.broadcast(offsets), "_pid")
     return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_pid", "_local", "_offset"
+        "_id", "_pid", "_local", "_offset"
     )
 
 

@@ -55,6 +55,5 @@ def test_family_filter_reaches_the_scan(spark, small_dir):
 def test_rankings_have_no_single_partition_window(spark, small_dir):
     for fn in (traffic.phone_traffic_ranking, text.word_count_ranked, cells.scan_cells):
         plan = fn(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-        for line in plan.splitlines():
-            if "Window [" in line and "row_number()" in line:
-                assert "_pid" in line, line
+        assert "row_number()" not in plan
+        assert "RepartitionByExpression" in plan
