@@ -4,11 +4,8 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from logloom import jobs
-from logloom.operators import sessions as S
-from logloom.operators import weblog as W
 from logloom.plans import text, traffic, weblog
 from logloom.sources import jdbc
 from logloom.sources.text_files import read_delimited, write_delimited
