@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logloom.functions.encoding import utf8_text
 from logloom.functions.fields import split_fields
 from logloom.functions.times import parse_payment_time
 
@@ -59,7 +60,7 @@ def _integer(text: Column, data_type: str) -> Column:
 def payment_json(records: DataFrame) -> DataFrame:
     """Message-bus records of the payments topic, value decoded as UTF-8 text."""
     return records.where(F.col("topic") == "payments").select(
-        "partition", "offset", F.decode(F.col("value"), "UTF-8").alias("json")
+        "partition", "offset", utf8_text(F.col("value")).alias("json")
     )
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.encoding import utf8_text
+
 
 def read_topic(spark: SparkSession, servers: str, topics: str) -> DataFrame:
     """A bounded read of topics (everything currently retained)."""
@@ -23,7 +25,7 @@ def read_topic(spark: SparkSession, servers: str, topics: str) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Key and value as UTF-8 text (invalid bytes become U+FFFD)."""
-    return records.withColumn("key", F.decode("key", "UTF-8")).withColumn("value", F.decode("value", "UTF-8"))
+    return records.withColumn("key", utf8_text(F.col("key"))).withColumn("value", utf8_text(F.col("value")))
 
 
 def keyless_messages(df: DataFrame, value_col: str = "value") -> DataFrame:

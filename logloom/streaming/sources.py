@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.encoding import utf8_text
 from logloom.schemas import TABLES
 
 
@@ -58,7 +59,7 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 def decode_text(binary: str = "value", alias: str = "value"):
     """UTF-8 text of a binary column; invalid bytes become U+FFFD."""
-    return F.decode(F.col(binary), "UTF-8").alias(alias)
+    return utf8_text(F.col(binary)).alias(alias)
 
 
 def event_bodies(events: DataFrame) -> DataFrame:

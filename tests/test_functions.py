@@ -101,3 +101,13 @@ def test_parse_payment_time(spark, text, expected):
 def test_strip_bom_removes_one_leading_mark(spark):
     assert _one(spark, strip_bom, "\ufeff\ufeffx") == "\ufeffx"
     assert _one(spark, strip_bom, "x\ufeff") == "x\ufeff"
+
+
+def test_invalid_utf8_bytes_become_replacement_characters(spark):
+    from logloom.functions import utf8_text
+
+    # Deliberately malformed byte sequences, made up for the test.
+    samples = [b"ok", b"\xff\xfe", b"a\xe2\x82", b"\xed\xa0\x80x", b"\xf0\x9f\x98", b"caf\xc3\xa9", None]
+    df = spark.createDataFrame([(s,) for s in samples], "b binary")
+    got = [r["t"] for r in df.select(utf8_text(F.col("b")).alias("t")).collect()]
+    assert got == [None if s is None else s.decode("utf-8", "replace") for s in samples]

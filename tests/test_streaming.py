@@ -94,3 +94,26 @@ def test_event_word_counts(spark, small_dir, fn):
 
     expected = word_count(event_bodies(read_table(spark, small_dir, "flume_events")))
     assert _rows(fn(spark, small_dir)) == _rows(expected)
+
+
+def test_event_bodies_with_invalid_bytes(spark, scratch):
+    import collections
+
+    import pyarrow as pa
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up collector events; some bodies carry malformed UTF-8 on purpose.
+    bodies = [b"a b a", b"caf\xc3\xa9 x", b"bad\xff byte", b"\xe2\x82 cut", b"", b"  ", b"tab\there x"]
+    headers = [[("host", "h1")], None, [], [("timestamp", "1")], None, None, [("host", "h2")]]
+    table = pa.table(
+        {"headers": pa.array(headers, type=pa.map_(pa.string(), pa.string())), "body": pa.array(bodies, type=pa.binary())}
+    )
+    pq.write_table(table, os.path.join(landing, "flume_events-0.parquet"))
+    got = {r["word"]: r["count"] for r in Q.flume_running_word_count(spark, landing).collect()}
+    expected = collections.Counter()
+    for b in bodies:
+        line = b.decode("utf-8", "replace")
+        parts = [""] if line == "" else line.rstrip(" ").split(" ") if line.rstrip(" ") else []
+        expected.update(parts)
+    assert got == dict(expected)
