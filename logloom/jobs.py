@@ -300,7 +300,7 @@ def _socket_args(p):
 @job("stream-running-word-count", _socket_args)
 def stream_running_word_count_job(spark: SparkSession, args) -> None:
     """Running word counts over a text socket; the full table of counts each batch."""
-    lines = src.socket_stream(spark, args.host, args.port)
+    lines = src.read_socket(spark, args.host, args.port)
     sink = sinks.BatchUpsertSink(args.output, preview_rows=10)
     _run(sinks.start_upserts(TR.running_word_count(lines), sink, args.checkpoint, {"processingTime": "5 seconds"}, "complete"))
 
@@ -308,7 +308,7 @@ def stream_running_word_count_job(spark: SparkSession, args) -> None:
 @job("stream-hot-words", _socket_args)
 def stream_hot_words_job(spark: SparkSession, args) -> None:
     """Per 10-second window of a text socket, the three hottest words (top rows shown each batch)."""
-    lines = src.socket_stream(spark, args.host, args.port)
+    lines = src.read_socket(spark, args.host, args.port)
     counts = TR.windowed_word_count(lines, "received_at", 10)
 
     def top3(batch: DataFrame) -> DataFrame:
@@ -349,7 +349,7 @@ def kafka_receiver_word_count_job(spark: SparkSession, args) -> None:
     """Word counts per interval of a topic read by parallel receivers of one group, unioned."""
     records = src.topic_stream(spark, args.servers, args.topic)
     parts = src.receiver_streams(records, args.receivers)
-    lines = src.union_streams([src.topic_lines(p, args.topic) for p in parts])
+    lines = src.union_sources([src.topic_lines(p, args.topic) for p in parts])
     counts = TR.windowed_word_count(lines, "timestamp", args.seconds)
     sink = sinks.BatchUpsertSink(args.output, preview_rows=10)
     _run(sinks.start_upserts(counts, sink, args.checkpoint, {"processingTime": f"{args.seconds} seconds"}))
@@ -375,7 +375,7 @@ def event_word_count_job(spark: SparkSession, args) -> None:
 @job("stream-batch-word-count", _socket_args)
 def stream_batch_word_count_job(spark: SparkSession, args) -> None:
     """Word counts within each 5-second micro-batch of a text socket, no carry-over."""
-    lines = src.socket_stream(spark, args.host, args.port)
+    lines = src.read_socket(spark, args.host, args.port)
 
     def per_batch(batch: DataFrame) -> DataFrame:
         return X.word_count(batch)
@@ -393,7 +393,7 @@ def stream_batch_word_count_job(spark: SparkSession, args) -> None:
 @job("stream-window-word-count", _socket_args)
 def stream_window_word_count_job(spark: SparkSession, args) -> None:
     """Word counts per 10-second tumbling window of arrival time on a text socket."""
-    lines = src.socket_stream(spark, args.host, args.port)
+    lines = src.read_socket(spark, args.host, args.port)
     counts = TR.windowed_word_count(lines, "received_at", 10).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count"
     )

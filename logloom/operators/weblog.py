@@ -76,22 +76,28 @@ def parse_access_log(lines: DataFrame, keep: Sequence[str] = ("path", "line_no")
     )
 
 
+def flag_invalid_requests(access: DataFrame, error_from: int = ERROR_FROM) -> DataFrame:
+    """Set ``valid``: the time parsed and the status is below ``error_from``.
+
+    The row is kept either way; the flag is never NULL.
+    """
+    ok = F.col("ts").isNotNull() & F.col("status").isNotNull() & (F.col("status") < error_from)
+    return access.withColumn("valid", F.coalesce(ok, F.lit(False)))
+
+
+def flag_non_pages(access: DataFrame, pages: Iterable[str] = SITE_PAGES) -> DataFrame:
+    """Clear ``valid`` unless the request is exactly one of ``pages`` (no suffix or query-string match)."""
+    page = F.coalesce(F.col("request").isin(list(pages)), F.lit(False))
+    return access.withColumn("valid", F.col("valid") & page)
+
+
 def flag_valid(
     access: DataFrame,
     pages: Iterable[str] = SITE_PAGES,
     error_from: int = ERROR_FROM,
 ) -> DataFrame:
-    """Add ``valid``: time parsed, status below ``error_from`` and request an allow-listed page.
-
-    Rows are kept either way; the flag is never NULL.
-    """
-    valid = (
-        F.col("ts").isNotNull()
-        & F.col("status").isNotNull()
-        & (F.col("status") < error_from)
-        & F.col("request").isin(list(pages))
-    )
-    return access.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    """Add ``valid``: time parsed, status below ``error_from`` and request an allow-listed page."""
+    return flag_non_pages(flag_invalid_requests(access, error_from), pages)
 
 
 def clean_access_log(lines: DataFrame, pages: Iterable[str] = SITE_PAGES) -> DataFrame:
@@ -156,7 +162,7 @@ def unique_visitor_count(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count_distinct(first_token()).alias("uv"))
 
 
-def referers(lines: DataFrame) -> DataFrame:
+def extract_referrers(lines: DataFrame) -> DataFrame:
     """Token 10 of lines of at least 11 tokens, except the empty referer ``"-"``."""
     t = with_fields(lines, access_tokens()).where(F.size("_f") >= 11)
     return t.select(field(F.col("_f"), 10).alias("referer")).where(F.col("referer") != NO_REFERER)
@@ -164,7 +170,7 @@ def referers(lines: DataFrame) -> DataFrame:
 
 def top_referrers(lines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most frequent referers; ties by referer in byte order."""
-    counts = referers(lines).groupBy("referer").agg(F.count(F.lit(1)).alias("count"))
+    counts = extract_referrers(lines).groupBy("referer").agg(F.count(F.lit(1)).alias("count"))
     top = counts.orderBy(F.desc("count"), F.asc("referer")).limit(n)
     w = Window.orderBy(F.desc("count"), F.asc("referer"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "referer", "count")

@@ -135,7 +135,7 @@ def kafka_receiver_word_count(
     """As the direct count, with the topic read by parallel receivers of one group and unioned."""
     records = _table(spark, data_dir, "topic_records")
     parts = src.receiver_streams(records, receivers)
-    lines = src.union_streams([src.topic_lines(p, "words") for p in parts]).select("value", "timestamp")
+    lines = src.union_sources([src.topic_lines(p, "words") for p in parts]).select("value", "timestamp")
     return _interval_counts(spark, data_dir, "kafka_receiver_word_count", lines, "timestamp", 5, work)
 
 

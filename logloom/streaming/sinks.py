@@ -88,3 +88,11 @@ def start_console(df: DataFrame, rows: int = 10, output_mode: str = "update", tr
     """Show the first ``rows`` rows of each batch's result."""
     writer = df.writeStream.outputMode(output_mode).format("console").option("numRows", rows).option("truncate", False)
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
+def preview(df: DataFrame, n: int = 10, output_mode: str = "update", trigger: dict | None = None):
+    """Show the first ``n`` rows of a table, or of each batch's result for a stream."""
+    if df.isStreaming:
+        return start_console(df, n, output_mode, trigger)
+    df.show(n, truncate=False)
+    return None

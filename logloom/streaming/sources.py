@@ -45,7 +45,7 @@ def topic_stream(spark: SparkSession, servers: str, topics: str, starting_offset
     )
 
 
-def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a text socket, stamped with their arrival time as ``received_at``."""
     return (
         spark.readStream.format("socket")
@@ -62,6 +62,11 @@ def decode_text(binary: str = "value", alias: str = "value"):
     return utf8_text(F.col(binary)).alias(alias)
 
 
+def read_event_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the lines carried by collector events landing in ``folder``."""
+    return event_bodies(table_stream(spark, folder, "flume_events"))
+
+
 def event_bodies(events: DataFrame) -> DataFrame:
     """Lines carried by collector events: the body decoded as UTF-8, headers ignored."""
     return events.select(decode_text("body", "value"))
@@ -79,7 +84,7 @@ def receiver_streams(records: DataFrame, receivers: int) -> list[DataFrame]:
     return [records.where(F.pmod(F.col("partition"), F.lit(receivers)) == i) for i in range(receivers)]
 
 
-def union_streams(streams: list[DataFrame]) -> DataFrame:
+def union_sources(streams: list[DataFrame]) -> DataFrame:
     """Bag union of streams; duplicates stay."""
     out = streams[0]
     for s in streams[1:]:
