@@ -54,12 +54,14 @@ def read_delimited(
     sep: str,
     schema: T.StructType,
     min_fields: int | None = None,
+    positions: list[int] | None = None,
 ) -> DataFrame:
     """Read separator-delimited text by position into ``schema``.
 
-    Empty fields become NULL (text fields too, as NULL is written empty),
-    numbers must be ASCII digits, booleans are true only for ``true``.  Lines
-    with fewer than ``min_fields`` fields are dropped.
+    Field ``positions[i]`` (default ``i``) becomes column ``i``.  Empty fields
+    become NULL (text fields too, as NULL is written empty), numbers must be
+    ASCII digits, booleans are true only for ``true``.  Lines with fewer than
+    ``min_fields`` fields are dropped.
     """
     lines = read_lines(spark, path)
     f = split_fields(F.col("value"), sep)
@@ -67,8 +69,9 @@ def read_delimited(
     if min_fields is not None:
         lines = lines.where(F.size("f") >= min_fields)
     cols = []
-    for i, fld in enumerate(schema.fields):
-        raw = field(F.col("f"), i)
+    positions = positions or list(range(len(schema.fields)))
+    for pos, fld in zip(positions, schema.fields):
+        raw = field(F.col("f"), pos)
         raw = F.when(raw != F.lit(""), raw)
         cols.append(_typed(raw, fld.dataType).alias(fld.name))
     return lines.select(*cols)

@@ -111,3 +111,56 @@ def test_command_line_stream_job_resumes(spark, small_dir, scratch):
     got = read_latest(spark, out, ["word"])
     expected = word_count(event_bodies(read_table(spark, small_dir, "flume_events")))
     assert _rows(got) == _rows(expected)
+
+
+def _derby(scratch):
+    return f"jdbc:derby:{os.path.join(scratch, 'db')};create=true"
+
+
+def test_rule_counter_job_loads_rules_from_the_relational_store(spark, small_dir, scratch):
+    from logloom.plans import rules
+    from logloom.streaming import transforms as TR
+    from logloom.streaming.sinks import read_latest
+
+    url = _derby(scratch)
+    text_cols = "job_name VARCHAR(128), create_user VARCHAR(64), update_user VARCHAR(64)"
+    jdbc.write_jdbc(spark.read.parquet(os.path.join(small_dir, "log_rules.parquet")), url, "rules", column_types=text_cols)
+    cond_cols = "field VARCHAR(64), value VARCHAR(256), create_user VARCHAR(64)"
+    jdbc.write_jdbc(spark.read.parquet(os.path.join(small_dir, "rule_conditions.parquet")), url, "conds", column_types=cond_cols)
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    table = pq.read_table(os.path.join(small_dir, "click_log.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(landing, "click_log-0.parquet"))
+    argv = ["stream-rule-pv-uv", "--input", landing, "--output", out, "--checkpoint", ckpt, "--jdbc-url", url,
+            "--rules-table", "rules", "--conditions-table", "conds"]
+    jobs.main(argv)
+    pq.write_table(table.slice(half), os.path.join(landing, "click_log-1.parquet"))
+    jobs.main(argv)
+    got = read_latest(spark, out, ["counter"])
+    expected = TR.rule_counters(rules.rule_pv_uv(spark, small_dir))
+    assert _rows(got) == _rows(expected)
+
+
+def test_location_count_job_appends_to_a_table(spark, small_dir, scratch):
+    from logloom.plans import geo
+
+    ranges, requests = os.path.join(scratch, "ranges"), os.path.join(scratch, "requests")
+    _text_folder(small_dir, "ip_ranges", ranges)
+    _text_folder(small_dir, "ip_requests", requests)
+    url = _derby(scratch)
+    jobs.main(["ip-location-counts", "--ranges", ranges, "--requests", requests, "--jdbc-url", url, "--table", "counts"])
+    got = jdbc.read_jdbc(spark, url, "counts").select("longitude", "latitude", "total_count")
+    assert _rows(got) == _rows(geo.ip_location_counts(spark, small_dir))
+
+
+def test_read_delimited_by_position(spark, scratch):
+    from pyspark.sql import types as T
+
+    src = os.path.join(scratch, "pipes")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("t0|10.0.0.1|host|/p|200\n|x\nshort\n")
+    schema = T.StructType([T.StructField("ip", T.StringType()), T.StructField("status", T.IntegerType())])
+    got = read_delimited(spark, src, "|", schema, min_fields=2, positions=[1, 4]).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([("10.0.0.1", 200), ("x", None)], key=repr)
