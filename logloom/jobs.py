@@ -74,6 +74,9 @@ TOTALS_SCHEMA = T.StructType(
 
 JOBS: dict[str, tuple[Callable, Callable]] = {}
 
+# Micro-batches between snapshots of a running table (see BatchUpsertSink).
+SNAPSHOT_EVERY = 100
+
 
 def job(name: str, configure: Callable[[argparse.ArgumentParser], None]):
     def register(fn):
@@ -267,7 +270,7 @@ def republish_payments_job(spark: SparkSession, args) -> None:
 def stream_order_dashboard_job(spark: SparkSession, args) -> None:
     """Running dashboard counters from payment messages landing as record files."""
     payments = O.parse_payments(O.payment_json(src.table_stream(spark, args.input, "topic_records")))
-    sink = sinks.BatchUpsertSink(args.output, TR.dashboard_counters, preview_rows=10)
+    sink = sinks.BatchUpsertSink(args.output, TR.dashboard_counters, 10, ["counter"], SNAPSHOT_EVERY)
     _run(sinks.start_upserts(TR.dashboard_state(payments), sink, args.checkpoint, _trigger(args)))
 
 
@@ -286,7 +289,7 @@ def stream_rule_pv_uv_job(spark: SparkSession, args) -> None:
     rule_table = R.rule_table(rules_df, conds).cache()
     clicks = R.parse_click_log(src.table_stream(spark, args.input, "click_log"))
     state = TR.rule_pv_uv_state(R.match_rules(clicks, rule_table))
-    sink = sinks.BatchUpsertSink(args.output, TR.rule_counters, preview_rows=10)
+    sink = sinks.BatchUpsertSink(args.output, TR.rule_counters, 10, ["counter"], SNAPSHOT_EVERY)
     _run(sinks.start_upserts(state, sink, args.checkpoint, _trigger(args)))
 
 
@@ -335,7 +338,7 @@ def kafka_word_count_job(spark: SparkSession, args) -> None:
     records = src.topic_stream(spark, args.servers, args.topic)
     lines = src.topic_lines(records, args.topic)
     counts = TR.windowed_word_count(lines, "timestamp", args.seconds)
-    sink = sinks.BatchUpsertSink(args.output, preview_rows=10)
+    sink = sinks.BatchUpsertSink(args.output, None, 10, ["window", "word"], SNAPSHOT_EVERY)
     _run(sinks.start_upserts(counts, sink, args.checkpoint, {"processingTime": f"{args.seconds} seconds"}))
 
 
@@ -351,7 +354,7 @@ def kafka_receiver_word_count_job(spark: SparkSession, args) -> None:
     parts = src.receiver_streams(records, args.receivers)
     lines = src.union_sources([src.topic_lines(p, args.topic) for p in parts])
     counts = TR.windowed_word_count(lines, "timestamp", args.seconds)
-    sink = sinks.BatchUpsertSink(args.output, preview_rows=10)
+    sink = sinks.BatchUpsertSink(args.output, None, 10, ["window", "word"], SNAPSHOT_EVERY)
     _run(sinks.start_upserts(counts, sink, args.checkpoint, {"processingTime": f"{args.seconds} seconds"}))
 
 
@@ -360,7 +363,7 @@ def kafka_token_count_job(spark: SparkSession, args) -> None:
     """Number of word tokens (not messages) per interval of a topic."""
     records = src.topic_stream(spark, args.servers, args.topic)
     tokens = TR.windowed_token_count(src.topic_lines(records, args.topic), "timestamp", args.seconds)
-    sink = sinks.BatchUpsertSink(args.output, preview_rows=10)
+    sink = sinks.BatchUpsertSink(args.output, None, 10, ["window"], SNAPSHOT_EVERY)
     _run(sinks.start_upserts(tokens, sink, args.checkpoint, {"processingTime": f"{args.seconds} seconds"}))
 
 
@@ -368,7 +371,7 @@ def kafka_token_count_job(spark: SparkSession, args) -> None:
 def event_word_count_job(spark: SparkSession, args) -> None:
     """Running word counts over collector events landing (pushed or pulled) in a folder; headers ignored."""
     lines = src.event_bodies(src.table_stream(spark, args.input, "flume_events"))
-    sink = sinks.BatchUpsertSink(args.output, preview_rows=10)
+    sink = sinks.BatchUpsertSink(args.output, None, 10, ["word"], SNAPSHOT_EVERY)
     _run(sinks.start_upserts(TR.running_word_count(lines), sink, args.checkpoint, _trigger(args)))
 
 

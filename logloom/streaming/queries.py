@@ -29,6 +29,10 @@ from logloom.streaming import sources as src
 from logloom.streaming import transforms as TR
 
 
+# Batches between snapshots of a running table.
+SNAPSHOT_EVERY = 20
+
+
 def run_upserts(
     spark: SparkSession,
     name: str,
@@ -40,22 +44,16 @@ def run_upserts(
     """Run an update-mode stream to the end of its input; return the newest row per key."""
     work = work or new_work_dir(spark, name)
     table = f"{work}/table"
-    sink = sinks.BatchUpsertSink(table, transform)
+    sink = sinks.BatchUpsertSink(table, transform, keys=keys, snapshot_every=SNAPSHOT_EVERY)
     query = sinks.start_upserts(df, sink, f"{work}/checkpoint")
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    if not _has_batches(spark, table):
+    if not sinks.exists(spark, f"{table}/{sinks.UPDATES}"):
         sink(spark.createDataFrame([], df.schema), 0)
     return sinks.read_latest(spark, table, keys)
 
 
-def _has_batches(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     pin_utc(spark)
     return src.table_stream(spark, data_dir, name)

@@ -1,10 +1,16 @@
 """Streaming sinks that survive restarts and replays.
 
 ``BatchUpsertSink`` writes the rows an update-mode query changed in a
-micro-batch into its own folder ``batch=<id>``, overwriting that folder if
-the batch is replayed after a failure - so each batch is idempotent.  The
-current table is the newest row per key over all batch folders
-(:func:`read_latest`); values are absolute, never increments.
+micro-batch into its own folder ``updates/_batch=<id>``, overwriting that
+folder if the batch is replayed after a failure - so each batch is
+idempotent.  The current table is the newest row per key (:func:`read_latest`);
+values are absolute, never increments.
+
+Every ``snapshot_every`` batches the sink also writes the whole current
+table to ``snapshots/_upto=<id>``.  Readers start from the newest complete
+snapshot and read only the batch folders after it (a partition filter), so
+reading stays proportional to the table and the recent batches, however
+long the stream has run.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -16,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "_batch"
+UPDATES = "updates"
+SNAPSHOTS = "snapshots"
+SNAPSHOT_PREFIX = "_upto="
 
 
 class BatchUpsertSink:
@@ -26,10 +35,16 @@ class BatchUpsertSink:
         path: str,
         transform: Callable[[DataFrame], DataFrame] | None = None,
         preview_rows: int = 0,
+        keys: Sequence[str] | None = None,
+        snapshot_every: int = 0,
     ):
+        if snapshot_every and not keys:
+            raise ValueError("snapshots need the table's key columns")
         self.path = path
         self.transform = transform
         self.preview_rows = preview_rows
+        self.keys = list(keys or [])
+        self.snapshot_every = snapshot_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is backed by the micro-batch's own execution: a transform
@@ -40,20 +55,54 @@ class BatchUpsertSink:
             batch = batch.persist()
         try:
             out = self.transform(batch) if self.transform else batch
-            out.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
+            out.write.mode("overwrite").parquet(os.path.join(self.path, UPDATES, f"{BATCH_COLUMN}={batch_id}"))
             if self.preview_rows:
                 out.show(self.preview_rows, truncate=False)
         finally:
             if reuse:
                 batch.unpersist()
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            spark = batch.sparkSession
+            current = read_latest(spark, self.path, self.keys)
+            current.write.mode("overwrite").parquet(os.path.join(self.path, SNAPSHOTS, f"{SNAPSHOT_PREFIX}{batch_id}"))
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def newest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Batch id of the newest complete snapshot under ``path``, if any."""
+    jpath, fs = _fs(spark, os.path.join(path, SNAPSHOTS))
+    if not fs.exists(jpath):
+        return None
+    ids = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            ids.append(int(name[len(SNAPSHOT_PREFIX):]))
+    return max(ids) if ids else None
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Newest row per key over all batch folders of a :class:`BatchUpsertSink`."""
-    df = spark.read.parquet(path)
-    cols = [c for c in df.columns if c != BATCH_COLUMN]
+    """Newest row per key: the newest snapshot, then the batch folders after it."""
+    updates = spark.read.parquet(os.path.join(path, UPDATES))
+    cols = [c for c in updates.columns if c != BATCH_COLUMN]
+    upto = newest_snapshot(spark, path)
+    if upto is not None:
+        updates = updates.where(F.col(BATCH_COLUMN) > upto)
+        snap = spark.read.parquet(os.path.join(path, SNAPSHOTS, f"{SNAPSHOT_PREFIX}{upto}"))
+        updates = snap.select(*cols, F.lit(upto).cast("int").alias(BATCH_COLUMN)).unionByName(
+            updates.select(*cols, F.col(BATCH_COLUMN).cast("int"))
+        )
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(BATCH_COLUMN).desc())
-    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).select(*cols)
+    return updates.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).select(*cols)
 
 
 def start_upserts(

@@ -117,3 +117,23 @@ def test_event_bodies_with_invalid_bytes(spark, scratch):
         parts = [""] if line == "" else line.rstrip(" ").split(" ") if line.rstrip(" ") else []
         expected.update(parts)
     assert got == dict(expected)
+
+
+def test_upsert_sink_snapshots_and_reads_through_them(spark, small_dir, scratch):
+    from logloom.operators.text import word_count
+    from logloom.streaming import sinks
+    from logloom.streaming import sources as src
+    from logloom.streaming import transforms as TRS
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for part in range(5):
+        _land(small_dir, "text_lines", landing, 5, part)
+    lines = src.table_stream(spark, landing, "text_lines", max_files_per_trigger=1).select("value")
+    table = os.path.join(scratch, "table")
+    sink = sinks.BatchUpsertSink(table, keys=["word"], snapshot_every=2)
+    query = sinks.start_upserts(TRS.running_word_count(lines), sink, os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    assert sinks.newest_snapshot(spark, table) == 3
+    got = sinks.read_latest(spark, table, ["word"])
+    assert _rows(got) == _rows(word_count(spark.read.parquet(os.path.join(small_dir, "text_lines.parquet"))))
