@@ -150,9 +150,7 @@ def page_views(
         "_rows_before",
         "_starts_before",
         # global row index of the last session start in the buckets before
-        F.max(F.col("_rows_before") + F.col("_bucket_start_rn"))
-        .over(by_addr.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_start_before"),
+        F.max(F.col("_rows_before") + F.col("_bucket_start_rn")).over(before).alias("_start_before"),
     )
 
     j = views.join(buckets, ["remote_addr", "_bucket"], "inner")
