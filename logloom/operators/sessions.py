@@ -4,33 +4,21 @@ A session is a run of one address's views in which each view follows the
 previous one by less than ``gap_seconds``.  Views are ordered by time, then
 by request, user, referer, agent, bytes and status (NULLs first).
 
-Skew
-----
-A window partitioned by address alone would put every view of a busy
-address - a crawler can send a tenth of all lines - into one task.  Here the
-views are partitioned by ``(address, time bucket)`` instead, and a small
-summary per bucket (row count, first and last time, session starts) carries
-what a bucket needs from the buckets before and after it:
-
-1. one window pass per ``(address, bucket)`` computes the in-bucket
-   neighbours, row number and local session starts;
-2. the per-bucket summary is aggregated on the same partitioning (no extra
-   exchange) and turned into running totals by a window over each address's
-   buckets - one row per bucket, so even a very busy address has few rows;
-3. the summary is joined back on ``(address, bucket)`` and the session
-   number, step and dwell of each view are plain arithmetic.
-
-A view starts a session exactly when the gap to its predecessor is at least
-``gap_seconds``, and its dwell is the gap to its successor when that
-successor is in the same session, so no view needs more than its neighbours
-and the bucket summaries.
+Sessions are runs (:mod:`logloom.operators.runs`): a view starts one when
+the gap to its predecessor is at least ``gap_seconds``.  Views are spread
+over tasks by ``(address, time bucket)``, so a crawler sending a large
+share of all lines does not land in one task.  A view's dwell is the gap to
+its successor when that successor is in the same session, so no view needs
+more than its neighbours and the bucket summaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.operators.runs import ordered_runs
+
 GAP_SECONDS = 1800
 LAST_VIEW_SECONDS = 60
 BUCKET_SECONDS = 900
@@ -86,92 +74,28 @@ def page_views(
         "user_agent",
         "bytes_sent",
         "status",
-        F.unix_seconds("ts").alias("_sec"),
-    )
-    # Non-nullable bucket key: no NULL filter is inferred for the join below,
-    # so both sides keep one identical plan and share one shuffle.
-    base = base.withColumn("_bucket", F.coalesce(F.floor(F.col("_sec") / F.lit(bucket_seconds)), F.lit(0)))
-
-    order = [F.col("_sec").asc(), F.col("ts").asc()] + [F.col(c).asc_nulls_first() for c in TIEBREAK]
-    in_bucket = Window.partitionBy("remote_addr", "_bucket").orderBy(*order)
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    prev_sec = F.lag("_sec").over(in_bucket)
-    local_start = prev_sec.isNotNull() & ((F.col("_sec") - prev_sec) >= gap_seconds)
-    views = base.select(
-        "*",
-        F.row_number().over(in_bucket).alias("_rn"),
-        F.lead("_sec").over(in_bucket).alias("_next_sec"),
-        local_start.alias("_local_start"),
+        # Non-nullable position: no NULL filter is inferred for the bucket
+        # join, so both of its sides keep one plan and share one shuffle.
+        F.coalesce(F.unix_seconds("ts"), F.lit(0)).alias("_sec"),
     )
-    views = views.select(
-        "*",
-        F.sum(F.col("_local_start").cast("long")).over(running).alias("_starts_upto"),
-        F.max(F.when(F.col("_local_start"), F.col("_rn"))).over(running).alias("_last_start_rn"),
-    )
-
-    buckets = views.groupBy("remote_addr", "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_sec").alias("_first_sec"),
-        F.max("_sec").alias("_last_sec"),
-        F.sum(F.col("_local_start").cast("long")).alias("_local_starts"),
-        F.max(F.when(F.col("_local_start"), F.col("_rn"))).alias("_bucket_last_start_rn"),
-    )
-    by_addr = Window.partitionBy("remote_addr").orderBy("_bucket")
-    before = by_addr.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("_last_sec").over(by_addr)
-    buckets = buckets.select(
-        "remote_addr",
-        "_bucket",
-        F.lead("_first_sec").over(by_addr).alias("_next_bucket_sec"),
-        (prev_last.isNull() | ((F.col("_first_sec") - prev_last) >= gap_seconds)).alias("_first_starts"),
-        "_n",
-        "_local_starts",
-        "_bucket_last_start_rn",
-    )
-    buckets = buckets.select(
+    tiebreak = [F.col("ts").asc()] + [F.col(c).asc_nulls_first() for c in TIEBREAK]
+    runs = ordered_runs(
+        base,
         "remote_addr",
-        "_bucket",
-        "_next_bucket_sec",
-        "_first_starts",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
-        F.coalesce(
-            F.sum(F.col("_local_starts") + F.col("_first_starts").cast("long")).over(before), F.lit(0)
-        ).alias("_starts_before"),
-        F.coalesce(
-            F.col("_bucket_last_start_rn"), F.when(F.col("_first_starts"), F.lit(1))
-        ).alias("_bucket_start_rn"),
-    )
-    buckets = buckets.select(
-        "remote_addr",
-        "_bucket",
-        "_next_bucket_sec",
-        "_first_starts",
-        "_rows_before",
-        "_starts_before",
-        # global row index of the last session start in the buckets before
-        F.max(F.col("_rows_before") + F.col("_bucket_start_rn")).over(before).alias("_start_before"),
-    )
-
-    j = views.join(buckets, ["remote_addr", "_bucket"], "inner")
-    first_starts = F.col("_first_starts").cast("long")
-    session_no = F.col("_starts_before") + F.col("_starts_upto") + first_starts
-    row_index = F.col("_rows_before") + F.col("_rn")
-    start_index = F.coalesce(
-        F.col("_rows_before") + F.col("_last_start_rn"),
-        F.when(F.col("_first_starts"), F.col("_rows_before") + F.lit(1)),
-        F.col("_start_before"),
+        "_sec",
+        tiebreak,
+        lambda prev, cur: (cur - prev) >= gap_seconds,
+        bucket_seconds,
     )
-    next_sec = F.coalesce(F.col("_next_sec"), F.col("_next_bucket_sec"))
-    gap = next_sec - F.col("_sec")
-    stay = F.when(next_sec.isNotNull() & (gap < gap_seconds), gap).otherwise(F.lit(last_view_seconds))
-    return j.select(
-        F.concat_ws("#", F.col("remote_addr"), session_no.cast("string")).alias("session_id"),
+    gap = F.col("_next_pos") - F.col("_sec")
+    stay = F.when(F.col("_next_pos").isNotNull() & (gap < gap_seconds), gap).otherwise(F.lit(last_view_seconds))
+    return runs.select(
+        F.concat_ws("#", F.col("remote_addr"), F.col("_run").cast("string")).alias("session_id"),
         "remote_addr",
         "remote_user",
         "ts",
         "request",
-        (row_index - start_index + 1).cast("long").alias("step"),
+        (F.col("_index") - F.col("_run_start") + 1).cast("long").alias("step"),
         stay.cast("long").alias("stay_seconds"),
         "referer",
         "user_agent",
