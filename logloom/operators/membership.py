@@ -20,7 +20,9 @@ a member - but it reduces to window functions per node:
   register's ``end`` lies before ``J`` - a running maximum.
 
 The period started at ``J`` then leaves at ``end(J)`` (when such a check
-exists) and accepts the beats between ``J`` and ``end(J)``.
+exists) and accepts the beats between ``J`` and ``end(J)``.  Islands are
+runs (:mod:`logloom.operators.runs`), so beats are spread over tasks by
+``(node, time bucket)``.
 """
 
 from __future__ import annotations
@@ -30,8 +32,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.operators.runs import ordered_runs
+
 TIMEOUT_SECONDS = 15
 CHECK_SECONDS = 15
+BUCKET_SECONDS = 900
 _US = 1_000_000
 
 
@@ -83,96 +88,104 @@ def capacity(status: DataFrame) -> DataFrame:
     )
 
 
-def eviction_replay(events: DataFrame, check_seconds: int = CHECK_SECONDS, timeout_seconds: int = TIMEOUT_SECONDS) -> DataFrame:
-    """Membership periods from replaying the master's periodic checks over the log."""
+def eviction_replay(
+    events: DataFrame,
+    check_seconds: int = CHECK_SECONDS,
+    timeout_seconds: int = TIMEOUT_SECONDS,
+    bucket_seconds: int = BUCKET_SECONDS,
+) -> DataFrame:
+    """Membership periods from replaying the master's periodic checks over the log.
+
+    Beats are spread over tasks by ``(node, time bucket)`` (see
+    :mod:`logloom.operators.runs`), so a node that sends a large share of
+    the log is not gathered in one task; only register rows, a handful per
+    node, are windowed per node.
+    """
     step = check_seconds * _US
     timeout = timeout_seconds * _US
+    width = bucket_seconds * _US
     rows = events.where(F.col("kind").isin("register", "beat")).select(
-        "node_id",
-        "kind",
-        "memory",
-        "cores",
-        "ts",
-        F.unix_micros("ts").alias("_us"),
-        F.when(F.col("kind") == "register", F.lit(0)).otherwise(F.lit(1)).alias("_kind_order"),
+        "node_id", "kind", "memory", "cores", "ts", F.coalesce(F.unix_micros("ts"), F.lit(0)).alias("_us")
     )
     last_check = rows.agg((F.floor(F.max("_us") / step) * step).alias("_last_check"))
 
-    # Islands of beats: a beat joins its predecessor's island when it comes
-    # no later than the predecessor's deadline.
-    beats = rows.where(F.col("kind") == "beat")
-    bw = Window.partitionBy("node_id").orderBy("_us")
-    deadline = (F.floor((F.col("_us") + F.lit(timeout)) / step) + 1) * step
-    beats = beats.select("node_id", "_us", deadline.alias("_deadline"))
-    prev_deadline = F.lag("_deadline").over(bw)
-    beats = beats.withColumn("_new", F.coalesce(F.col("_us") > prev_deadline, F.lit(True)).cast("int"))
-    beats = beats.withColumn("_island", F.sum("_new").over(bw.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    island = Window.partitionBy("node_id", "_island")
-    beats = beats.withColumn("_cum", F.row_number().over(bw))
-    beats = beats.withColumn("_island_end", F.max("_deadline").over(island)).withColumn(
-        "_island_beats", F.max("_cum").over(island)
+    def deadline(pos: Column) -> Column:
+        # the first check strictly more than the timeout after ``pos``
+        return (F.floor((pos + F.lit(timeout)) / step) + 1) * step
+
+    # Islands of beats: a beat continues its predecessor's island when it
+    # comes no later than the predecessor's deadline.
+    beats = rows.where(F.col("kind") == "beat").select("node_id", "_us")
+    runs = ordered_runs(beats, "node_id", "_us", [], lambda prev, cur: cur > deadline(prev), width)
+    islands = runs.groupBy("node_id", F.col("_run").alias("_island")).agg(
+        deadline(F.max("_us")).alias("_island_end"), F.max("_index").alias("_island_beats")
     )
 
-    # All rows of a node in replay order, registers first at equal times.
+    # The first beat at or after each register (beats come after registers
+    # at equal times): inside the register's bucket by a backwards running
+    # frame, else the first beat of the nearest later bucket that has one.
     regs = rows.where(F.col("kind") == "register").select(
-        "node_id",
-        "_us",
-        "_kind_order",
-        "ts",
-        "memory",
-        "cores",
-        F.lit(None).cast("long").alias("_island_end"),
-        F.lit(None).cast("long").alias("_island_beats"),
+        "node_id", "ts", "memory", "cores", "_us", F.floor(F.col("_us") / F.lit(width)).alias("_bucket")
     )
-    bts = beats.select(
-        "node_id",
-        "_us",
-        F.lit(1).alias("_kind_order"),
-        F.lit(None).cast("timestamp").alias("ts"),
-        F.lit(None).cast("int").alias("memory"),
-        F.lit(None).cast("int").alias("cores"),
-        "_island_end",
-        F.col("_island_beats").cast("long"),
+    beat = F.struct(F.col("_us").alias("us"), F.col("_index").alias("index"), F.col("_run").alias("island"))
+    local = regs.select(
+        "node_id", "_bucket", "_us", F.lit(0).alias("_kind"), "ts", "memory", "cores",
+        F.lit(None).cast(beat_type()).alias("_beat"),
+    ).unionByName(
+        runs.select(
+            "node_id", "_bucket", "_us", F.lit(1).alias("_kind"), F.lit(None).cast("timestamp").alias("ts"),
+            F.lit(None).cast("int").alias("memory"), F.lit(None).cast("int").alias("cores"), beat.alias("_beat"),
+        )
     )
-    allrows = regs.unionByName(bts)
-    order = [F.col("_us").asc(), F.col("_kind_order").asc(), F.col("memory").desc_nulls_last(), F.col("cores").desc_nulls_last()]
-    reverse = [F.col("_us").desc(), F.col("_kind_order").desc(), F.col("memory").asc_nulls_first(), F.col("cores").asc_nulls_first()]
-    w = Window.partitionBy("node_id").orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The next beat at or after each row is the latest beat seen so far when
-    # walking the rows backwards: a running frame, linear in the node's rows
-    # (a frame running to the end would be re-evaluated for every row).
-    backwards = Window.partitionBy("node_id").orderBy(*reverse).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    back = Window.partitionBy("node_id", "_bucket").orderBy(
+        F.col("_us").desc(), F.col("_kind").desc(), F.col("memory").asc_nulls_first(), F.col("cores").asc_nulls_first()
     )
-    is_beat = F.col("_kind_order") == 1
-    next_beat = F.struct(F.col("_us").alias("us"), F.col("_island_end").alias("end"), F.col("_island_beats").alias("beats"))
-    allrows = allrows.select(
-        "*",
-        F.sum(is_beat.cast("long")).over(upto).alias("_beats_upto"),
-        F.last(F.when(is_beat, next_beat), ignorenulls=True).over(backwards).alias("_next_beat"),
+    local = local.withColumn(
+        "_next", F.last("_beat", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).where(F.col("_kind") == 0)
+
+    firsts = runs.groupBy("node_id", "_bucket").agg(F.min_by(beat, F.col("_us")).alias("_beat"))
+    later = local.select("node_id", "_bucket", "_us", F.lit(0).alias("_kind"), F.lit(None).cast(beat_type()).alias("_beat")).unionByName(
+        firsts.select("node_id", "_bucket", F.lit(None).cast("long").alias("_us"), F.lit(1).alias("_kind"), "_beat")
     )
+    # Same bucket: the register comes first, so its own bucket's first beat
+    # (all earlier than the register) is not seen.
+    back_buckets = Window.partitionBy("node_id").orderBy(F.col("_bucket").desc(), F.col("_kind").asc())
+    later = later.withColumn(
+        "_later", F.last("_beat", ignorenulls=True).over(back_buckets.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).where(F.col("_kind") == 0).select("node_id", "_bucket", "_us", "_later").dropDuplicates(["node_id", "_bucket", "_us"])
+
+    reg = local.join(later, ["node_id", "_bucket", "_us"], "left").withColumn("_next", F.coalesce("_next", "_later"))
+    isl = islands.withColumnRenamed("node_id", "_island_node")
+    reg = reg.join(isl, (F.col("node_id") == F.col("_island_node")) & (F.col("_next.island") == F.col("_island")), "left")
+
     first_check = F.ceil(F.col("_us") / step) * step
-    chained = F.col("_next_beat").isNotNull() & (F.col("_next_beat.us") <= first_check)
-    reg = allrows.where(~is_beat).select(
-        "*", F.when(chained, F.col("_next_beat.end")).otherwise(first_check).alias("_end")
+    chained = F.col("_next").isNotNull() & (F.col("_next.us") <= first_check)
+    reg = reg.select(
+        "node_id",
+        "ts",
+        "memory",
+        "cores",
+        "_us",
+        F.when(chained, F.col("_island_end")).otherwise(first_check).alias("_end"),
+        F.when(chained, F.col("_island_beats") - F.col("_next.index") + 1).otherwise(F.lit(0)).alias("_accepted"),
     )
-    rw = Window.partitionBy("node_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    reg = reg.withColumn("_held_until", F.max("_end").over(rw))
+    order = [F.col("_us").asc(), F.col("memory").desc_nulls_last(), F.col("cores").desc_nulls_last()]
+    earlier = Window.partitionBy("node_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reg = reg.withColumn("_held_until", F.max("_end").over(earlier))
     joins = reg.where(F.col("_held_until").isNull() | (F.col("_held_until") < F.col("_us")))
 
-    # Beats accepted by a period: those of the chained island from the
-    # register on, i.e. the island's running beat total minus the beats
-    # before the register.
-    accepted = F.when(chained, F.col("_next_beat.beats") - F.col("_beats_upto")).otherwise(F.lit(0))
-    periods = joins
-    periods = periods.crossJoin(F.broadcast(last_check))
+    periods = joins.crossJoin(F.broadcast(last_check))
     left = F.when(F.col("_end") <= F.col("_last_check"), F.timestamp_micros(F.col("_end")))
     return periods.select(
         "node_id",
         F.col("ts").alias("joined_at"),
         "memory",
         "cores",
-        accepted.cast("long").alias("beats"),
+        F.col("_accepted").cast("long").alias("beats"),
         left.alias("left_at"),
     )
+
+
+def beat_type() -> str:
+    return "struct<us:bigint,index:bigint,island:bigint>"

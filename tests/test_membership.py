@@ -93,11 +93,18 @@ EDGE_ROWS = [
 ]
 
 
-def test_replay_edge_cases(spark):
-    got = M.eviction_replay(_events(spark, EDGE_ROWS)).collect()
+@pytest.mark.parametrize("bucket", [1, 7, 60, 900])
+def test_replay_edge_cases(spark, bucket):
+    got = M.eviction_replay(_events(spark, EDGE_ROWS), bucket_seconds=bucket).collect()
     assert _norm([tuple(r) for r in got]) == _norm(simulate(EDGE_ROWS))
 
 
+def test_replay_does_not_depend_on_bucket_width(spark, data_dir):
+    hb = plans.heartbeats(spark, data_dir)
+    results = [sorted(map(tuple, M.eviction_replay(hb, bucket_seconds=b).collect()), key=repr) for b in (1, 13, 900, 86400)]
+    assert all(r == results[0] for r in results)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_replay_matches_simulation_on_log(spark, folder):
     data_dir = os.path.join(data_root(), folder)
