@@ -129,3 +129,36 @@ def visits_per_address(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("in_time").alias("first_in_time"),
         F.max("out_time").alias("last_out_time"),
     )
+
+
+# Scheme and host of a URL; the host is what a referer is grouped by.
+URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]*)"
+
+
+def visit_duration_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of entry: visits, single-page visits, and total, mean and longest visit duration.
+
+    A visit's duration runs from its entry to its last view (the last
+    view's dwell is not counted).
+    """
+    v = access_visits(spark, data_dir)
+    seconds = F.unix_seconds("out_time") - F.unix_seconds("in_time")
+    return v.groupBy(F.to_date("in_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count(F.when(F.col("page_visits") == 1, F.lit(1))).alias("single_page_visits"),
+        F.sum(seconds).alias("total_duration_seconds"),
+        F.avg(seconds).alias("mean_duration_seconds"),
+        F.max(seconds).alias("max_duration_seconds"),
+    )
+
+
+def visits_by_referer_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits and page views per referer host, lower-cased; referers that are not URLs group under NULL."""
+    v = access_visits(spark, data_dir)
+    url = F.regexp_replace(F.col("referer"), r'^"|"$', "")
+    host = F.lower(F.regexp_extract(url, URL_HOST, 1))
+    return (
+        v.select(F.when(host != "", host).alias("referer_host"), "page_visits")
+        .groupBy("referer_host")
+        .agg(F.count(F.lit(1)).alias("visits"), F.sum("page_visits").alias("page_views"))
+    )

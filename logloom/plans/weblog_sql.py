@@ -151,3 +151,22 @@ FROM visits GROUP BY remote_addr
 PV_UV_TOTALS_SQL = f"""
 SELECT p.pv, u.uv FROM ({PAGE_VIEW_TOTAL_SQL}) p, ({UNIQUE_VISITOR_TOTAL_SQL}) u
 """
+
+VISIT_DURATION_BY_DAY_SQL = f"""
+WITH visits AS ({ACCESS_VISITS_SQL}),
+d AS (SELECT CAST(in_time AS DATE) AS day, page_visits,
+             date_diff('second', in_time, out_time) AS seconds FROM visits)
+SELECT day, count(*) AS visits, count(*) FILTER (WHERE page_visits = 1) AS single_page_visits,
+       CAST(sum(seconds) AS BIGINT) AS total_duration_seconds, avg(seconds) AS mean_duration_seconds,
+       CAST(max(seconds) AS BIGINT) AS max_duration_seconds
+FROM d GROUP BY day
+"""
+
+VISITS_BY_REFERER_HOST_SQL = f"""
+WITH visits AS ({ACCESS_VISITS_SQL}),
+h AS (SELECT lower(regexp_extract(regexp_replace(referer, '^"|"$', '', 'g'),
+                                  '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]*)', 1)) AS host, page_visits FROM visits)
+SELECT CASE WHEN host <> '' THEN host END AS referer_host, count(*) AS visits,
+       CAST(sum(page_visits) AS BIGINT) AS page_views
+FROM h GROUP BY 1
+"""

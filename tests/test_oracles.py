@@ -26,6 +26,8 @@ CASES = [
     (weblog.visit_length_histogram, weblog_sql.VISIT_LENGTH_HISTOGRAM_SQL),
     (weblog.page_dwell_by_page, weblog_sql.PAGE_DWELL_BY_PAGE_SQL),
     (weblog.visits_per_address, weblog_sql.VISITS_PER_ADDRESS_SQL),
+    (weblog.visit_duration_by_day, weblog_sql.VISIT_DURATION_BY_DAY_SQL),
+    (weblog.visits_by_referer_host, weblog_sql.VISITS_BY_REFERER_HOST_SQL),
     (traffic.parse_flow_records, traffic_sql.PARSE_FLOW_RECORDS_SQL),
     (traffic.phone_traffic_totals, traffic_sql.PHONE_TRAFFIC_TOTALS_SQL),
     (traffic.phone_traffic_ranking, traffic_sql.PHONE_TRAFFIC_RANKING_SQL),
