@@ -99,3 +99,15 @@ WITH t AS (SELECT "partition", "offset", CASE WHEN value IS NULL THEN NULL ELSE
 j AS (SELECT *, CASE WHEN json_valid(json) THEN json END AS ok FROM t)
 SELECT "partition", "offset", json FROM j WHERE json IS NULL OR ok IS NULL OR json_type(ok) <> 'OBJECT'
 """
+
+DASHBOARD_COUNTERS_SQL = f"""
+WITH d AS ({ORDER_DASHBOARD_SQL}),
+n AS (SELECT CASE dimension WHEN 'total' THEN ''
+                            WHEN 'category' THEN ':' || CAST(level AS VARCHAR) || ':' || member
+                            WHEN 'shop' THEN ':shop:' || coalesce(member, 'null')
+                            ELSE ':pid:' || coalesce(member, 'null') END AS suffix,
+             amount, order_count, order_users FROM d)
+SELECT 'price' || suffix AS counter, amount AS value FROM n
+UNION ALL SELECT 'orderNum' || suffix, order_count FROM n
+UNION ALL SELECT 'orderUser' || suffix, order_users FROM n
+"""

@@ -57,3 +57,10 @@ FROM m GROUP BY 1, 2
 CLICK_REJECTS_SQL = f"""
 SELECT msg_id, received_at, value FROM click_log WHERE len({CLICK_TOKENS}) <> 13
 """
+
+RULE_COUNTERS_SQL = f"""
+WITH r AS ({RULE_PV_UV_SQL})
+SELECT 'loganalyzer:' || CAST(job_id AS VARCHAR) || ':pv:' || strftime(day, '%Y%m%d') AS counter, pv AS value FROM r
+UNION ALL
+SELECT 'loganalyzer:' || CAST(job_id AS VARCHAR) || ':uv:' || strftime(day, '%Y%m%d'), uv FROM r
+"""

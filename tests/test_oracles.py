@@ -94,6 +94,8 @@ STREAM_CASES = [
     (streams.kafka_short_batch_word_count, text_sql.TOPIC_WORD_COUNTS_3S_SQL),
     (streams.kafka_batch_token_count, text_sql.TOPIC_TOKEN_COUNTS_3S_SQL),
     (streams.stream_heartbeat_liveness, membership_sql.LIVENESS_AT_LATEST_SQL),
+    (streams.stream_order_dashboard, orders_sql.DASHBOARD_COUNTERS_SQL),
+    (streams.stream_rule_pv_uv, rules_sql.RULE_COUNTERS_SQL),
 ]
 
 
