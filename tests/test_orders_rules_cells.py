@@ -170,3 +170,20 @@ def test_minute_report_job_appends(spark, small_dir, scratch):
     first = spark.read.parquet(out).count()
     jobs.JOBS["rule-minute-report"][0](spark, args)
     assert spark.read.parquet(out).count() == 2 * first > 0
+
+
+def test_minute_report_matches_brute_force(spark, data_dir):
+    import collections
+
+    from logloom.plans import rules as rule_plans
+
+    matches = rule_plans.rule_matches_full(spark, data_dir).select("job_name", "received_at", "user_name").collect()
+    pv, users = collections.Counter(), collections.defaultdict(set)
+    for r in matches:
+        minute = r["received_at"].replace(second=0, microsecond=0)
+        pv[(r["job_name"], minute)] += 1
+        users[(r["job_name"], minute)].add(r["user_name"])
+    report = rule_plans.rule_minute_report(spark, data_dir).collect()
+    got = {(r["index_name"], r["execute_time"]): (r["pv"], r["uv"]) for r in report}
+    assert got == {k: (pv[k], len(users[k])) for k in pv}
+    assert all(r["create_time"] is not None for r in report)
