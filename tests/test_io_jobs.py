@@ -164,3 +164,17 @@ def test_read_delimited_by_position(spark, scratch):
     schema = T.StructType([T.StructField("ip", T.StringType()), T.StructField("status", T.IntegerType())])
     got = read_delimited(spark, src, "|", schema, min_fields=2, positions=[1, 4]).collect()
     assert sorted(map(tuple, got), key=repr) == sorted([("10.0.0.1", 200), ("x", None)], key=repr)
+
+
+def test_liveness_and_cell_jobs(spark, small_dir, scratch, capsys):
+    from logloom.operators import cells as C
+    from logloom.plans import cells, membership
+
+    out = os.path.join(scratch, "status")
+    jobs.main(["heartbeat-liveness", "--input", os.path.join(small_dir, "heartbeats.parquet"), "--output", out,
+               "--as-of", "2024-05-13T12:00:00+00:00"])
+    assert _rows(spark.read.parquet(out)) == _rows(membership.heartbeat_liveness(spark, small_dir))
+    table = os.path.join(scratch, "users")
+    jobs.main(["load-cells", "--input", os.path.join(small_dir, "cell_puts.parquet"), "--table", table])
+    assert "set aside" in capsys.readouterr().out
+    assert _rows(C.read_cells(spark, table)) == _rows(cells.load_cells(spark, small_dir))
