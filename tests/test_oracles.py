@@ -99,6 +99,8 @@ STREAM_CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", STREAM_CASES, ids=[f.__name__ for f, _ in STREAM_CASES])
-def test_stream_final_table_matches_sql(spark, data_dir, fn, sql):
-    assert_same(fn(spark, data_dir), data_dir, sql)
+def test_stream_final_table_matches_sql(spark, fn, sql, folder):
+    data = os.path.join(data_root(), folder)
+    assert_same(fn(spark, data), data, sql)
