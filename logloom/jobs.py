@@ -102,8 +102,9 @@ def _stream(p):
     p.add_argument("--trigger", default="available-now", help="'available-now' or an interval such as '5 seconds'")
 
 
-def _trigger(args) -> dict:
-    return {"availableNow": True} if args.trigger == "available-now" else {"processingTime": args.trigger}
+def _trigger(args, default: str | None = None) -> dict:
+    trigger = getattr(args, "trigger", None) or default
+    return {"availableNow": True} if trigger == "available-now" else {"processingTime": trigger}
 
 
 def _run(query) -> None:
@@ -298,6 +299,7 @@ def _socket_args(p):
     p.add_argument("--port", type=int, required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--output", required=True)
+    p.add_argument("--trigger", default="5 seconds", help="micro-batch interval, or 'available-now'")
 
 
 @job("stream-running-word-count", _socket_args)
@@ -305,7 +307,7 @@ def stream_running_word_count_job(spark: SparkSession, args) -> None:
     """Running word counts over a text socket; the full table of counts each batch."""
     lines = src.read_socket(spark, args.host, args.port)
     sink = sinks.BatchUpsertSink(args.output, preview_rows=10)
-    _run(sinks.start_upserts(TR.running_word_count(lines), sink, args.checkpoint, {"processingTime": "5 seconds"}, "complete"))
+    _run(sinks.start_upserts(TR.running_word_count(lines), sink, args.checkpoint, _trigger(args), "complete"))
 
 
 @job("stream-hot-words", _socket_args)
@@ -321,7 +323,7 @@ def stream_hot_words_job(spark: SparkSession, args) -> None:
         return top_per_group(flat, ["window_start"], [F.desc("count"), F.asc("word")], 3)
 
     sink = sinks.BatchUpsertSink(args.output, top3, preview_rows=10)
-    _run(sinks.start_upserts(counts, sink, args.checkpoint, {"processingTime": "5 seconds"}, "complete"))
+    _run(sinks.start_upserts(counts, sink, args.checkpoint, _trigger(args), "complete"))
 
 
 def _kafka_args(p):
@@ -330,6 +332,7 @@ def _kafka_args(p):
     p.add_argument("--seconds", type=int, default=5)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--output", required=True)
+    p.add_argument("--trigger", default=None, help="micro-batch interval (default: --seconds), or 'available-now'")
 
 
 @job("kafka-word-count", _kafka_args)
@@ -339,7 +342,7 @@ def kafka_word_count_job(spark: SparkSession, args) -> None:
     lines = src.topic_lines(records, args.topic)
     counts = TR.windowed_word_count(lines, "timestamp", args.seconds)
     sink = sinks.BatchUpsertSink(args.output, None, 10, ["window", "word"], SNAPSHOT_EVERY)
-    _run(sinks.start_upserts(counts, sink, args.checkpoint, {"processingTime": f"{args.seconds} seconds"}))
+    _run(sinks.start_upserts(counts, sink, args.checkpoint, _trigger(args, f"{args.seconds} seconds")))
 
 
 def _receiver_args(p):
@@ -355,7 +358,7 @@ def kafka_receiver_word_count_job(spark: SparkSession, args) -> None:
     lines = src.union_sources([src.topic_lines(p, args.topic) for p in parts])
     counts = TR.windowed_word_count(lines, "timestamp", args.seconds)
     sink = sinks.BatchUpsertSink(args.output, None, 10, ["window", "word"], SNAPSHOT_EVERY)
-    _run(sinks.start_upserts(counts, sink, args.checkpoint, {"processingTime": f"{args.seconds} seconds"}))
+    _run(sinks.start_upserts(counts, sink, args.checkpoint, _trigger(args, f"{args.seconds} seconds")))
 
 
 @job("kafka-token-count", _kafka_args)
@@ -364,7 +367,7 @@ def kafka_token_count_job(spark: SparkSession, args) -> None:
     records = src.topic_stream(spark, args.servers, args.topic)
     tokens = TR.windowed_token_count(src.topic_lines(records, args.topic), "timestamp", args.seconds)
     sink = sinks.BatchUpsertSink(args.output, None, 10, ["window"], SNAPSHOT_EVERY)
-    _run(sinks.start_upserts(tokens, sink, args.checkpoint, {"processingTime": f"{args.seconds} seconds"}))
+    _run(sinks.start_upserts(tokens, sink, args.checkpoint, _trigger(args, f"{args.seconds} seconds")))
 
 
 @job("event-word-count", _stream)
@@ -387,7 +390,7 @@ def stream_batch_word_count_job(spark: SparkSession, args) -> None:
     query = (
         lines.writeStream.foreachBatch(sink)
         .option("checkpointLocation", args.checkpoint)
-        .trigger(processingTime="5 seconds")
+        .trigger(**_trigger(args))
         .start()
     )
     _run(query)
@@ -401,7 +404,7 @@ def stream_window_word_count_job(spark: SparkSession, args) -> None:
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count"
     )
     sink = sinks.BatchUpsertSink(args.output, preview_rows=10)
-    _run(sinks.start_upserts(counts, sink, args.checkpoint, {"processingTime": "5 seconds"}))
+    _run(sinks.start_upserts(counts, sink, args.checkpoint, _trigger(args)))
 
 
 @job("stream-clean-access-log", _stream)

@@ -178,3 +178,68 @@ def test_liveness_and_cell_jobs(spark, small_dir, scratch, capsys):
     jobs.main(["load-cells", "--input", os.path.join(small_dir, "cell_puts.parquet"), "--table", table])
     assert "set aside" in capsys.readouterr().out
     assert _rows(C.read_cells(spark, table)) == _rows(cells.load_cells(spark, small_dir))
+
+
+def _file_topic(spark, small_dir):
+    """A replay of the recorded topic in place of a broker subscription."""
+    from logloom.streaming import sources as src
+
+    return lambda spark_, servers, topics, starting_offsets="earliest": src.table_stream(spark, small_dir, "topic_records")
+
+
+def _file_socket(spark, small_dir):
+    """A replay of recorded socket lines in place of a listening socket."""
+    from logloom.streaming import sources as src
+
+    return lambda spark_, host, port: src.table_stream(spark, small_dir, "text_lines").select("value", "received_at")
+
+
+def test_topic_jobs_wiring(spark, small_dir, scratch, monkeypatch):
+    from logloom.streaming import queries as Q
+    from logloom.streaming import sources as src
+    from logloom.streaming.sinks import read_latest
+
+    monkeypatch.setattr(src, "topic_stream", _file_topic(spark, small_dir))
+    for job, extra, keys, query in (
+        ("kafka-word-count", ["--seconds", "5"], ["window", "word"], Q.kafka_direct_word_count),
+        ("kafka-receiver-word-count", ["--seconds", "5"], ["window", "word"], Q.kafka_receiver_word_count),
+        ("kafka-token-count", ["--seconds", "3"], ["window"], Q.kafka_batch_token_count),
+    ):
+        out, ckpt = os.path.join(scratch, job, "out"), os.path.join(scratch, job, "ckpt")
+        jobs.main([job, "--servers", "unused:9092", "--output", out, "--checkpoint", ckpt, "--trigger", "available-now", *extra])
+        got = read_latest(spark, out, keys)
+        got = got.select(got["window"]["start"].alias("batch_start"), *[c for c in got.columns if c != "window"])
+        assert _rows(got) == _rows(query(spark, small_dir))
+
+
+def test_socket_jobs_wiring(spark, small_dir, scratch, monkeypatch):
+    from logloom.streaming import queries as Q
+    from logloom.streaming import sources as src
+    from logloom.streaming.sinks import read_latest
+
+    monkeypatch.setattr(src, "read_socket", _file_socket(spark, small_dir))
+    base = ["--port", "9999", "--trigger", "available-now"]
+    for job, keys, query, cols in (
+        ("stream-running-word-count", ["word"], Q.stream_running_word_count, None),
+        ("stream-window-word-count", ["window_start", "word"], Q.stream_window_word_count, None),
+        ("stream-hot-words", ["window_start", "rank"], Q.stream_hot_words, ["window_start", "rank", "word", "count"]),
+    ):
+        out, ckpt = os.path.join(scratch, job, "out"), os.path.join(scratch, job, "ckpt")
+        jobs.main([job, *base, "--output", out, "--checkpoint", ckpt])
+        got = read_latest(spark, out, keys)
+        if cols:
+            got = got.select(*cols)
+        assert _rows(got) == _rows(query(spark, small_dir))
+
+
+def test_per_batch_socket_job_adds_up(spark, small_dir, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from logloom.streaming import sources as src
+
+    monkeypatch.setattr(src, "read_socket", _file_socket(spark, small_dir))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    jobs.main(["stream-batch-word-count", "--port", "9999", "--trigger", "available-now", "--output", out, "--checkpoint", ckpt])
+    per_batch = spark.read.parquet(os.path.join(out, "updates"))
+    summed = per_batch.groupBy("word").agg(F.sum("count").alias("count"))
+    assert _rows(summed) == _rows(text.word_count_files(spark, small_dir))
