@@ -317,10 +317,8 @@ def stream_hot_words_job(spark: SparkSession, args) -> None:
     counts = TR.windowed_word_count(lines, "received_at", 10)
 
     def top3(batch: DataFrame) -> DataFrame:
-        from logloom.operators.ranking import top_per_group
-
         flat = batch.select(F.col("window.start").alias("window_start"), "word", "count")
-        return top_per_group(flat, ["window_start"], [F.desc("count"), F.asc("word")], 3)
+        return X.top_words_per_window(flat, 3)
 
     sink = sinks.BatchUpsertSink(args.output, top3, preview_rows=10)
     _run(sinks.start_upserts(counts, sink, args.checkpoint, _trigger(args), "complete"))
