@@ -40,12 +40,18 @@ def run_upserts(
     keys: Sequence[str],
     transform: Callable[[DataFrame], DataFrame] | None = None,
     work: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Run an update-mode stream to the end of its input; return the newest row per key."""
+    """Run an update-mode stream to the end of its input; return the newest row per key.
+
+    State is kept in ``state_partitions`` partitions (default: the cluster's
+    parallelism), whatever the session's shuffle setting.
+    """
     work = work or new_work_dir(spark, name)
     table = f"{work}/table"
     sink = sinks.BatchUpsertSink(table, transform, keys=keys, snapshot_every=SNAPSHOT_EVERY)
-    query = sinks.start_upserts(df, sink, f"{work}/checkpoint")
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    query = sinks.start_upserts(df, sink, f"{work}/checkpoint", state_partitions=partitions)
     query.awaitTermination()
     if query.exception():
         raise query.exception()

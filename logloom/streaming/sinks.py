@@ -112,13 +112,30 @@ def start_upserts(
     trigger: dict | None = None,
     output_mode: str = "update",
     name: str | None = None,
+    state_partitions: int | None = None,
 ):
-    """Start ``df`` into ``sink`` with offsets and state in ``checkpoint``."""
+    """Start ``df`` into ``sink`` with offsets and state in ``checkpoint``.
+
+    ``state_partitions`` fixes the number of state-store partitions of a new
+    checkpoint (a restarted query keeps the number it was created with);
+    by default the session's shuffle partition setting applies.
+    """
     writer = df.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # A streaming query copies the session's settings when it starts, so the
+    # setting only needs to hold while it is started.
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, fmt: str = "parquet"):
