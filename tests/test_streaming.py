@@ -137,3 +137,10 @@ def test_upsert_sink_snapshots_and_reads_through_them(spark, small_dir, scratch)
     assert sinks.newest_snapshot(spark, table) == 3
     got = sinks.read_latest(spark, table, ["word"])
     assert _rows(got) == _rows(word_count(spark.read.parquet(os.path.join(small_dir, "text_lines.parquet"))))
+
+
+def test_state_partitions_leave_the_session_setting_alone(spark, small_dir):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    Q.stream_pv_uv(spark, small_dir)
+    assert spark.conf.get(key) == before
