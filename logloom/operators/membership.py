@@ -137,14 +137,20 @@ def eviction_replay(
             F.lit(None).cast("int").alias("memory"), F.lit(None).cast("int").alias("cores"), beat.alias("_beat"),
         )
     )
+    # Walking backwards, beats at one instant are met highest index first, so
+    # the beat a register sees is the lowest-numbered of the earliest ones.
     back = Window.partitionBy("node_id", "_bucket").orderBy(
-        F.col("_us").desc(), F.col("_kind").desc(), F.col("memory").asc_nulls_first(), F.col("cores").asc_nulls_first()
+        F.col("_us").desc(),
+        F.col("_kind").desc(),
+        F.col("_beat.index").desc_nulls_last(),
+        F.col("memory").asc_nulls_first(),
+        F.col("cores").asc_nulls_first(),
     )
     local = local.withColumn(
         "_next", F.last("_beat", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ).where(F.col("_kind") == 0)
 
-    firsts = runs.groupBy("node_id", "_bucket").agg(F.min_by(beat, F.col("_us")).alias("_beat"))
+    firsts = runs.groupBy("node_id", "_bucket").agg(F.min(beat).alias("_beat"))
     later = local.select("node_id", "_bucket", "_us", F.lit(0).alias("_kind"), F.lit(None).cast(beat_type()).alias("_beat")).unionByName(
         firsts.select("node_id", "_bucket", F.lit(None).cast("long").alias("_us"), F.lit(1).alias("_kind"), "_beat")
     )

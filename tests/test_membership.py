@@ -90,6 +90,11 @@ EDGE_ROWS = [
     ("d", "beat", t(100), None, None),
     ("d", "register", t(101), 128, 1),
     ("d", "beat", t(106), None, None),
+    ("e", "beat", t(195), None, None),
+    ("e", "register", t(200), 64, 1),
+    ("e", "beat", t(205), None, None),  # two beats at the first instant after the register
+    ("e", "beat", t(205), None, None),
+    ("e", "beat", t(212), None, None),
 ]
 
 

@@ -69,3 +69,34 @@ def test_sessions_match_brute_force(spark, rows, bucket):
         for r in S.page_views(df, bucket_seconds=bucket).collect()
     )
     assert got == sessions_by_hand(rows)
+
+
+# Random heartbeat timelines: made-up nodes, registers and beats a few seconds apart.
+heartbeat_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["n1", "n2", "n3"]),
+        st.sampled_from(["register", "beat", "beat", "beat"]),
+        st.integers(0, 120),
+        st.sampled_from([0, 250_000, 999_999]),
+        st.sampled_from([1024, 2048]),
+        st.sampled_from([1, 2]),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(heartbeat_rows, st.sampled_from([1, 15, 60, 900]))
+def test_eviction_replay_matches_simulation(spark, rows, bucket):
+    from logloom.operators import membership as M
+    from tests.test_membership import _norm, simulate
+
+    events = [
+        (node, kind, BASE + dt.timedelta(seconds=sec, microseconds=us), mem if kind == "register" else None,
+         cores if kind == "register" else None)
+        for node, kind, sec, us, mem, cores in rows
+    ]
+    df = spark.createDataFrame(events, "node_id string, kind string, ts timestamp, memory int, cores int")
+    got = M.eviction_replay(df, bucket_seconds=bucket).collect()
+    assert _norm([tuple(r) for r in got]) == _norm(simulate(events))
