@@ -243,3 +243,22 @@ def test_per_batch_socket_job_adds_up(spark, small_dir, scratch, monkeypatch):
     per_batch = spark.read.parquet(os.path.join(out, "updates"))
     summed = per_batch.groupBy("word").agg(F.sum("count").alias("count"))
     assert _rows(summed) == _rows(text.word_count_files(spark, small_dir))
+
+
+def test_partitioned_output_is_sorted_within_each_value(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from logloom.sources.text_files import write_partitioned
+
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 3).cast("int").alias("province"), F.format_string("p%05d", (F.col("id") * 7919) % 5000).alias("phone")
+    )
+    out = os.path.join(scratch, "prov")
+    write_partitioned(df.repartition(5), out, "province", ["phone"])
+    for folder in sorted(d for d in os.listdir(out) if d.startswith("province=")):
+        lines = []
+        for name in sorted(f for f in os.listdir(os.path.join(out, folder)) if f.startswith("part-")):
+            with open(os.path.join(out, folder, name), encoding="utf-8") as fh:
+                lines += fh.read().splitlines()
+        assert lines == sorted(lines) and len(lines) > 0
+    assert sorted(os.listdir(out)) == ["_SUCCESS", "province=0", "province=1", "province=2"] or "._SUCCESS.crc" in os.listdir(out)
