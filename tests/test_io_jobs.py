@@ -261,4 +261,4 @@ def test_partitioned_output_is_sorted_within_each_value(spark, scratch):
             with open(os.path.join(out, folder, name), encoding="utf-8") as fh:
                 lines += fh.read().splitlines()
         assert lines == sorted(lines) and len(lines) > 0
-    assert sorted(os.listdir(out)) == ["_SUCCESS", "province=0", "province=1", "province=2"] or "._SUCCESS.crc" in os.listdir(out)
+    assert sorted(d for d in os.listdir(out) if d.startswith("province=")) == ["province=0", "province=1", "province=2"]
