@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,12 +66,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared work root for one run of ``name``."""
     root = work_root(spark).rstrip("/")
     return f"{root}/logloom/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be used with os calls."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

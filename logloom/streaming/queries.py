@@ -158,13 +158,15 @@ def kafka_batch_token_count(spark: SparkSession, data_dir: str, work: str | None
 
 def flume_running_word_count(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Running word counts over collector events, bodies decoded, headers ignored."""
-    lines = src.event_bodies(_table(spark, data_dir, "flume_events"))
+    pin_utc(spark)
+    lines = src.read_event_bodies(spark, data_dir)
     return run_upserts(spark, "flume_running_word_count", TR.running_word_count(lines), ["word"], work=work)
 
 
 def flume_push_word_count(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Running word counts over events the collector pushes into the landing folder."""
-    lines = src.event_bodies(_table(spark, data_dir, "flume_events"))
+    pin_utc(spark)
+    lines = src.read_event_bodies(spark, data_dir)
     return run_upserts(spark, "flume_push_word_count", TR.running_word_count(lines), ["word"], work=work)
 
 

@@ -144,3 +144,26 @@ def test_state_partitions_leave_the_session_setting_alone(spark, small_dir):
     before = spark.conf.get(key)
     Q.stream_pv_uv(spark, small_dir)
     assert spark.conf.get(key) == before
+
+
+def test_batch_interval_counts_equal_the_stream(spark, small_dir):
+    from logloom.operators import text as X
+
+    lines = text.text_lines(spark, small_dir)
+    batch = X.counts_per_interval(lines, "received_at", 5)
+    assert _rows(batch) == _rows(Q.stream_batch_word_count(spark, small_dir))
+    total = X.token_count(lines).first()["tokens"]
+    assert total == text.word_count_files(spark, small_dir).agg(F.sum("count")).first()[0]
+    per_interval = X.tokens_per_interval(lines, "received_at", 5).agg(F.sum("tokens")).first()[0]
+    assert per_interval == total
+
+
+def test_bus_records_decode_to_text(spark):
+    from logloom.sources.bus import decode_records, keyless_messages
+
+    # Made-up bus records, one with a malformed value.
+    recs = spark.createDataFrame([(b"k", b"v\xff"), (None, b"plain")], "key binary, value binary")
+    got = sorted(map(tuple, decode_records(recs).collect()), key=repr)
+    assert got == sorted([("k", "v\ufffd"), (None, "plain")], key=repr)
+    out = keyless_messages(spark.createDataFrame([("x",)], "value string")).first()
+    assert out["key"] is None and out["value"] == "x"
