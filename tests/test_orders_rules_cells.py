@@ -74,6 +74,7 @@ def _clicks(spark, rows):
     return df.withColumn("msg_id", F.monotonically_increasing_id()).withColumn("received_at", F.current_timestamp())
 
 
+# Made-up click messages and rules.
 def _click(ref="http://a/", url="http://shop/p?id=1000", typ="1", user="u1", os_="Android"):
     return (ref, url, "1714953838", typ, "5", "1.1.1.1", "sid", user, "tag", os_, "chrome", "1*1", "0*0")
 
@@ -117,6 +118,7 @@ def _puts(spark, rows):
 
 
 def test_cells_store_resolve_and_scan(spark, scratch):
+    # Made-up puts to a user table.
     rows = [
         ("uid_00_10", "base_info", "name", b"a", 1),
         ("uid_00_10", "base_info", "name", b"b", 2),

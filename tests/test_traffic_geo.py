@@ -13,6 +13,7 @@ def _lines(spark, values):
 
 
 def test_flow_records_and_provinces(spark):
+    # Made-up capture records, with the malformed shapes the parser must drop.
     lines = [
         "\ufeff1700000000000 \t13500000001\tap-1\t192.0.2.1\t\t\t2\t3\t100\t250\t200",
         "1700000000001 \t13600000002\tap-1\t192.0.2.1\t\t2\t3\t7\t8\t200",  # 10 fields
@@ -81,6 +82,7 @@ def test_range_join_plans_as_hash_join(spark):
 
 
 def test_ip_range_lines(spark):
+    # Made-up range lines.
     lines = spark.createDataFrame(
         [
             (1, "10.0.0.0|10.0.0.199|167772160|167772359|Asia|Land|North|Town|Ward|||||100.5|20.25"),

@@ -12,6 +12,7 @@ def _lines(spark, values):
     return spark.createDataFrame([(f"/log/{i}", i + 1, v) for i, v in enumerate(values)], "path string, line_no long, value string")
 
 
+# A made-up access-log line in combined format.
 LINE = (
     '192.0.2.1 - - [01/Jan/2024:10:00:00 +0000] "GET /about HTTP/1.1" 200 512 '
     '"http://ref1.example.com/" "Agent/1.0 (X11; Linux)"'
