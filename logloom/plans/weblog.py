@@ -162,3 +162,21 @@ def visits_by_referer_host(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("referer_host")
         .agg(F.count(F.lit(1)).alias("visits"), F.sum("page_visits").alias("page_views"))
     )
+
+
+QUANTILE_ACCURACY = 10_000
+
+
+def visit_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of entry: visits and the median and 90th-percentile visit duration in seconds.
+
+    ``percentile_approx`` keeps a bounded sketch per day; each value is a
+    real duration whose rank is within ``visits / 10000`` of the exact one.
+    """
+    v = access_visits(spark, data_dir)
+    seconds = F.unix_seconds("out_time") - F.unix_seconds("in_time")
+    q = F.percentile_approx(seconds, [0.5, 0.9], QUANTILE_ACCURACY)
+    agg = v.groupBy(F.to_date("in_time").alias("day")).agg(F.count(F.lit(1)).alias("visits"), q.alias("_q"))
+    return agg.select(
+        "day", "visits", F.col("_q")[0].alias("p50_duration_seconds"), F.col("_q")[1].alias("p90_duration_seconds")
+    )

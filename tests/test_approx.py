@@ -31,3 +31,23 @@ def test_top_referrer_estimates(spark, data_dir):
     assert len(est) == len(exact)
     for r in est:
         assert abs(r["count_estimate"] - exact[r["referer"]]) <= 0.01 * exact[r["referer"]]
+
+
+def test_visit_duration_quantiles_within_rank_error(spark, data_dir):
+    import collections
+    import math
+
+    durations = collections.defaultdict(list)
+    for r in weblog.access_visits(spark, data_dir).collect():
+        durations[r["in_time"].date()].append(int((r["out_time"] - r["in_time"]).total_seconds()))
+    got = {r["day"]: r for r in weblog.visit_duration_quantiles(spark, data_dir).collect()}
+    assert set(got) == set(durations)
+    for day, values in durations.items():
+        values.sort()
+        n = len(values)
+        slack = max(1, math.ceil(n / weblog.QUANTILE_ACCURACY))
+        assert got[day]["visits"] == n
+        for p, col in ((0.5, "p50_duration_seconds"), (0.9, "p90_duration_seconds")):
+            target = max(0, math.ceil(p * n) - 1)
+            lo, hi = values[max(0, target - slack)], values[min(n - 1, target + slack)]
+            assert lo <= got[day][col] <= hi

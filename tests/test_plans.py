@@ -9,7 +9,8 @@ BATCH = [
     weblog.unique_visitor_total, weblog.distinct_visitor_ips, weblog.top_referrers, weblog.approx_top_referrers,
     weblog.access_log_quality, weblog.daily_pv_uv, weblog.approx_unique_visitors_by_day, weblog.hourly_page_views,
     weblog.visits_by_entry_page, weblog.visits_by_referer, weblog.visit_length_histogram, weblog.page_dwell_by_page,
-    weblog.visits_per_address, weblog.visit_duration_by_day, weblog.visits_by_referer_host,
+    weblog.visits_per_address, weblog.visit_duration_by_day, weblog.visit_duration_quantiles,
+    weblog.visits_by_referer_host,
     traffic.parse_flow_records, traffic.phone_traffic_totals, traffic.phone_traffic_ranking,
     traffic.province_traffic_files, traffic.traffic_by_province, traffic.top_phones_per_province,
     geo.parse_ip_ranges, geo.extract_ip_numbers, geo.geolocate_requests, geo.ip_location_counts,
