@@ -189,3 +189,27 @@ def test_minute_report_matches_brute_force(spark, data_dir):
     got = {(r["index_name"], r["execute_time"]): (r["pv"], r["uv"]) for r in report}
     assert got == {k: (pv[k], len(users[k])) for k in pv}
     assert all(r["create_time"] is not None for r in report)
+
+
+def test_dashboard_worked_example(spark):
+    # Three made-up payments with a quoted price and missing fields.
+    msgs = _messages(
+        spark,
+        [
+            '{"orderId":"o1","createOrderTime":"Jan 1, 2024 10:00:00 AM","productId":"p1","shopId":"s1","payPrice":100,"catagorys":"1,2,3"}',
+            '{"orderId":"o2","shopId":"s1","payPrice":"50","catagorys":"2,2"}',
+            '{"orderId":"o3","productId":"p1","shopId":"s2"}',
+        ],
+    )
+    dash = {(r["dimension"], r["level"], r["member"]): (r["amount"], r["order_count"]) for r in O.order_dashboard(O.parse_payments(msgs)).collect()}
+    assert dash == {
+        ("total", None, None): (150, 3),
+        ("category", 1, "1"): (100, 1),
+        ("category", 1, "2"): (50, 1),
+        ("category", 2, "2"): (150, 2),
+        ("category", 3, "3"): (100, 1),
+        ("shop", None, "s1"): (150, 2),
+        ("shop", None, "s2"): (0, 1),
+        ("product", None, "p1"): (100, 2),
+        ("product", None, None): (50, 1),
+    }

@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from logloom.functions import ipv4_number
 from logloom.operators import geo as G
 from logloom.operators import traffic as T
 from logloom.operators.ranking import global_rank
@@ -96,3 +97,33 @@ def test_ip_range_lines(spark):
     assert [(r["line_no"], r["ip_start"], r["ip_end"], r["location"], r["longitude"], r["latitude"]) for r in got] == [
         (1, 167772160, 167772359, "Asia-Land-North-Town-Ward", "100.5", "20.25")
     ]
+
+
+def test_range_edges_and_shared_coordinates(spark):
+    # Made-up ranges: one spanning several /16 buckets, a gap, the top of the space,
+    # and two ranges sharing a coordinate pair.
+    ranges = _ranges(
+        spark,
+        [
+            (0, 199_999, "A", "1.5", "2.5"),
+            (300_000, 399_999, "B", "1.5", "2.5"),
+            (4_294_967_040, 4_294_967_295, "Z", "9", "9"),
+        ],
+    )
+    probes = spark.createDataFrame(
+        [(v,) for v in ["0.0.0.0", "0.3.13.63", "0.3.13.64", "0.4.147.224", "255.255.255.255", "10.0.300.1", "1.2.3"]],
+        "ip string",
+    ).select("ip", ipv4_number(F.col("ip")).alias("ip_num"))
+    located = G.geolocate(probes, ranges, how="left", broadcast_rows=0)
+    got = {r["ip"]: r["location"] for r in located.collect()}
+    assert got == {
+        "0.0.0.0": "A",
+        "0.3.13.63": "A",  # 199999, the upper bound
+        "0.3.13.64": None,  # 200000, in the gap
+        "0.4.147.224": "B",  # 300000, the lower bound
+        "255.255.255.255": "Z",
+        "10.0.300.1": None,
+        "1.2.3": None,
+    }
+    counts = {(r["longitude"], r["latitude"]): r["total_count"] for r in G.hits_by_location(located).collect()}
+    assert counts == {("1.5", "2.5"): 3, ("9", "9"): 1}
