@@ -3,10 +3,10 @@
 Two fingerprints that differ in at most d bits are cut into d + 1 segments,
 read as a ring.  Some segment then starts a chain in which the first l
 segments together differ in at most l * d / (d + 1) bits, for every l: the
-first is equal, the first two differ in one bit at most, and so on.  Each
-chain length is one filter.  A fingerprint goes on only if another one meets
-it within the budget, which is seen by counting shared keys; no pairs are
-formed, so a dense group of near copies costs no more than other rows.
+first is equal, the first two differ in one bit at most, and so on.  A
+fingerprint goes on only if another one meets it on such a chain, which is
+seen by counting shared keys; no pairs are formed, so a dense group of near
+copies costs no more than other rows.
 """
 
 from __future__ import annotations
@@ -93,20 +93,17 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         ).alias("chain"),
     ).select("fp", "chain.*")
 
-    for length in range(1, parts):
-        # Segments beyond the chain are cleared; one bit may differ after the first segment.
-        below = BITS - min(sum((widths * 2)[i : i + length]) for i in range(parts))
-        chains = chains.withColumn("prefix", F.shiftleft(F.shiftright("ring", below), below))
-        keys = (
-            F.array("prefix") if length == 1 else _flips(F.col("prefix"), below, BITS - min(widths))
-        )
-        met = (
-            chains.select("start", F.explode(keys).alias("prefix"))
-            .groupBy("start", "prefix")
-            .agg(F.count("*").alias("n"))
-            .where("n > 1")
-        )
-        chains = chains.join(met, ["start", "prefix"], "leftsemi")
+    # All segments of a chain but the ring's last differ in max_bits - 1 bits at most, and the first in none.
+    below = BITS - min(sum((widths * 2)[i : i + max_bits]) for i in range(parts))
+    chains = chains.select("fp", "start", F.shiftleft(F.shiftright("ring", below), below).alias("chain"))
+    keys = F.array("chain") if max_bits == 1 else _flips(F.col("chain"), below, BITS - min(widths))
+    met = (
+        chains.select("start", F.explode(keys).alias("chain"))
+        .groupBy("start", "chain")
+        .agg(F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    chains = chains.join(met, ["start", "chain"], "leftsemi")
 
     # At most 65 fingerprints lie within a bit of any word, so these groups are small.
     variants = chains.select("fp").distinct().select("fp", F.explode(_flips(F.col("fp"), 0, BITS)).alias("word"))
