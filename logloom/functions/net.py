@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Four dot-separated groups of one to three ASCII digits, nothing around them.
-IPV4_PATTERN = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+IPV4_PATTERN = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
 
 def ipv4_number(ip: Column) -> Column:
@@ -17,7 +17,7 @@ def ipv4_number(ip: Column) -> Column:
     guards one split; the octets are then plain casts.
     """
     parts = F.split(ip, r"\.")
-    octets = [F.get(parts, i).cast("bigint") for i in range(4)]
+    octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
     in_range = octets[0] <= 255
     for o in octets[1:]:
         in_range = in_range & (o <= 255)

@@ -11,9 +11,9 @@ def digits_to_long(c: Column) -> Column:
 
     Signs, spaces, decimals and exponents such as ``1.2e3`` give NULL.
     """
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def digits_to_int(c: Column) -> Column:
     """INT version of :func:`digits_to_long`."""
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))

@@ -11,10 +11,10 @@ Spark plans a bare ``between`` join as a nested loop.  Here each range is
 expanded to the fixed-width address buckets (``ip >> bucket_bits``) it
 touches, and requests join it on their one bucket, with the ``between``
 test as a residual condition: an equi-join, and no duplicate matches, since
-an address has exactly one bucket.  The expanded range table is broadcast
-only when its row count - computed first, on the small side - is below
-``broadcast_rows``; otherwise both sides are shuffled on the bucket, and
-adaptive execution splits a hot bucket.
+an address has exactly one bucket.  Ranges are cut to the address space first,
+so one range has at most 65,536 buckets.  Spark broadcasts the ranges if they
+are small; otherwise both sides are shuffled on the bucket, and adaptive
+execution splits a hot bucket.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from logloom.functions.numbers import digits_to_long
 
 RANGE_FIELDS = 15
 BUCKET_BITS = 16
-BROADCAST_ROWS = 2_000_000
+LAST_ADDRESS = 2**32 - 1
 
 
 def parse_ip_ranges(lines: DataFrame) -> DataFrame:
@@ -56,28 +56,21 @@ def extract_ip_numbers(lines: DataFrame) -> DataFrame:
 
 
 def expanded_ranges(ranges: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
-    """One row per (range, bucket it touches)."""
+    """One row per (range, bucket it touches) within the address space."""
+    end = F.least(F.col("ip_end"), F.lit(LAST_ADDRESS))
     first = F.shiftright("ip_start", bucket_bits)
-    last = F.shiftright("ip_end", bucket_bits)
-    return ranges.where(F.col("ip_start") <= F.col("ip_end")).withColumn(
+    last = F.shiftright(end, bucket_bits)
+    return ranges.where((F.col("ip_start") <= end) & (F.col("ip_start") >= 0)).withColumn(
         "_bucket", F.explode(F.sequence(first, last))
     )
 
 
-def expansion_size(ranges: DataFrame, bucket_bits: int = BUCKET_BITS) -> int:
-    """Rows of :func:`expanded_ranges`, computed as one aggregate over the range table."""
-    span = F.shiftright("ip_end", bucket_bits) - F.shiftright("ip_start", bucket_bits) + 1
-    row = ranges.where(F.col("ip_start") <= F.col("ip_end")).agg(F.sum(span).alias("n")).first()
-    return int(row["n"] or 0)
-
-
 def geolocate(
     df: DataFrame,
     ranges: DataFrame,
     ip_col: str = "ip_num",
     how: str = "left",
     bucket_bits: int = BUCKET_BITS,
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``location``, ``longitude`` and ``latitude`` for every range holding ``ip_col``.
 
@@ -85,8 +78,6 @@ def geolocate(
     drops them.
     """
     dim = expanded_ranges(ranges.select("ip_start", "ip_end", "location", "longitude", "latitude"), bucket_bits)
-    if expansion_size(ranges, bucket_bits) <= broadcast_rows:
-        dim = F.broadcast(dim)
     probe = df.withColumn("_probe_bucket", F.shiftright(F.col(ip_col), bucket_bits))
     cond = (probe["_probe_bucket"] == dim["_bucket"]) & probe[ip_col].between(dim["ip_start"], dim["ip_end"])
     joined = probe.join(dim, cond, how)

@@ -6,7 +6,9 @@ the sort key and sorts inside each partition; ``monotonically_increasing_id``
 then encodes each row's partition and its position in it.  Adding the number
 of rows in all earlier partitions - a table with one row per partition,
 bounded by the partition count and therefore safe to broadcast - gives the
-rank, with a single shuffle of the data.
+rank, with a single shuffle of the data.  The numbered rows are saved in the
+shared work folder first: planned twice, Spark could cut the ranges for the
+rows and for their counts in different places.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.session import work_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id: partition index above bit 33
 
 
@@ -31,6 +35,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     ids = ids.withColumn("_pid", F.shiftright("_id", _POSITION_BITS)).withColumn(
         "_local", F.col("_id") - F.shiftleft(F.col("_pid"), _POSITION_BITS) + 1
     )
+    work_root(df.sparkSession)
+    ids = ids.checkpoint()
     sizes = ids.groupBy("_pid").agg(F.max("_local").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

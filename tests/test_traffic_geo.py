@@ -1,5 +1,6 @@
 """Traffic records, rankings and IP range lookups on hand-made rows."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -53,6 +54,32 @@ def test_global_rank_equals_row_number(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+@pytest.mark.parametrize("advisory", ["64m", "4m"])
+def test_global_rank_keeps_every_row_of_a_large_table(spark, advisory):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = {k: spark.conf.get(k) for k in (key, "spark.sql.shuffle.partitions")}
+    spark.conf.set(key, advisory)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.range(2_000_000).select((F.col("id") * 7919 % 100_003).alias("k"), "id", F.sha2(F.col("id").cast("string"), 256).alias("more"))
+        got = global_rank(df, [F.desc("k"), F.asc("id")]).agg(
+            F.count("*"), F.countDistinct("rank"), F.min("rank"), F.max("rank"), F.countDistinct("id")
+        )
+        assert tuple(got.first()) == (2_000_000, 2_000_000, 1, 2_000_000, 2_000_000)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_odd_addresses_and_huge_ranges(spark):
+    odd = ["1.2.3.4", "1.2.3.4\r", "1.2.3.4\n", "1.2.3.4\u0085", "1.2.3.\u0664"]
+    got = spark.createDataFrame([(v,) for v in odd], "ip string").select(ipv4_number(F.col("ip")).alias("n")).collect()
+    assert [r["n"] for r in got] == [16909060, None, None, None, None]
+    ranges = _ranges(spark, [(4_294_967_040, 999_999_999_999_999_999, "Z", "9", "9"), (2**40, 2**41, "Y", "8", "8")])
+    probes = spark.createDataFrame([(4_294_967_295,), (5,)], "ip_num long")
+    assert {r["ip_num"]: r["location"] for r in G.geolocate(probes, ranges).collect()} == {4_294_967_295: "Z", 5: None}
+
+
 def _ranges(spark, rows):
     return spark.createDataFrame(rows, "ip_start long, ip_end long, location string, longitude string, latitude string")
 
@@ -68,8 +95,8 @@ def test_range_join_bounds_misses_and_overlaps(spark):
         ],
     )
     probes = spark.createDataFrame([(v,) for v in [99, 100, 199, 200, 3_000_050, None, 4_000_000]], "ip_num long")
-    for bits, limit in ((16, 10**6), (8, 0)):  # broadcast path and shuffled path
-        got = G.geolocate(probes, ranges, how="left", bucket_bits=bits, broadcast_rows=limit).collect()
+    for bits in (16, 8):
+        got = G.geolocate(probes, ranges, how="left", bucket_bits=bits).collect()
         expected = [(99, None), (100, "A"), (199, "A"), (200, None), (3_000_050, "B"), (3_000_050, "C"), (None, None), (4_000_000, "B")]
         assert sorted(((r["ip_num"], r["location"]) for r in got), key=repr) == sorted(expected, key=repr)
 
@@ -114,7 +141,7 @@ def test_range_edges_and_shared_coordinates(spark):
         [(v,) for v in ["0.0.0.0", "0.3.13.63", "0.3.13.64", "0.4.147.224", "255.255.255.255", "10.0.300.1", "1.2.3"]],
         "ip string",
     ).select("ip", ipv4_number(F.col("ip")).alias("ip_num"))
-    located = G.geolocate(probes, ranges, how="left", broadcast_rows=0)
+    located = G.geolocate(probes, ranges, how="left")
     got = {r["ip"]: r["location"] for r in located.collect()}
     assert got == {
         "0.0.0.0": "A",
