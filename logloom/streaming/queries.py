@@ -55,7 +55,7 @@ def run_upserts(
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    if not sinks.exists(spark, f"{table}/{sinks.UPDATES}"):
+    if sinks.read_if_present(spark, f"{table}/{sinks.UPDATES}") is None:
         sink(spark.createDataFrame([], df.schema), 0)
     return sinks.read_latest(spark, table, keys)
 
@@ -83,7 +83,9 @@ def stream_pv_uv(spark: SparkSession, data_dir: str, work: str | None = None) ->
     """Running page views and exact unique visitors of the raw log."""
     lines = _table(spark, data_dir, "access_log").select("value")
     state = TR.running_pv_uv(lines).withColumn("_key", F.lit(0))
-    return run_upserts(spark, "stream_pv_uv", state, ["_key"], work=work).select("pv", "uv")
+    return run_upserts(spark, "stream_pv_uv", state, ["_key"], work=work).select(
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("pv", "uv"))
+    )
 
 
 # --- text and words ----------------------------------------------------------

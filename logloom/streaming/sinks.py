@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ BATCH_COLUMN = "_batch"
 UPDATES = "updates"
 SNAPSHOTS = "snapshots"
 SNAPSHOT_PREFIX = "_upto="
+SNAPSHOTS_DONE = "snapshots_done"  # a row for each snapshot, added when it is complete
 
 
 class BatchUpsertSink:
@@ -65,29 +67,24 @@ class BatchUpsertSink:
             spark = batch.sparkSession
             current = read_latest(spark, self.path, self.keys)
             current.write.mode("overwrite").parquet(os.path.join(self.path, SNAPSHOTS, f"{SNAPSHOT_PREFIX}{batch_id}"))
+            done = spark.range(1).select(F.lit(batch_id).alias("upto"))
+            done.write.mode("append").parquet(os.path.join(self.path, SNAPSHOTS_DONE))
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    jpath, fs = _fs(spark, path)
-    return fs.exists(jpath)
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def newest_snapshot(spark: SparkSession, path: str) -> int | None:
     """Batch id of the newest complete snapshot under ``path``, if any."""
-    jpath, fs = _fs(spark, os.path.join(path, SNAPSHOTS))
-    if not fs.exists(jpath):
-        return None
-    ids = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            ids.append(int(name[len(SNAPSHOT_PREFIX):]))
-    return max(ids) if ids else None
+    done = read_if_present(spark, os.path.join(path, SNAPSHOTS_DONE))
+    return None if done is None else done.agg(F.max("upto")).first()[0]
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,8 @@ batch transforms expect.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +22,14 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in ``folder``.
 
-    Files are matched by name (``name.parquet`` or ``name*.parquet``), so one
-    landing folder can hold several tables.  The schema is explicit.
+    A table is one file ``name.parquet``, several files ``name*.parquet``, or
+    a folder of part files with such a name, so one landing folder can hold
+    several tables.  The schema is explicit.
     """
-    reader = spark.readStream.format("parquet").schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.format("parquet").schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    return reader.load(os.path.join(folder, f"{name}*.parquet"))
 
 
 def topic_stream(spark: SparkSession, servers: str, topics: str, starting_offsets: str = "earliest") -> DataFrame:

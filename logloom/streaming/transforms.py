@@ -52,8 +52,8 @@ def windowed_token_count(lines: DataFrame, ts_col: str, seconds: int) -> DataFra
 
 
 def dashboard_state(payments: DataFrame) -> DataFrame:
-    """The dashboard's groups as one streaming aggregate."""
-    return O.order_dashboard(payments)
+    """The dashboard's groups as one streaming aggregate; a missing id counts as the id ``null``, as in counter names."""
+    return O.order_dashboard(payments.fillna("null", ["shop_id", "product_id"]))
 
 
 # Counter names of the dashboard metrics.

@@ -167,3 +167,9 @@ def test_bus_records_decode_to_text(spark):
     assert got == sorted([("k", "v\ufffd"), (None, "plain")], key=repr)
     out = keyless_messages(spark.createDataFrame([("x",)], "value string")).first()
     assert out["key"] is None and out["value"] == "x"
+
+
+def test_tables_in_folders_of_part_files_are_streamed(spark, small_dir, scratch):
+    source = spark.read.parquet(os.path.join(small_dir, "text_lines.parquet"))
+    source.repartition(3).write.parquet(os.path.join(scratch, "text_lines.parquet"))
+    assert _rows(Q.stream_running_word_count(spark, scratch)) == _rows(Q.stream_running_word_count(spark, small_dir))
