@@ -231,7 +231,8 @@ def heartbeat_liveness_job(spark: SparkSession, args) -> None:
     events = spark.read.schema(TABLES["heartbeats"]).parquet(args.input)
     status = M.liveness(events, dt.datetime.fromisoformat(args.as_of), args.timeout)
     status.write.mode("errorifexists").parquet(args.output)
-    status.where("alive").orderBy(F.desc("memory"), "node_id").show(20, truncate=False)
+    for node in status.where("alive").orderBy(F.desc("memory"), "node_id").toLocalIterator():
+        print(*node, sep="\t")
 
 
 def _cells_args(p):

@@ -53,7 +53,7 @@ METRICS = ("amount", "order_count", "order_users")
 
 
 def _integer(text: Column, data_type: str) -> Column:
-    value = F.when(text.rlike("^-?[0-9]+$"), text.try_cast(data_type))
+    value = F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast(data_type))
     return F.coalesce(value, F.lit(0).cast(data_type))
 
 
@@ -65,8 +65,13 @@ def payment_json(records: DataFrame) -> DataFrame:
 
 
 def is_json_object(text: Column) -> Column:
-    """True for a well-formed JSON object (``json_object_keys`` is NULL otherwise)."""
-    return F.json_object_keys(text).isNotNull()
+    """True for exactly one well-formed JSON object, with nothing before or after it."""
+    strict = {"allowSingleQuotes": "false"}
+    # The parser stops at the end of the first value.  Within brackets and within
+    # braces it has to read on, and each finds what would close the other early.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", strict)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & (F.size(held) == 1), F.lit(False))
 
 
 def parse_payments(messages: DataFrame, text_col: str = "json", keep=("partition", "offset")) -> DataFrame:

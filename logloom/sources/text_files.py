@@ -59,7 +59,7 @@ def read_delimited(
     """Read separator-delimited text by position into ``schema``.
 
     Field ``positions[i]`` (default ``i``) becomes column ``i``.  Empty fields
-    become NULL (text fields too, as NULL is written empty), numbers must be
+    stay empty text in text columns and become NULL in others, numbers must be
     ASCII digits, booleans are true only for ``true``.  Lines with fewer than
     ``min_fields`` fields are dropped.
     """
@@ -72,7 +72,8 @@ def read_delimited(
     positions = positions or list(range(len(schema.fields)))
     for pos, fld in zip(positions, schema.fields):
         raw = field(F.col("f"), pos)
-        raw = F.when(raw != F.lit(""), raw)
+        if not isinstance(fld.dataType, T.StringType):
+            raw = F.when(raw != F.lit(""), raw)
         cols.append(_typed(raw, fld.dataType).alias(fld.name))
     return lines.select(*cols)
 
