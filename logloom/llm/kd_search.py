@@ -144,10 +144,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
     )
+    # Aliases make new columns, as queries and vectors may come from one table.
     wanted = queries.select(
-        "row",
-        "vec_id",
-        "vector",
+        *(F.col(c).alias(c) for c in ("row", "vec_id", "vector")),
         size,
         F.pmod(F.xxhash64("row"), F.lit(shards)).alias("home"),
         F.pmod(F.xxhash64("row", F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
