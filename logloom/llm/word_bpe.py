@@ -27,7 +27,8 @@ RESULT = ("ids",)
 # Characters that Java and the tokenizers library treat alike: ASCII, Latin letters in composed form, common punctuation.
 PLAIN = r"\x00-\x7F¡-įı-ňŊ-ſ–—‘-”•…€"
 
-KEPT_WORDS = 1 << 19  # distinct words that a task remembers
+KEPT_WORDS = 1 << 18  # distinct words that a task remembers
+TEXTS_AT_ONCE = 250
 
 
 @cache
@@ -38,7 +39,8 @@ def _parts(path: str) -> tuple[Tokenizer, Tokenizer, list[str], dict[str, int]]:
     whole = Tokenizer.from_file(path)
     split, to_bytes = config["pre_tokenizer"]["pretokenizers"]
     plain = config | {"added_tokens": []}
-    splitter = Tokenizer.from_str(json.dumps(plain | {"pre_tokenizer": split}))
+    no_words = config["model"] | {"vocab": {}, "merges": []}
+    splitter = Tokenizer.from_str(json.dumps(plain | {"pre_tokenizer": split, "model": no_words}))
     words = Tokenizer.from_str(json.dumps(plain | {"normalizer": None, "pre_tokenizer": to_bytes}))
     pieces = [whole.id_to_token(i) or "" for i in range(whole.get_vocab_size(with_added_tokens=True))]
     return splitter, words, pieces, {t["content"]: t["id"] for t in config["added_tokens"]}
@@ -63,40 +65,25 @@ def split_by_library(text: str, path: str) -> list[str]:
     return found
 
 
-def words_of(text: Column, path: str) -> Column:
-    """The words of a text column, as the vocabulary's pattern splits them; none for null.
-
-    Texts of common characters are split by Spark, others by the tokenizers library.
-    """
-
-    @F.arrow_udf("array<string>")
-    def by_library(texts: pa.Array) -> pa.Array:
-        return pa.array(
-            [None if t is None else split_by_library(t, path) for t in texts.to_pylist()], pa.list_(pa.string())
-        )
-
-    rare = text.rlike(f"[^{PLAIN}]|<\\|")
-    return F.coalesce(
-        by_library(F.when(rare, text)),
-        F.regexp_extract_all(F.lower(text), F.lit(_split_pattern(path)), F.lit(0)),
-        F.array().cast("array<string>"),
-    )
+def is_plain(text: Column) -> Column:
+    """Whether Spark's functions split a text as the tokenizers library does."""
+    return text.rlike(f"\\A[{PLAIN}]*+\\z") & ~text.contains("<|")
 
 
 class WordTable:
-    """Ids of distinct words: row n of the table is ``ids[starts[n] : starts[n] + lengths[n]]``."""
+    """The packed ids of distinct words, each encoded when it is first met."""
 
     def __init__(self, path: str) -> None:
         _, self.encoder, _, self.special = _parts(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def ids(self, words: list[str]) -> list[np.ndarray]:
+    def ids(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known, new = {}, words
         for word in new:
             found = [self.special[word]] if word in self.special else self.encoder.encode(word, add_special_tokens=False).ids
-            self.known[word] = np.array(found, dtype="<u4")
+            self.known[word] = np.array(found, dtype="<u4").tobytes()
         return [self.known[w] for w in words]
 
 
@@ -105,14 +92,28 @@ def _table(path: str) -> WordTable:
     return WordTable(path)
 
 
-def encode_words(words: pa.ListArray, path: str) -> pa.Array:
-    """Ids of each row's words, packed as little-endian 32-bit numbers."""
+def encode_words(words: pa.ListArray, others: pa.Array, path: str) -> pa.Array:
+    """Ids of each row, packed as little-endian 32-bit numbers, from its words or else from its text.
+
+    Some rows are done at a time, to save memory.
+    """
+    parts = [pa.array([], pa.binary())]
+    for i in range(0, len(words), TEXTS_AT_ONCE):
+        some, texts = words.slice(i, TEXTS_AT_ONCE), others.slice(i, TEXTS_AT_ONCE)
+        if texts.null_count < len(texts):
+            split = [split_by_library(t, path) if t is not None else w for w, t in zip(some.to_pylist(), texts.to_pylist())]
+            some = pa.array(split, some.type)
+        parts.append(_encode_rows(some, path))
+    return pa.concat_arrays(parts)
+
+
+def _encode_rows(words: pa.ListArray, path: str) -> pa.Array:
     flat = words.flatten().dictionary_encode()
     ids = _table(path).ids(flat.dictionary.to_pylist())
-    lengths = np.array([len(x) for x in ids], dtype=np.int64)
+    lengths = np.array([len(x) // 4 for x in ids], dtype=np.int64)
     by_word = pa.ListArray.from_arrays(
         pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
-        pa.array(np.concatenate(ids) if ids else np.array([], dtype="<u4")),
+        pa.array(np.frombuffer(b"".join(ids), dtype="<u4")),
     )
     places = flat.indices.to_numpy()
     ends = np.concatenate([[0], np.cumsum(lengths[places])])[np.asarray(words.offsets) - words.offsets[0].as_py()]
@@ -129,12 +130,15 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """
 
     @F.arrow_udf("binary")
-    def ids(words: pa.Array) -> pa.Array:
-        return encode_words(words, vocabulary)
+    def ids(words: pa.Array, others: pa.Array) -> pa.Array:
+        return encode_words(words, others, vocabulary)
 
     with_library(docs.sparkSession)
     rows = docs.select(packed(docs, set(RESULT) - {text}))
-    return rows.withColumn("ids", ids(words_of(F.col("doc")[text], vocabulary))).select("doc.*", "ids")
+    body = F.coalesce(F.col("doc")[text], F.lit(""))
+    plain = is_plain(body)
+    words = F.regexp_extract_all(F.lower(F.when(plain, body).otherwise("")), F.lit(_split_pattern(vocabulary)), F.lit(0))
+    return rows.withColumn("ids", ids(words, F.when(~plain, body))).select("doc.*", "ids")
 
 
 def decode(ids: Column, vocabulary: str) -> Column:
@@ -143,9 +147,7 @@ def decode(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("string")
     def text(packed_ids: pa.Array) -> pa.Array:
         pieces = np.array(_parts(vocabulary)[2], dtype=object)
-        return pa.array(
-            [None if x is None else " ".join(pieces[np.frombuffer(x, dtype="<u4")]) for x in packed_ids.to_pylist()],
-            pa.string(),
-        )
+        rows = (x.as_py() for x in packed_ids)
+        return pa.array((None if x is None else " ".join(pieces[np.frombuffer(x, "<u4")]) for x in rows), pa.string())
 
     return text(ids)
