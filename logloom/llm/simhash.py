@@ -14,7 +14,7 @@ from __future__ import annotations
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,9 +50,9 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 def simhash(text: Column, shingle_words: int) -> Column:
     """The fingerprint of a text column as a long."""
 
-    @F.pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array((fingerprint(t.as_py(), shingle_words) for t in texts), pa.int64())
 
     return of(text.cast("binary"))
 

@@ -26,7 +26,7 @@ RESULT = ("score", "sentences")
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 PREFIXES = (3, 4, 5, 6)  # a word's first letters stand for its other forms
-KEPT_WORDS = 1 << 19
+KEPT_WORDS = 1 << 17
 
 # Training: at most so many documents of each class, each at most so long.
 TOXIC_DOCS = 2000

@@ -31,29 +31,45 @@ KEPT_WORDS = 1 << 18  # distinct words that a task remembers
 TEXTS_AT_ONCE = 250
 
 
-@cache
-def _parts(path: str) -> tuple[Tokenizer, Tokenizer, list[str], dict[str, int]]:
-    """From a vocabulary file: a splitter, an encoder of single words, the pieces by id, and the special tokens."""
+def _config(path: str) -> dict:
     with open(path, encoding="utf-8") as file:
-        config = json.load(file)
-    whole = Tokenizer.from_file(path)
-    split, to_bytes = config["pre_tokenizer"]["pretokenizers"]
-    plain = config | {"added_tokens": []}
-    no_words = config["model"] | {"vocab": {}, "merges": []}
-    splitter = Tokenizer.from_str(json.dumps(plain | {"pre_tokenizer": split, "model": no_words}))
-    words = Tokenizer.from_str(json.dumps(plain | {"normalizer": None, "pre_tokenizer": to_bytes}))
-    pieces = [whole.id_to_token(i) or "" for i in range(whole.get_vocab_size(with_added_tokens=True))]
-    return splitter, words, pieces, {t["content"]: t["id"] for t in config["added_tokens"]}
+        return json.load(file)
+
+
+@cache
+def _splitter(path: str) -> tuple[Tokenizer, dict[str, int]]:
+    """A tokenizer that only normalises and splits, and the special tokens."""
+    config = _config(path)
+    special = {t["content"]: t["id"] for t in config["added_tokens"]}
+    config["model"] |= {"vocab": {}, "merges": []}
+    config |= {"added_tokens": [], "pre_tokenizer": config["pre_tokenizer"]["pretokenizers"][0]}
+    return Tokenizer.from_str(json.dumps(config)), special
+
+
+def _word_encoder(path: str) -> Tokenizer:
+    """A tokenizer for single words that are already normalised."""
+    config = _config(path)
+    config |= {"added_tokens": [], "normalizer": None, "pre_tokenizer": config["pre_tokenizer"]["pretokenizers"][1]}
+    return Tokenizer.from_str(json.dumps(config))
+
+
+@cache
+def _pieces(path: str) -> np.ndarray:
+    """The vocabulary's pieces by id."""
+    config = _config(path)
+    ids = config["model"]["vocab"] | {t["content"]: t["id"] for t in config["added_tokens"]}
+    pieces = np.full(max(ids.values()) + 1, "", dtype=object)
+    pieces[list(ids.values())] = list(ids)
+    return pieces
 
 
 def _split_pattern(path: str) -> str:
-    with open(path, encoding="utf-8") as file:
-        return json.load(file)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+    return _config(path)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
 
 
 def split_by_library(text: str, path: str) -> list[str]:
     """The words of a text with any characters; special tokens are words of their own."""
-    splitter, _, _, special = _parts(path)
+    splitter, special = _splitter(path)
     found, start = [], 0
     while start < len(text):
         hits = [(at, -len(token), token) for token in special if (at := text.find(token, start)) >= 0]
@@ -74,7 +90,7 @@ class WordTable:
     """The packed ids of distinct words, each encoded when it is first met."""
 
     def __init__(self, path: str) -> None:
-        _, self.encoder, _, self.special = _parts(path)
+        self.path, self.encoder, self.special = path, _word_encoder(path), _splitter(path)[1]
         self.known: dict[str, bytes] = {}
 
     def ids(self, words: list[str]) -> list[bytes]:
@@ -87,12 +103,7 @@ class WordTable:
         return [self.known[w] for w in words]
 
 
-@cache
-def _table(path: str) -> WordTable:
-    return WordTable(path)
-
-
-def encode_words(words: pa.ListArray, others: pa.Array, path: str) -> pa.Array:
+def encode_words(words: pa.ListArray, others: pa.Array, table: WordTable) -> pa.Array:
     """Ids of each row, packed as little-endian 32-bit numbers, from its words or else from its text.
 
     Some rows are done at a time, to save memory.
@@ -101,15 +112,15 @@ def encode_words(words: pa.ListArray, others: pa.Array, path: str) -> pa.Array:
     for i in range(0, len(words), TEXTS_AT_ONCE):
         some, texts = words.slice(i, TEXTS_AT_ONCE), others.slice(i, TEXTS_AT_ONCE)
         if texts.null_count < len(texts):
-            split = [split_by_library(t, path) if t is not None else w for w, t in zip(some.to_pylist(), texts.to_pylist())]
+            split = [split_by_library(t, table.path) if t is not None else w for w, t in zip(some.to_pylist(), texts.to_pylist())]
             some = pa.array(split, some.type)
-        parts.append(_encode_rows(some, path))
+        parts.append(_encode_rows(some, table))
     return pa.concat_arrays(parts)
 
 
-def _encode_rows(words: pa.ListArray, path: str) -> pa.Array:
+def _encode_rows(words: pa.ListArray, table: WordTable) -> pa.Array:
     flat = words.flatten().dictionary_encode()
-    ids = _table(path).ids(flat.dictionary.to_pylist())
+    ids = table.ids(flat.dictionary.to_pylist())
     lengths = np.array([len(x) // 4 for x in ids], dtype=np.int64)
     by_word = pa.ListArray.from_arrays(
         pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
@@ -129,9 +140,15 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     their own ids; none are added.
     """
 
+    tables: list[WordTable] = []  # one for each task, gone with it
+
     @F.arrow_udf("binary")
     def ids(words: pa.Array, others: pa.Array) -> pa.Array:
-        return encode_words(words, others, vocabulary)
+        if not tables:
+            tables.append(WordTable(vocabulary))
+        found = encode_words(words, others, tables[0])
+        pa.default_memory_pool().release_unused()
+        return found
 
     with_library(docs.sparkSession)
     rows = docs.select(packed(docs, set(RESULT) - {text}))
@@ -146,7 +163,7 @@ def decode(ids: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def text(packed_ids: pa.Array) -> pa.Array:
-        pieces = np.array(_parts(vocabulary)[2], dtype=object)
+        pieces = _pieces(vocabulary)
         rows = (x.as_py() for x in packed_ids)
         return pa.array((None if x is None else " ".join(pieces[np.frombuffer(x, "<u4")]) for x in rows), pa.string())
 
