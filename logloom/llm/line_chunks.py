@@ -9,7 +9,7 @@ first stays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.common import packed, saved, word_count
@@ -18,7 +18,7 @@ RESULT = ("clean_text", "lines", "removed")
 
 WINDOW = 2  # lines that the rolling hash covers
 MEAN_LINES = 2  # mean number of lines between cuts
-LEAST_WORDS = 20  # shorter chunks stay: common phrases and short notices
+LEAST_WORDS = 20  # repeated chunks in a row that have fewer words stay: common phrases and short notices
 
 
 def chunk_starts(hashes: Column) -> Column:
@@ -34,9 +34,9 @@ def chunk_starts(hashes: Column) -> Column:
 def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with ``clean_text``, ``lines`` and ``removed``.
 
-    ``clean_text`` lacks the chunks of at least 20 words that an earlier place
-    of the corpus has: one with a smaller ``key`` (null last), or further up
-    in the document.  ``removed`` lists them as ``first`` and ``last`` line,
+    ``clean_text`` lacks the chunks that an earlier place of the corpus has:
+    one with a smaller ``key`` (null last), or further up in the document.
+    Such chunks go if they and those next to them have 20 words together.  ``removed`` lists them as ``first`` and ``last`` line,
     counted from 1.  Null texts stay null and have no lines.
     """
     body = F.col("doc")[text]
@@ -50,13 +50,16 @@ def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     starts = F.col("starts")
     ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(lines)))
-    chunk_text = lambda c: F.array_join(F.slice(F.col("lines"), c["start"] + 1, c["end"] - c["start"]), "\n")
+
+    def chunk(c: Column, number: Column) -> Column:
+        text = F.array_join(F.slice(F.col("lines"), c.start + 1, c.end - c.start), "\n")
+        return F.struct(number.alias("number"), c.start.alias("start"), c.end.alias("end"), text.alias("text"))
+
     chunks = (
         cut.where(starts.isNotNull())
         .select("row", F.col("doc")[key].alias("id"), lines.alias("lines"), F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("chunks"))
-        .select("row", "id", F.explode(F.transform("chunks", lambda c: F.struct(c.start.alias("start"), c.end.alias("end"), chunk_text(c).alias("text")))).alias("chunk"))
+        .select("row", "id", F.explode(F.transform("chunks", chunk)).alias("chunk"))
         .select("row", "id", "chunk.*")
-        .where(word_count(F.col("text")) >= LEAST_WORDS)
         .withColumn("hash", F.xxhash64("text"))
     )
     repeated = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
@@ -66,6 +69,9 @@ def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     gone = (
         suspects.join(firsts, ["hash", "text"])
         .where((F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start")))
+        .withColumn("run", F.col("number") - F.row_number().over(Window.partitionBy("row").orderBy("number")))
+        .withColumn("words", F.sum(word_count(F.col("text"))).over(Window.partitionBy("row", "run")))
+        .where(F.col("words") >= LEAST_WORDS)
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct((F.col("start") + 1).alias("first"), F.col("end").alias("last")))).alias("removed"))
     )
