@@ -59,8 +59,8 @@ def read_delimited(
     """Read separator-delimited text by position into ``schema``.
 
     Field ``positions[i]`` (default ``i``) becomes column ``i``.  Empty fields
-    stay empty text in text columns and become NULL in others, numbers must be
-    ASCII digits, booleans are true only for ``true``.  Lines with fewer than
+    stay empty text in text columns and become NULL in others; fields that are
+    missing or empty at the end of a line are NULL.  Numbers must be ASCII digits, booleans are true only for ``true``.  Lines with fewer than
     ``min_fields`` fields are dropped.
     """
     lines = read_lines(spark, path)

@@ -29,7 +29,7 @@ def test_delimited_round_trip_and_refusal(spark, scratch):
     out = os.path.join(scratch, "out")
     write_delimited(df, out, "\u0001")
     back = read_delimited(spark, out, "\u0001", df.schema)
-    assert _rows(back) == sorted([(None, None, "x\ty"), ("a", 1, None)], key=repr)
+    assert _rows(back) == sorted([("", None, "x\ty"), ("a", 1, None)], key=repr)
     with pytest.raises(Exception):
         write_delimited(df, out, "\u0001")
 

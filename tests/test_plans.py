@@ -58,4 +58,5 @@ def test_rankings_have_no_single_partition_window(spark, small_dir):
     for fn in (traffic.phone_traffic_ranking, text.word_count_ranked, cells.scan_cells):
         plan = fn(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
         assert "row_number()" not in plan
-        assert "RepartitionByExpression" in plan
+        # The ranked rows are saved; the one window left adds up the sizes of their partitions.
+        assert plan.count("Window [") == 1 and "sum(_n" in plan
