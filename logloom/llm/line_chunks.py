@@ -3,7 +3,7 @@
 Each text is cut into chunks of lines where a rolling hash of the last lines'
 hashes says so.  The cuts depend on the lines around them only, so a passage
 is cut alike wherever it stands, and lines added before it shift nothing.
-Chunks whose hashes repeat are compared byte for byte; of equal chunks the
+Chunks with the same hash are compared byte for byte; of equal chunks the
 first stays.
 """
 
@@ -31,59 +31,91 @@ def chunk_starts(hashes: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), begins)
 
 
+def _chunks(rows: DataFrame, text: Column) -> DataFrame:
+    """One row for each chunk of the texts that aren't null, with the columns of ``rows`` but ``doc``."""
+    kept = [c for c in rows.columns if c != "doc"]
+    lines, starts = F.col("lines"), F.col("starts")
+
+    def chunk(c: Column, number: Column) -> Column:
+        body = F.array_join(F.slice(lines, c.start + 1, c.end - c.start), "\n")
+        return F.struct(number.alias("number"), c.start.alias("start"), c.end.alias("end"), body.alias("text"))
+
+    ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(lines)))
+    return (
+        rows.where(text.isNotNull())
+        .select(*kept, F.split(text, "\n", -1).alias("lines"))
+        .withColumn("hashes", F.transform(lines, lambda line: F.xxhash64(line)))
+        .withColumn("starts", chunk_starts(F.col("hashes")))
+        .select(*kept, "lines", F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("chunks"))
+        .select(*kept, F.explode(F.transform("chunks", chunk)).alias("chunk"))
+        .select(*kept, "chunk.*")
+        .withColumn("hash", F.unhex(F.md5(F.col("text").cast("binary"))))
+    )
+
+
 def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with ``clean_text``, ``lines`` and ``removed``.
 
     ``clean_text`` lacks the chunks that an earlier place of the corpus has:
     one with a smaller ``key`` (null last), or further up in the document.
-    Such chunks go if they and those next to them have 20 words together.  ``removed`` lists them as ``first`` and ``last`` line,
-    counted from 1.  Null texts stay null and have no lines.
-    """
-    body = F.col("doc")[text]
-    lines = F.split(body, "\n", -1)
-    cut = (
-        docs.select(packed(docs, set(RESULT) - {text, key}), F.monotonically_increasing_id().alias("row"))
-        .withColumn("hashes", F.transform(lines, lambda line: F.xxhash64(line)))
-        .withColumn("starts", F.when(body.isNotNull(), chunk_starts(F.col("hashes"))))
-    )
-    cut = saved(cut.drop("hashes"), "line-chunks")
+    Such chunks go if they and those next to them have 20 words together.
+    ``removed`` lists them as ``first`` and ``last`` line, counted from 1.
+    Null texts stay null and have no lines.  Of rows repeated in full, one
+    counts as the first.  Chunks whose hashes are equal and texts are not stay.
 
-    starts = F.col("starts")
-    ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(lines)))
-
-    def chunk(c: Column, number: Column) -> Column:
-        text = F.array_join(F.slice(F.col("lines"), c.start + 1, c.end - c.start), "\n")
-        return F.struct(number.alias("number"), c.start.alias("start"), c.end.alias("end"), text.alias("text"))
-
-    chunks = (
-        cut.where(starts.isNotNull())
-        .select("row", F.col("doc")[key].alias("id"), lines.alias("lines"), F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("chunks"))
-        .select("row", "id", F.explode(F.transform("chunks", chunk)).alias("chunk"))
-        .select("row", "id", "chunk.*")
-        .withColumn("hash", F.xxhash64("text"))
+    Texts are moved twice: once to compare the chunks, and once to cut them.
+    What lies between works on hashes and line numbers.
+    """
+    body, id = F.col("doc")[text], F.col("doc")[key]
+    # Rows with the same mark are the same document.
+    mark = F.md5(F.concat_ws("\0", id.isNull().cast("string"), id.cast("string"), body).cast("binary"))
+    rows = docs.select(packed(docs, set(RESULT) - {text, key})).select("doc", F.unhex(mark).alias("mark"))
+
+    repeated = (
+        _chunks(rows.select("doc"), body)
+        .groupBy("hash", "text")
+        .agg(F.count("*").alias("n"))
+        .groupBy("hash")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("texts"))
+        .where("n > 1 and texts = 1")
+        .select("hash")
     )
-    repeated = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    suspects = chunks.join(repeated, "hash", "leftsemi")
-    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "start")
-    firsts = suspects.groupBy("hash", "text").agg(F.min(place).alias("first"))
+    places = _chunks(rows.withColumn("id", id), body).withColumn("words", word_count(F.col("text"))).drop("text")
+    suspects = saved(places.join(repeated, "hash", "leftsemi"), "repeated-chunks")
+
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "mark", "start")
+    firsts = suspects.groupBy("hash").agg(F.min(place).alias("first"))
+    is_first = (F.col("mark") == F.col("first.mark")) & (F.col("start") == F.col("first.start"))
+    # A repeated row of a document loses what its first row keeps, so each document has two lists.
+    doc = ("mark", "again")
     gone = (
-        suspects.join(firsts, ["hash", "text"])
-        .where((F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start")))
-        .withColumn("run", F.col("number") - F.row_number().over(Window.partitionBy("row").orderBy("number")))
-        .withColumn("words", F.sum(word_count(F.col("text"))).over(Window.partitionBy("row", "run")))
+        suspects.join(firsts, "hash")
+        .select("mark", "number", "start", "end", "words", is_first.alias("is_first"))
+        .distinct()
+        .withColumn("again", F.explode(F.array(F.lit(False), F.lit(True))))
+        .where("again or not is_first")
+        .withColumn("run", F.col("number") - F.row_number().over(Window.partitionBy(*doc).orderBy("number")))
+        .withColumn("words", F.sum("words").over(Window.partitionBy(*doc, "run")))
         .where(F.col("words") >= LEAST_WORDS)
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct((F.col("start") + 1).alias("first"), F.col("end").alias("last")))).alias("removed"))
+        .withColumn("span", F.struct((F.col("start") + 1).alias("first"), F.col("end").alias("last")))
+        .groupBy("mark")
+        .agg(
+            F.sort_array(F.collect_list(F.when(~F.col("again"), F.col("span")))).alias("once"),
+            F.sort_array(F.collect_list(F.when(F.col("again"), F.col("span")))).alias("again"),
+        )
     )
-    empty = F.array().cast("array<struct<first:int,last:int>>")
-    kept_lines = F.array_except(
-        F.sequence(F.lit(1), F.size(lines)), F.flatten(F.transform("removed", lambda c: F.sequence(c.first, c.last)))
+    nth = F.row_number().over(Window.partitionBy("mark").orderBy("mark"))
+    joined = (
+        rows.join(gone, "mark", "left")
+        .withColumn("removed", F.coalesce(F.when(nth == 1, F.col("once")).otherwise(F.col("again")), F.array()))
+        .withColumn("all_lines", F.split(body, "\n", -1))
     )
+    numbers = F.flatten(F.transform("removed", lambda c: F.sequence(c.first, c.last)))
+    kept_lines = F.array_except(F.sequence(F.lit(1), F.size("all_lines")), numbers)
     clean = F.array_join(F.transform(kept_lines, lambda i: F.get(F.col("all_lines"), i - 1)), "\n")
-    joined = cut.join(gone, "row", "left").withColumn("all_lines", lines)
     made = {
-        "clean_text": F.when(F.col("removed").isNull(), body).otherwise(clean),
+        "clean_text": F.when(F.size("removed") == 0, body).otherwise(clean),
         "lines": F.when(body.isNull(), 0).otherwise(F.size("all_lines")),
-        "removed": F.coalesce("removed", empty),
+        "removed": F.col("removed"),
     }
     return joined.select("doc.*", *(made[name].alias(name) for name in RESULT))

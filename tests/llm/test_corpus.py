@@ -197,6 +197,15 @@ def test_repeated_passages_go_where_they_stand_again(spark, nothing):
     assert line_chunks.remove_repeated(nothing).count() == 0
 
 
+def test_one_of_several_equal_rows_keeps_its_passages(spark):
+    text = "\n".join(f"line {i} of a text that stands in several rows" for i in range(12))
+    rows = spark.createDataFrame([(1, text), (1, text), (1, text), (None, text), (2, text + "\n" + text)], "doc_id long, text string")
+    left = sorted((r.doc_id or 9, len(r.clean_text or "")) for r in line_chunks.remove_repeated(rows).collect())
+    assert left[:3] == [(1, 0), (1, 0), (1, len(text))] and left[4] == (9, 0)
+    # Only the chunk across the seam of the two halves is new.
+    assert left[3][0] == 2 and left[3][1] < len(text)
+
+
 def test_token_counts_follow_edits():
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     random = np.random.default_rng(3)
