@@ -18,15 +18,17 @@ RESULT = ("clean_text", "lines", "removed")
 
 WINDOW = 2  # lines that the rolling hash covers
 MEAN_LINES = 2  # mean number of lines between cuts
-LEAST_WORDS = 20  # repeated chunks in a row that have fewer words stay: common phrases and short notices
+LONG_LINE = 20  # a line with so many words is cut from its neighbours: a passage may have few lines
+LEAST_WORDS = 50  # repeated chunks in a row that have fewer words stay: common phrases and short notices
 
 
-def chunk_starts(hashes: Column) -> Column:
-    """Indexes, from 0, of the lines with which a chunk begins, from the hashes of all lines."""
+def chunk_starts(hashes: Column, is_long: Column) -> Column:
+    """Indexes, from 0, of the lines with which a chunk begins, from the hashes of all lines and which of them are long."""
 
     def begins(i: Column) -> Column:
         rolling = F.xxhash64(*(F.get(hashes, i - back) for back in range(WINDOW)))
-        return (i == 0) | ((i >= WINDOW - 1) & (F.pmod(rolling, F.lit(MEAN_LINES)) == 0))
+        by_hash = (i >= WINDOW - 1) & (F.pmod(rolling, F.lit(MEAN_LINES)) == 0)
+        return (i == 0) | F.get(is_long, i) | F.get(is_long, i - 1) | by_hash
 
     return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), begins)
 
@@ -45,7 +47,8 @@ def _chunks(rows: DataFrame, text: Column) -> DataFrame:
         rows.where(text.isNotNull())
         .select(*kept, F.split(text, "\n", -1).alias("lines"))
         .withColumn("hashes", F.transform(lines, lambda line: F.xxhash64(line)))
-        .withColumn("starts", chunk_starts(F.col("hashes")))
+        .withColumn("long", F.transform(lines, lambda line: word_count(line) >= LONG_LINE))
+        .withColumn("starts", chunk_starts(F.col("hashes"), F.col("long")))
         .select(*kept, "lines", F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("chunks"))
         .select(*kept, F.explode(F.transform("chunks", chunk)).alias("chunk"))
         .select(*kept, "chunk.*")
