@@ -116,6 +116,8 @@ def create_cell_table(spark: SparkSession, path: str, families: Sequence[str] =
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
+    # The empty cells come first, so that a table with families can always be read.
+    spark.createDataFrame([], CELL_SCHEMA).write.mode("append").partitionBy("family").parquet(os.path.join(path, CELLS_DIR))
     spark.createDataFrame([(f,) for f in families], "family string").coalesce(1).write.mode(
         "errorifexists"
     ).parquet(fam_path)
@@ -126,10 +128,12 @@ def store_cells(spark: SparkSession, puts: DataFrame, path: str, families: Seque
     """Append puts to the table at ``path`` (created if absent); return the puts set aside.
 
     Cells are written partitioned by family and range-partitioned and sorted
-    by row key, so a key-range scan reads few row groups.
+    by row key, so a key-range scan reads few row groups.  Puts that the table
+    already holds are not stored again.
     """
     declared = create_cell_table(spark, path, families)
-    cells = declared_cells(puts, declared)
+    cells, stored = declared_cells(puts, declared), read_cells(spark, path)
+    cells = cells.join(stored, [cells[c].eqNullSafe(stored[c]) for c in CELL_COLUMNS], "left_anti")
     (
         cells.repartitionByRange("family", "row_key")
         .sortWithinPartitions("family", "row_key")

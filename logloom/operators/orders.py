@@ -57,9 +57,12 @@ def _integer(text: Column, data_type: str) -> Column:
     return F.coalesce(value, F.lit(0).cast(data_type))
 
 
-def payment_json(records: DataFrame) -> DataFrame:
+PAYMENT_TOPIC = "payments"
+
+
+def payment_json(records: DataFrame, topic: str = PAYMENT_TOPIC) -> DataFrame:
     """Message-bus records of the payments topic, value decoded as UTF-8 text."""
-    return records.where(F.col("topic") == "payments").select(
+    return records.where(F.col("topic") == topic).select(
         "partition", "offset", utf8_text(F.col("value")).alias("json")
     )
 

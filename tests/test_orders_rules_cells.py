@@ -135,6 +135,8 @@ def test_cells_store_resolve_and_scan(spark, scratch):
     assert rejected.count() == 1
     stored = C.read_cells(spark, table)
     assert stored.count() == 7
+    C.store_cells(spark, _puts(spark, rows), table)  # the same puts again
+    assert C.read_cells(spark, table).count() == 7
     assert sorted(d for d in os.listdir(os.path.join(table, "cells")) if d.startswith("family=")) == [
         "family=base_info",
         "family=extra_info",
