@@ -97,6 +97,10 @@ def _input(p):
 
 def _stream(p):
     p.add_argument("--input", required=True, help="landing folder of table files")
+    _sink_args(p)
+
+
+def _sink_args(p):
     p.add_argument("--output", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger", default="available-now", help="'available-now' or an interval such as '5 seconds'")
@@ -268,10 +272,22 @@ def republish_payments_job(spark: SparkSession, args) -> None:
 # --- streams -----------------------------------------------------------------
 
 
-@job("stream-order-dashboard", _stream)
+def _dashboard_args(p):
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="landing folder of message-bus record files")
+    source.add_argument("--servers", help="message-bus servers to subscribe at instead")
+    p.add_argument("--topic", default=O.PAYMENT_TOPIC, help="topic of the payment messages, with --servers")
+    _sink_args(p)
+
+
+@job("stream-order-dashboard", _dashboard_args)
 def stream_order_dashboard_job(spark: SparkSession, args) -> None:
-    """Running dashboard counters from payment messages landing as record files."""
-    payments = O.parse_payments(O.payment_json(src.table_stream(spark, args.input, "topic_records")))
+    """Running dashboard counters from payment messages, landing as record files or read from a topic."""
+    if args.servers:
+        records = src.topic_stream(spark, args.servers, args.topic)
+    else:
+        records = src.table_stream(spark, args.input, "topic_records")
+    payments = O.parse_payments(O.payment_json(records, args.topic))
     sink = sinks.BatchUpsertSink(args.output, TR.dashboard_counters, 10, ["counter"], SNAPSHOT_EVERY)
     _run(sinks.start_upserts(TR.dashboard_state(payments), sink, args.checkpoint, _trigger(args)))
 
@@ -279,8 +295,8 @@ def stream_order_dashboard_job(spark: SparkSession, args) -> None:
 def _rules_stream(p):
     _stream(p)
     p.add_argument("--jdbc-url", required=True, help="relational store holding the rules")
-    p.add_argument("--rules-table", default="log_analyzer_job")
-    p.add_argument("--conditions-table", default="log_analyzer_job_detail")
+    p.add_argument("--rules-table", default="log_rules")
+    p.add_argument("--conditions-table", default="rule_conditions")
 
 
 @job("stream-rule-pv-uv", _rules_stream)

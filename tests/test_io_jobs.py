@@ -194,6 +194,19 @@ def _file_socket(spark, small_dir):
     return lambda spark_, host, port: src.table_stream(spark, small_dir, "text_lines").select("value", "received_at")
 
 
+def test_dashboard_reads_a_topic_or_its_files(spark, small_dir, scratch, monkeypatch):
+    from logloom.streaming import queries as Q
+    from logloom.streaming import sources as src
+    from logloom.streaming.sinks import read_latest
+
+    monkeypatch.setattr(src, "topic_stream", _file_topic(spark, small_dir))
+    expected = _rows(Q.stream_order_dashboard(spark, small_dir))
+    for name, source in (("topic", ["--servers", "unused:9092"]), ("files", ["--input", small_dir])):
+        out, ckpt = os.path.join(scratch, name, "out"), os.path.join(scratch, name, "ckpt")
+        jobs.main(["stream-order-dashboard", *source, "--output", out, "--checkpoint", ckpt])
+        assert _rows(read_latest(spark, out, ["counter"])) == expected
+
+
 def test_topic_jobs_wiring(spark, small_dir, scratch, monkeypatch):
     from logloom.streaming import queries as Q
     from logloom.streaming import sources as src
