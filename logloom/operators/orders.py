@@ -60,11 +60,9 @@ def _integer(text: Column, data_type: str) -> Column:
 PAYMENT_TOPIC = "payments"
 
 
-def payment_json(records: DataFrame, topic: str = PAYMENT_TOPIC) -> DataFrame:
+def payment_json(records: DataFrame, topic: str = PAYMENT_TOPIC, keep=("partition", "offset")) -> DataFrame:
     """Message-bus records of the payments topic, value decoded as UTF-8 text."""
-    return records.where(F.col("topic") == topic).select(
-        "partition", "offset", utf8_text(F.col("value")).alias("json")
-    )
+    return records.where(F.col("topic") == topic).select(*keep, utf8_text(F.col("value")).alias("json"))
 
 
 def is_json_object(text: Column) -> Column:
@@ -167,6 +165,32 @@ def top_shops(payments: DataFrame, n: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "shop_id", "amount", "order_count")
 
 
+LEDGER_COLUMNS = ("order_id", "payment_time", "shop_id", "product_id", "pay_price", "num")
+
+
+def payment_ledger(records: DataFrame, topic: str = PAYMENT_TOPIC) -> DataFrame:
+    """One row per payment, however often it was delivered: its latest delivery, and how many there were and when.
+
+    The latest delivery has the greatest record time, then partition, then
+    offset.  Payments without an id are set aside.  Works on streams, where
+    the state is one row per payment.
+    """
+    place = ("timestamp", "partition", "offset")
+    payments = parse_payments(payment_json(records, topic, place), keep=place).where(F.col("payment_id").isNotNull())
+    ledger = payments.groupBy("payment_id").agg(
+        F.max(F.struct(*place, *LEDGER_COLUMNS)).alias("latest"),
+        F.count("*").alias("deliveries"),
+        F.min("timestamp").alias("first_received"),
+    )
+    return ledger.select(
+        "payment_id",
+        *(f"latest.{c}" for c in LEDGER_COLUMNS),
+        "deliveries",
+        "first_received",
+        F.col("latest.timestamp").alias("last_received"),
+    )
+
+
 def payment_messages(payments: DataFrame) -> DataFrame:
     """Payments encoded back to JSON with their original names; NULL fields are omitted.
 

@@ -14,7 +14,7 @@ more than its neighbours and the bucket summaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.operators.runs import ordered_runs
@@ -51,7 +51,7 @@ VISIT_COLUMNS = (
 )
 
 
-def page_views(
+def session_views(
     valid: DataFrame,
     gap_seconds: int = GAP_SECONDS,
     last_view_seconds: int = LAST_VIEW_SECONDS,
@@ -63,7 +63,8 @@ def page_views(
     address, ``step`` numbers a session's views from 1, and ``stay_seconds``
     is the whole seconds to the session's next view (``last_view_seconds``
     for its last one).  ``bucket_seconds`` only sets how finely a busy
-    address is spread over tasks; it does not change the result.
+    address is spread over tasks; it does not change the result.  ``is_last``
+    marks a session's last view.
     """
     base = valid.select(
         "remote_addr",
@@ -88,7 +89,8 @@ def page_views(
         bucket_seconds,
     )
     gap = F.col("_next_pos") - F.col("_sec")
-    stay = F.when(F.col("_next_pos").isNotNull() & (gap < gap_seconds), gap).otherwise(F.lit(last_view_seconds))
+    is_last = F.col("_next_pos").isNull() | (gap >= gap_seconds)
+    stay = F.when(is_last, F.lit(last_view_seconds)).otherwise(gap)
     return runs.select(
         F.concat_ws("#", F.col("remote_addr"), F.col("_run").cast("string")).alias("session_id"),
         "remote_addr",
@@ -101,21 +103,66 @@ def page_views(
         "user_agent",
         "bytes_sent",
         "status",
+        is_last.alias("is_last"),
     )
 
 
+def page_views(valid: DataFrame, **options: int) -> DataFrame:
+    """:func:`session_views` with the columns of a page view only."""
+    return session_views(valid, **options).select(*PAGEVIEW_COLUMNS)
+
+
+def page_transitions(pageviews: DataFrame) -> DataFrame:
+    """How often each page leads to each other page; null stands for the outside, before and after a session.
+
+    Each view is the end of one step and the start of the next.  These halves
+    meet by session and step, so a session of any length spreads over tasks.
+    """
+    nothing = F.lit(None).cast("string")
+    halves = F.array(
+        F.struct((F.col("step") - 1).alias("after"), nothing.alias("from_page"), F.col("request").alias("to_page")),
+        F.struct(F.col("step").alias("after"), F.col("request").alias("from_page"), nothing.alias("to_page")),
+    )
+    steps = (
+        pageviews.select("session_id", F.inline(halves))
+        .groupBy("session_id", "after")
+        .agg(F.max("from_page").alias("from_page"), F.max("to_page").alias("to_page"))
+    )
+    counts = steps.groupBy("from_page", "to_page").agg(F.count("*").alias("transitions"))
+    leaving = F.sum("transitions").over(Window.partitionBy("from_page"))
+    return counts.withColumn("share", F.col("transitions") / leaving)
+
+
+def visitor_retention(pageviews: DataFrame) -> DataFrame:
+    """Per day of their first visit and days since: how many addresses have a visit on that day."""
+    day = F.to_date("ts").alias("day")
+    days = pageviews.where("step = 1").select("remote_addr", day).distinct()
+    first = F.min("day").over(Window.partitionBy("remote_addr")).alias("cohort_day")
+    counts = (
+        days.select(first, "day")
+        .groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later"))
+        .agg(F.count("*").alias("visitors"))
+    )
+    # Everyone has a visit on their first day.
+    size = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_day"))
+    return counts.withColumn("cohort_size", size)
+
+
 def visits(pageviews: DataFrame) -> DataFrame:
     """One row per session: entry and exit time and page, entry referer, views.
 
     Built from ``min_by``/``max_by`` on the step, which aggregate partially
-    before the shuffle, so a long session does not gather in one task.
+    before the shuffle, so a long session does not gather in one task.  Where
+    last views are marked, only the first and last view of a session are read.
     """
+    if "is_last" in pageviews.columns:
+        pageviews = pageviews.where((F.col("step") == 1) | F.col("is_last"))
     entry = F.struct("ts", "request", "referer")
     exit_ = F.struct("ts", "request")
     agg = pageviews.groupBy("session_id", "remote_addr").agg(
         F.min_by(entry, F.col("step")).alias("_in"),
         F.max_by(exit_, F.col("step")).alias("_out"),
-        F.count(F.lit(1)).alias("page_visits"),
+        F.max("step").alias("page_visits"),
     )
     return agg.select(
         "session_id",

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.operators import sessions
 from logloom.operators import weblog as W
-from logloom.operators.sessions import page_views, visits
+from logloom.operators.sessions import page_views, session_views, visits
 from logloom.session import pin_utc
 from logloom.sources.tables import read_table
 
@@ -28,7 +29,21 @@ def access_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session: entry and exit, entry referer and number of pages."""
-    return visits(access_pageviews(spark, data_dir))
+    return visits(_marked_pageviews(spark, data_dir))
+
+
+def _marked_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_views(W.valid_requests(clean_access_log(spark, data_dir)))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each page leads to each other page, starts a session or ends it."""
+    return sessions.page_transitions(access_pageviews(spark, data_dir))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visitors come back, per day of their first visit and days since."""
+    return sessions.visitor_retention(access_pageviews(spark, data_dir))
 
 
 def page_view_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,19 +120,11 @@ def visit_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_dwell_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views, total dwell and exits per requested page.
-
-    Exits are the visits' exit pages, so both sides are aggregated per page
-    before they meet: the join is between two small per-page tables, not
-    between the page views and their sessions.
-    """
-    pv = access_pageviews(spark, data_dir)
-    per_page = pv.groupBy("request").agg(
-        F.count(F.lit(1)).alias("views"), F.sum("stay_seconds").alias("total_stay_seconds")
-    )
-    exits = visits(pv).groupBy(F.col("out_page").alias("request")).agg(F.count(F.lit(1)).alias("exits"))
-    return per_page.join(exits, per_page["request"].eqNullSafe(exits["request"]), "left").select(
-        per_page["request"], "views", "total_stay_seconds", F.coalesce("exits", F.lit(0)).alias("exits")
+    """Views, total dwell and exits (last views of a visit) per requested page."""
+    return _marked_pageviews(spark, data_dir).groupBy("request").agg(
+        F.count(F.lit(1)).alias("views"),
+        F.sum("stay_seconds").alias("total_stay_seconds"),
+        F.count_if("is_last").alias("exits"),
     )
 
 

@@ -170,3 +170,19 @@ SELECT CASE WHEN host <> '' THEN host END AS referer_host, count(*) AS visits,
        CAST(sum(page_visits) AS BIGINT) AS page_views
 FROM h GROUP BY 1
 """
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH v AS (SELECT session_id, step, request FROM ({ACCESS_PAGEVIEWS_SQL})),
+t AS (SELECT request AS from_page, lead(request) OVER (PARTITION BY session_id ORDER BY step) AS to_page FROM v
+      UNION ALL SELECT NULL, request FROM v WHERE step = 1),
+n AS (SELECT from_page, to_page, count(*) AS transitions FROM t GROUP BY ALL)
+SELECT from_page, to_page, transitions, transitions / sum(transitions) OVER (PARTITION BY from_page) AS share FROM n
+"""
+
+VISITOR_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT remote_addr, CAST(in_time AS DATE) AS day FROM ({ACCESS_VISITS_SQL})),
+c AS (SELECT remote_addr, min(day) AS cohort_day FROM d GROUP BY remote_addr),
+n AS (SELECT cohort_day, count(*) AS cohort_size FROM c GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, count(*) AS visitors, any_value(cohort_size) AS cohort_size
+FROM d JOIN c USING (remote_addr) JOIN n USING (cohort_day) GROUP BY cohort_day, day
+"""

@@ -15,6 +15,7 @@ LINE_FILES = _schema(("path", S), ("line_no", L), ("value", S))
 ACCESS_LOG = LINE_FILES
 TRAFFIC_RECORDS = LINE_FILES
 IP_REQUESTS = LINE_FILES
+ACCESS_FEED = _schema(("line_id", L), ("received_at", TS), ("value", S))
 IP_RANGES = _schema(("line_no", L), ("value", S))
 CLICK_LOG = _schema(("msg_id", L), ("received_at", TS), ("value", S))
 LOG_RULES = _schema(
@@ -39,6 +40,7 @@ HEARTBEATS = _schema(("node_id", S), ("kind", S), ("ts", TS), ("memory", I), ("c
 
 TABLES = {
     "access_log": ACCESS_LOG,
+    "access_feed": ACCESS_FEED,
     "traffic_records": TRAFFIC_RECORDS,
     "ip_requests": IP_REQUESTS,
     "ip_ranges": IP_RANGES,

@@ -1,9 +1,10 @@
 """Streaming aggregations shared by the stream jobs.
 
 Each function takes a streaming DataFrame shaped like the batch input and
-returns the stateful query to run in ``update`` mode.  None sets a
+returns the stateful query to run in ``update`` mode.  Those set no
 watermark: the jobs keep every key, as their results are exact over the
-whole stream; state lives in the state store and is checkpointed.
+whole stream; state lives in the state store and is checkpointed.  Visits are
+the exception: they run in ``append`` mode and leave the state when they end.
 """
 
 from __future__ import annotations
@@ -14,8 +15,12 @@ from pyspark.sql import functions as F
 from logloom.operators import orders as O
 from logloom.operators.cells import USER_FAMILIES
 from logloom.operators.text import tokens, words
+from logloom.operators import weblog as W
+from logloom.operators.sessions import GAP_SECONDS, TIEBREAK
 from logloom.operators.weblog import first_token
 
+LATE_SECONDS = 3600
+
 
 def running_pv_uv(lines: DataFrame) -> DataFrame:
     """Running line count and exact distinct first tokens, as one aggregate.
@@ -35,6 +40,51 @@ def running_pv_uv(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_timely(late_seconds: int) -> Column:
+    return F.abs(F.unix_micros("ts") - F.unix_micros("received_at")) <= late_seconds * 1_000_000
+
+
+def _valid_feed(lines: DataFrame) -> DataFrame:
+    return W.valid_requests(W.flag_valid(W.parse_access_log(lines, keep=("line_id", "received_at"))))
+
+
+def untimely_requests(lines: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
+    """Valid requests that :func:`closed_visits` sets aside: they arrived too long after their time, or before it."""
+    return _valid_feed(lines).where(~_is_timely(late_seconds))
+
+
+def closed_visits(lines: DataFrame, gap_seconds: int = GAP_SECONDS, late_seconds: int = LATE_SECONDS) -> DataFrame:
+    """Visits of a live access log (``received_at``, ``value``), each emitted once it can't change any more.
+
+    Requests whose time and arrival differ by more than ``late_seconds`` are
+    set aside.  The newest request may thus be that much ahead of the clock,
+    and the next one that much behind, so the watermark is twice as long.
+    Lines have to be read in the order of their arrival.
+    """
+    requests = _valid_feed(lines).where(_is_timely(late_seconds))
+    # Log times are whole seconds: a view after exactly the gap begins a new session.
+    session = F.session_window("ts", f"{gap_seconds * 1000 - 500} milliseconds")
+    view = F.struct("ts", *TIEBREAK)
+    return (
+        requests.withWatermark("ts", f"{2 * late_seconds} seconds")
+        .groupBy("remote_addr", session)
+        .agg(F.min(view).alias("entry"), F.max(view).alias("exit"), F.count("*").alias("page_visits"))
+    )
+
+
+def visit_rows(sessions: DataFrame) -> DataFrame:
+    """Visits from the ``entry`` and ``exit`` views of sessions."""
+    return sessions.select(
+        "remote_addr",
+        F.col("entry.ts").alias("in_time"),
+        F.col("exit.ts").alias("out_time"),
+        F.col("entry.request").alias("in_page"),
+        F.col("exit.request").alias("out_page"),
+        F.col("entry.referer").alias("referer"),
+        "page_visits",
+    )
+
+
 def running_word_count(lines: DataFrame) -> DataFrame:
     return words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "access_log traffic_records ip_ranges ip_requests click_log log_rules rule_conditions "
+    "access_log access_feed traffic_records ip_ranges ip_requests click_log log_rules rule_conditions "
     "topic_records flume_events text_lines cell_puts heartbeats"
 ).split()
 
