@@ -299,12 +299,43 @@ def _rules_stream(p):
     p.add_argument("--conditions-table", default="rule_conditions")
 
 
+@job("payment-ledger", _dashboard_args)
+def payment_ledger_job(spark: SparkSession, args) -> None:
+    """A ledger in which each payment stands once, from messages landing as record files or read from a topic."""
+    if args.servers:
+        records = src.topic_stream(spark, args.servers, args.topic)
+    else:
+        records = src.table_stream(spark, args.input, "topic_records")
+    sink = sinks.BatchUpsertSink(args.output, keys=["payment_id"], snapshot_every=SNAPSHOT_EVERY)
+    _run(sinks.start_upserts(O.payment_ledger(records, args.topic), sink, args.checkpoint, _trigger(args)))
+
+
+def _visits_args(p):
+    _stream(p)
+    p.add_argument("--set-aside", help="folder for valid requests that arrived too late or too early")
+
+
+@job("stream-visits", _visits_args)
+def stream_visits_job(spark: SparkSession, args) -> None:
+    """Visits of access-log lines landing in a folder, each written once it has closed."""
+    lines = src.table_stream(spark, args.input, "access_feed")
+    tables = {"visits": (TR.visit_rows(TR.closed_visits(lines)), args.output)}
+    if args.set_aside:
+        tables["set-aside"] = (TR.untimely_requests(lines), args.set_aside)
+    started = [
+        sinks.start_append(rows, path, f"{args.checkpoint}/{name}", _trigger(args)) for name, (rows, path) in tables.items()
+    ]
+    for query in started:
+        _run(query)
+
+
 @job("stream-rule-pv-uv", _rules_stream)
 def stream_rule_pv_uv_job(spark: SparkSession, args) -> None:
     """Running rule counters; rules are loaded once from the relational store at start."""
     rules_df = jdbc.read_jdbc(spark, args.jdbc_url, args.rules_table)
     conds = jdbc.read_jdbc(spark, args.jdbc_url, args.conditions_table)
     rule_table = R.rule_table(rules_df, conds).cache()
+    rule_table.count()  # loads the rules, so that Spark knows their size
     clicks = R.parse_click_log(src.table_stream(spark, args.input, "click_log"))
     state = TR.rule_pv_uv_state(R.match_rules(clicks, rule_table))
     sink = sinks.BatchUpsertSink(args.output, TR.rule_counters, 10, ["counter"], SNAPSHOT_EVERY)
@@ -362,14 +393,15 @@ def kafka_word_count_job(spark: SparkSession, args) -> None:
 
 def _receiver_args(p):
     _kafka_args(p)
+    p.add_argument("--partitions", type=int, required=True, help="number of partitions of the topic")
     p.add_argument("--receivers", type=int, default=3)
 
 
 @job("kafka-receiver-word-count", _receiver_args)
 def kafka_receiver_word_count_job(spark: SparkSession, args) -> None:
-    """Word counts per interval of a topic read by parallel receivers of one group, unioned."""
-    records = src.topic_stream(spark, args.servers, args.topic)
-    parts = src.receiver_streams(records, args.receivers)
+    """Word counts per interval of a topic read by parallel receivers, each with partitions of its own, unioned."""
+    shares = [range(i, args.partitions, args.receivers) for i in range(min(args.receivers, args.partitions))]
+    parts = [src.topic_stream(spark, args.servers, args.topic, partitions=share) for share in shares]
     lines = src.union_sources([src.topic_lines(p, args.topic) for p in parts])
     counts = TR.windowed_word_count(lines, "timestamp", args.seconds)
     sink = sinks.BatchUpsertSink(args.output, None, 10, ["window", "word"], SNAPSHOT_EVERY)

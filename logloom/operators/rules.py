@@ -51,7 +51,6 @@ FIELD_NAMES = {
 CONTAINS = 1
 EQUALS = 2
 ACTIVE = 1
-BROADCAST_RULES = 100_000
 
 
 def parse_click_log(messages: DataFrame) -> DataFrame:
@@ -102,17 +101,14 @@ def _holds(cond: Column) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
-def match_rules(clicks: DataFrame, rules: DataFrame, broadcast_rules: int | None = BROADCAST_RULES) -> DataFrame:
+def match_rules(clicks: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per (click, matching rule): ``job_id`` and ``job_name`` added to the click.
 
-    ``rules`` is :func:`rule_table`.  The rule table is broadcast when its
-    row count is at most ``broadcast_rules``; otherwise clicks and rules are
-    shuffled on the log type.  Pass ``None`` to skip the count (for a rule
-    table known to be small, or inside a stream).
+    ``rules`` is :func:`rule_table`.  Spark broadcasts it if its size in bytes
+    allows.  If not, both sides are shuffled on the log type, and adaptive
+    execution splits the clicks of a type over tasks.
     """
     r = rules.select(F.col("job_type").cast("string").alias("_type"), "job_id", "job_name", "conditions")
-    if broadcast_rules is None or r.count() <= broadcast_rules:
-        r = F.broadcast(r)
     joined = clicks.join(r, clicks["log_type"] == r["_type"], "inner")
     matched = joined.where((F.size("conditions") > 0) & F.forall("conditions", _holds))
     return matched.drop("_type", "conditions")

@@ -111,3 +111,18 @@ SELECT 'price' || suffix AS counter, amount AS value FROM n
 UNION ALL SELECT 'orderNum' || suffix, order_count FROM n
 UNION ALL SELECT 'orderUser' || suffix, order_users FROM n
 """
+
+PAYMENT_LEDGER_SQL = f"""
+WITH d AS (
+  SELECT p.*, r."timestamp" AS received,
+         row_number() OVER (PARTITION BY payment_id ORDER BY r."timestamp" DESC, p."partition" DESC, p."offset" DESC) AS n
+  FROM ({PARSE_PAYMENTS_SQL}) p JOIN topic_records r
+       ON r.topic = 'payments' AND r."partition" = p."partition" AND r."offset" = p."offset"
+  WHERE payment_id IS NOT NULL)
+SELECT payment_id,
+       max(order_id) FILTER (n = 1) AS order_id, max(payment_time) FILTER (n = 1) AS payment_time,
+       max(shop_id) FILTER (n = 1) AS shop_id, max(product_id) FILTER (n = 1) AS product_id,
+       max(pay_price) FILTER (n = 1) AS pay_price, max(num) FILTER (n = 1) AS num,
+       count(*) AS deliveries, min(received) AS first_received, max(received) AS last_received
+FROM d GROUP BY payment_id
+"""

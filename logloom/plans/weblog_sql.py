@@ -186,3 +186,13 @@ n AS (SELECT cohort_day, count(*) AS cohort_size FROM c GROUP BY cohort_day)
 SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, count(*) AS visitors, any_value(cohort_size) AS cohort_size
 FROM d JOIN c USING (remote_addr) JOIN n USING (cohort_day) GROUP BY cohort_day, day
 """
+
+# The live feed's valid lines that arrived within an hour of their time, before or after.
+STREAM_VISITS_SQL = f"""
+WITH feed AS (
+  WITH access_log AS (SELECT '' AS path, line_id AS line_no, value FROM access_feed)
+  SELECT line_no FROM ({CLEAN_ACCESS_LOG_SQL}) JOIN access_feed ON line_id = line_no
+  WHERE valid AND abs(epoch_us(ts) - epoch_us(received_at)) <= 3600000000),
+access_log AS (SELECT '' AS path, line_id AS line_no, value FROM access_feed WHERE line_id IN (SELECT line_no FROM feed))
+SELECT remote_addr, in_time, out_time, in_page, out_page, referer, page_visits FROM ({ACCESS_VISITS_SQL})
+"""

@@ -88,6 +88,34 @@ def stream_pv_uv(spark: SparkSession, data_dir: str, work: str | None = None) ->
     )
 
 
+def stream_visits(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Visits of the live access log: those that have closed, each written once, and those still open.
+
+    Open visits are read from the stream's saved state.
+    """
+    work = work or new_work_dir(spark, "stream_visits")
+    visits = TR.closed_visits(_table(spark, data_dir, "access_feed"))
+    partitions = spark.sparkContext.defaultParallelism
+    query = sinks.start_append(TR.visit_rows(visits), f"{work}/table", f"{work}/checkpoint", state_partitions=partitions)
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    return spark.read.parquet(f"{work}/table").unionByName(open_visits(spark, f"{work}/checkpoint"))
+
+
+def open_visits(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Visits that the stream of :func:`stream_visits` has not closed yet, as of its last finished batch."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return TR.visit_rows(
+        state.select(
+            "value.remote_addr",
+            F.col("value.min").alias("entry"),
+            F.col("value.max").alias("exit"),
+            F.col("value.count").alias("page_visits"),
+        )
+    )
+
+
 # --- text and words ----------------------------------------------------------
 
 
@@ -140,7 +168,7 @@ def kafka_receiver_word_count(
 ) -> DataFrame:
     """As the direct count, with the topic read by parallel receivers of one group and unioned."""
     records = _table(spark, data_dir, "topic_records")
-    parts = src.receiver_streams(records, receivers)
+    parts = [records.where(F.col("partition") % receivers == i) for i in range(receivers)]
     lines = src.union_sources([src.topic_lines(p, "words") for p in parts]).select("value", "timestamp")
     return _interval_counts(spark, data_dir, "kafka_receiver_word_count", lines, "timestamp", 5, work)
 
@@ -196,6 +224,12 @@ def stream_order_dashboard(spark: SparkSession, data_dir: str, work: str | None
     )
 
 
+def payment_ledger(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Each payment once, as its latest delivery has it, with the number and times of its deliveries."""
+    ledger = O.payment_ledger(_table(spark, data_dir, "topic_records"))
+    return run_upserts(spark, "payment_ledger", ledger, ["payment_id"], work=work)
+
+
 def stream_rule_pv_uv(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Running rule counters; rules and conditions are loaded once, at start."""
     rules = R.rule_table(read_table(spark, data_dir, "log_rules"), read_table(spark, data_dir, "rule_conditions"))

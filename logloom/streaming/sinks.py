@@ -1,22 +1,22 @@
 """Streaming sinks that survive restarts and replays.
 
 ``BatchUpsertSink`` writes the rows an update-mode query changed in a
-micro-batch into its own folder ``updates/_batch=<id>``, overwriting that
-folder if the batch is replayed after a failure - so each batch is
-idempotent.  The current table is the newest row per key (:func:`read_latest`);
-values are absolute, never increments.
+micro-batch into its own folder ``updates/_after=<snapshot>/_batch=<id>``,
+overwriting that folder if the batch is replayed after a failure - so each
+batch is idempotent.  The current table is the newest row per key
+(:func:`read_latest`); values are absolute, never increments.
 
 Every ``snapshot_every`` batches the sink also writes the whole current
-table to ``snapshots/_upto=<id>``.  Readers start from the newest complete
-snapshot and read only the batch folders after it (a partition filter), so
-reading stays proportional to the table and the recent batches, however
-long the stream has run.  Nothing is deleted.
+table to ``snapshots/_upto=<id>``.  The batches after a snapshot have a folder
+of their own, so readers open the newest complete snapshot and that folder
+only, however long the stream has run.  Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +27,7 @@ UPDATES = "updates"
 SNAPSHOTS = "snapshots"
 SNAPSHOT_PREFIX = "_upto="
 SNAPSHOTS_DONE = "snapshots_done"  # a row for each snapshot, added when it is complete
+NO_SNAPSHOT = -1
 
 
 class BatchUpsertSink:
@@ -47,28 +48,35 @@ class BatchUpsertSink:
         self.preview_rows = preview_rows
         self.keys = list(keys or [])
         self.snapshot_every = snapshot_every
+        self._snapshot: int | None = None  # the newest one, once it is known
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is backed by the micro-batch's own execution: a transform
         # reading it more than once (or a preview) would run the stateful
         # step again, so it is persisted for the duration of the call.
+        spark = batch.sparkSession
+        if self._snapshot is None:
+            self._snapshot = newest_snapshot(spark, self.path)
+        # A batch may be replayed after its own snapshot; it belongs to the one before, and that one is done.
+        replayed = self._snapshot >= batch_id
+        after = newest_snapshot(spark, self.path, batch_id) if replayed else self._snapshot
         reuse = self.transform is not None or self.preview_rows > 0
         if reuse:
             batch = batch.persist()
         try:
             out = self.transform(batch) if self.transform else batch
-            out.write.mode("overwrite").parquet(os.path.join(self.path, UPDATES, f"{BATCH_COLUMN}={batch_id}"))
+            out.write.mode("overwrite").parquet(os.path.join(updates_after(self.path, after), f"{BATCH_COLUMN}={batch_id}"))
             if self.preview_rows:
                 out.show(self.preview_rows, truncate=False)
         finally:
             if reuse:
                 batch.unpersist()
-        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            spark = batch.sparkSession
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0 and not replayed:
             current = read_latest(spark, self.path, self.keys)
             current.write.mode("overwrite").parquet(os.path.join(self.path, SNAPSHOTS, f"{SNAPSHOT_PREFIX}{batch_id}"))
             done = spark.range(1).select(F.lit(batch_id).alias("upto"))
             done.write.mode("append").parquet(os.path.join(self.path, SNAPSHOTS_DONE))
+            self._snapshot = batch_id
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -81,27 +89,52 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def newest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """Batch id of the newest complete snapshot under ``path``, if any."""
+def newest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int:
+    """Batch id of the newest complete snapshot under ``path`` (before a batch, if given), or NO_SNAPSHOT."""
     done = read_if_present(spark, os.path.join(path, SNAPSHOTS_DONE))
-    return None if done is None else done.agg(F.max("upto")).first()[0]
+    if done is None:
+        return NO_SNAPSHOT
+    if before is not None:
+        done = done.where(F.col("upto") < before)
+    return done.agg(F.coalesce(F.max("upto"), F.lit(NO_SNAPSHOT))).first()[0]
+
+
+def updates_after(path: str, snapshot: int) -> str:
+    """The folder of the batches between a snapshot and the next one."""
+    return os.path.join(path, UPDATES, f"_after={snapshot}")
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Newest row per key: the newest snapshot, then the batch folders after it."""
-    updates = spark.read.parquet(os.path.join(path, UPDATES))
-    cols = [c for c in updates.columns if c != BATCH_COLUMN]
+    """Newest row per key: the newest snapshot, then the batches after it."""
     upto = newest_snapshot(spark, path)
-    if upto is not None:
-        updates = updates.where(F.col(BATCH_COLUMN) > upto)
+    updates = read_if_present(spark, updates_after(path, upto))
+    if upto != NO_SNAPSHOT:
         snap = spark.read.parquet(os.path.join(path, SNAPSHOTS, f"{SNAPSHOT_PREFIX}{upto}"))
-        updates = snap.select(*cols, F.lit(upto).cast("int").alias(BATCH_COLUMN)).unionByName(
-            updates.select(*cols, F.col(BATCH_COLUMN).cast("int"))
-        )
+        if updates is None:
+            return snap
+        updates = snap.withColumn(BATCH_COLUMN, F.lit(upto)).unionByName(updates)
+    cols = [c for c in updates.columns if c != BATCH_COLUMN]
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(BATCH_COLUMN).desc())
     return updates.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).select(*cols)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the time in which a stream is started, which copies them."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def _state_settings(state_partitions: int | None) -> dict[str, str]:
+    return {} if state_partitions is None else {"spark.sql.shuffle.partitions": str(state_partitions)}
+
+
 def start_upserts(
     df: DataFrame,
     sink: BatchUpsertSink,
@@ -121,22 +154,22 @@ def start_upserts(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if state_partitions is None:
+    with settings(df.sparkSession, _state_settings(state_partitions)):
         return writer.start()
-    # A streaming query copies the session's settings when it starts, so the
-    # setting only needs to hold while it is started.
-    spark = df.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, previous)
 
 
-def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, fmt: str = "parquet"):
-    """Append rows to a file table; the file sink's log makes each batch land exactly once."""
+def start_append(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    fmt: str = "parquet",
+    state_partitions: int | None = None,
+):
+    """Append rows to a file table; the file sink's log makes each batch land exactly once.
+
+    Sessions are merged before their shuffle too, so that a busy key sends few rows.
+    """
     writer = (
         df.writeStream.outputMode("append")
         .format(fmt)
@@ -144,7 +177,9 @@ def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None
         .option("path", path)
         .trigger(**(trigger or {"availableNow": True}))
     )
-    return writer.start()
+    merging = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    with settings(df.sparkSession, merging | _state_settings(state_partitions)):
+        return writer.start()
 
 
 def start_console(df: DataFrame, rows: int = 10, output_mode: str = "update", trigger: dict | None = None):

@@ -8,7 +8,9 @@ batch transforms expect.
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +34,25 @@ def table_stream(
     return reader.load(os.path.join(folder, f"{name}*.parquet"))
 
 
-def topic_stream(spark: SparkSession, servers: str, topics: str, starting_offsets: str = "earliest") -> DataFrame:
-    """Subscribe to message-bus topics; returns the record columns of the bus.
+def topic_stream(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    partitions: Iterable[int] | None = None,
+) -> DataFrame:
+    """Subscribe to a message-bus topic, or to some of its partitions; returns the record columns of the bus.
 
     Offsets are tracked in the query's checkpoint, so a restarted query
     resumes where it stopped.
     """
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    if partitions is None:
+        reader = reader.option("subscribe", topic)
+    else:
+        reader = reader.option("assign", json.dumps({topic: list(partitions)}))
     return (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topics)
+        reader
         .option("startingOffsets", starting_offsets)
         .load()
         .select("key", "value", "topic", "partition", "offset", "timestamp")
@@ -82,11 +93,6 @@ def topic_lines(records: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def receiver_streams(records: DataFrame, receivers: int) -> list[DataFrame]:
-    """Split one subscription into the disjoint partition sets of parallel receivers of a group."""
-    return [records.where(F.pmod(F.col("partition"), F.lit(receivers)) == i) for i in range(receivers)]
-
-
 def union_sources(streams: list[DataFrame]) -> DataFrame:
     """Bag union of streams; duplicates stay."""
     out = streams[0]

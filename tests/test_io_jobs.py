@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from logloom import jobs
+from logloom.operators.weblog import clean_access_log
 from logloom.plans import text, traffic, weblog
 from logloom.sources import jdbc
 from logloom.sources.text_files import read_delimited, write_delimited
+from logloom.streaming import queries as streams
 
 
 def _text_folder(data_dir, name, dest):
@@ -184,7 +186,11 @@ def _file_topic(spark, small_dir):
     """A replay of the recorded topic in place of a broker subscription."""
     from logloom.streaming import sources as src
 
-    return lambda spark_, servers, topics, starting_offsets="earliest": src.table_stream(spark, small_dir, "topic_records")
+    def stream(spark_, servers, topic, starting_offsets="earliest", partitions=None):
+        records = src.table_stream(spark, small_dir, "topic_records")
+        return records if partitions is None else records.where(records["partition"].isin(list(partitions)))
+
+    return stream
 
 
 def _file_socket(spark, small_dir):
@@ -207,6 +213,23 @@ def test_dashboard_reads_a_topic_or_its_files(spark, small_dir, scratch, monkeyp
         assert _rows(read_latest(spark, out, ["counter"])) == expected
 
 
+def test_visits_and_the_requests_set_aside_add_up(spark, small_dir, scratch):
+    out, late, ckpt = (os.path.join(scratch, d) for d in ("out", "late", "ckpt"))
+    jobs.main(["stream-visits", "--input", small_dir, "--output", out, "--checkpoint", ckpt, "--set-aside", late])
+    visits = spark.read.parquet(out).unionByName(streams.open_visits(spark, f"{ckpt}/visits"))
+    feed = spark.read.parquet(os.path.join(small_dir, "access_feed.parquet"))
+    valid = clean_access_log(feed).where("valid").count()
+    assert sum(r["page_visits"] for r in visits.collect()) + spark.read.parquet(late).count() == valid
+
+
+def test_payment_ledger_job(spark, small_dir, scratch):
+    from logloom.streaming.sinks import read_latest
+
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    jobs.main(["payment-ledger", "--input", small_dir, "--output", out, "--checkpoint", ckpt])
+    assert _rows(read_latest(spark, out, ["payment_id"])) == _rows(streams.payment_ledger(spark, small_dir))
+
+
 def test_topic_jobs_wiring(spark, small_dir, scratch, monkeypatch):
     from logloom.streaming import queries as Q
     from logloom.streaming import sources as src
@@ -215,7 +238,7 @@ def test_topic_jobs_wiring(spark, small_dir, scratch, monkeypatch):
     monkeypatch.setattr(src, "topic_stream", _file_topic(spark, small_dir))
     for job, extra, keys, query in (
         ("kafka-word-count", ["--seconds", "5"], ["window", "word"], Q.kafka_direct_word_count),
-        ("kafka-receiver-word-count", ["--seconds", "5"], ["window", "word"], Q.kafka_receiver_word_count),
+        ("kafka-receiver-word-count", ["--seconds", "5", "--partitions", "50"], ["window", "word"], Q.kafka_receiver_word_count),
         ("kafka-token-count", ["--seconds", "3"], ["window"], Q.kafka_batch_token_count),
     ):
         out, ckpt = os.path.join(scratch, job, "out"), os.path.join(scratch, job, "ckpt")

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from logloom.plans import cells, cells_sql, geo, geo_sql, membership, membership_sql, orders, orders_sql
-from logloom.plans import rules, rules_sql, text, text_sql, traffic, traffic_sql, weblog, weblog_sql
+from logloom.plans import products, products_sql, rules, rules_sql, text, text_sql, traffic, traffic_sql, weblog, weblog_sql
 from logloom.streaming import queries as streams
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -14,6 +14,12 @@ CASES = [
     (weblog.clean_access_log, weblog_sql.CLEAN_ACCESS_LOG_SQL),
     (weblog.access_pageviews, weblog_sql.ACCESS_PAGEVIEWS_SQL),
     (weblog.access_visits, weblog_sql.ACCESS_VISITS_SQL),
+    (weblog.page_transitions, weblog_sql.PAGE_TRANSITIONS_SQL),
+    (weblog.visitor_retention, weblog_sql.VISITOR_RETENTION_SQL),
+    (products.purchase_funnel, products_sql.PURCHASE_FUNNEL_SQL),
+    (products.related_products, products_sql.RELATED_PRODUCTS_SQL),
+    (streams.stream_visits, weblog_sql.STREAM_VISITS_SQL),
+    (streams.payment_ledger, orders_sql.PAYMENT_LEDGER_SQL),
     (weblog.page_view_total, weblog_sql.PAGE_VIEW_TOTAL_SQL),
     (weblog.unique_visitor_total, weblog_sql.UNIQUE_VISITOR_TOTAL_SQL),
     (weblog.distinct_visitor_ips, weblog_sql.DISTINCT_VISITOR_IPS_SQL),

@@ -1,7 +1,9 @@
 """Stream jobs: final tables equal the batch results, across a stop and restart."""
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,51 @@ def test_dashboard_counters_restart(spark, small_dir, scratch):
     assert total["price"] == sum(v for k, v in total.items() if k.startswith("price:shop:"))
 
 
+def test_visits_and_ledger_restart(spark, small_dir, scratch):
+    for name, query in (("access_feed", Q.stream_visits), ("topic_records", Q.payment_ledger)):
+        folder = os.path.join(scratch, name)
+        os.makedirs(folder)
+        assert _rows(_restart(spark, small_dir, folder, name, query)) == _rows(query(spark, small_dir))
+
+
+def test_visits_close_once_and_take_in_late_lines(spark, scratch):
+    # Made-up lines: (seconds after noon, seconds until arrival).
+    views = [(0, 1), (1799, 1), (3599, 2), (3700, 3601), (3800, -3600), (5000, 3600), (9000, 0), (9001, 3600), (10801, 0), (20000, 0)]
+    noon = dt.datetime(2024, 5, 6, 12, tzinfo=dt.timezone.utc)
+    moment = lambda s: noon + dt.timedelta(seconds=s)
+    line = '1.2.3.4 - - [{:%d/%b/%Y:%H:%M:%S} +0000] "GET /about HTTP/1.1" 200 9 "-" "agent"'
+    rows = sorted((moment(at + wait), line.format(moment(at))) for at, wait in views)
+    schema = pa.schema([("line_id", pa.int64()), ("received_at", pa.timestamp("us", "UTC")), ("value", pa.string())])
+    for size in (3, len(rows)):
+        landing, work = os.path.join(scratch, f"in{size}"), os.path.join(scratch, f"work{size}")
+        os.makedirs(landing)
+        for i in range(0, len(rows), size):
+            part = [{"line_id": i, "received_at": at, "value": text} for at, text in rows[i : i + size]]
+            pq.write_table(pa.Table.from_pylist(part, schema), os.path.join(landing, f"access_feed-{i}.parquet"))
+            got = Q.stream_visits(spark, landing, work).collect()
+        spans = sorted((int(r.in_time.timestamp()), int(r.out_time.timestamp()), r.page_visits) for r in got)
+        start = int(noon.timestamp())
+        assert [(a - start, b - start, n) for a, b, n in spans] == [(0, 1799, 2), (3599, 5000, 3), (9000, 9001, 2), (10801, 10801, 1), (20000, 20000, 1)]
+
+
+def test_replayed_batches_after_a_snapshot_change_nothing(spark, scratch):
+    from logloom.streaming import sinks
+
+    table = os.path.join(scratch, "table")
+    batches = [spark.createDataFrame([("a", i), (f"k{i}", i)], "key string, n long") for i in range(5)]
+    sink = sinks.BatchUpsertSink(table, keys=["key"], snapshot_every=2)
+    for i in (0, 1, 2, 3):
+        sink(batches[i], i)
+    sinks.BatchUpsertSink(table, keys=["key"], snapshot_every=2)(batches[3], 3)
+    opened = sinks.read_latest(spark, table, ["key"])
+    assert _rows(opened) == [("a", 3), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3)]
+    sink(batches[4], 4)
+    after = sinks.read_latest(spark, table, ["key"])
+    assert _rows(after) == [("a", 4), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3), ("k4", 4)]
+    # Only the snapshot and the batches after it are opened.
+    assert all("_upto=3" in f or "_after=3" in f for f in after.inputFiles())
+
+
 def test_cell_upserts_do_not_depend_on_order(spark, small_dir, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
