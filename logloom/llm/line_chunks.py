@@ -61,7 +61,7 @@ def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     ``clean_text`` lacks the chunks that an earlier place of the corpus has:
     one with a smaller ``key`` (null last), or further up in the document.
-    Such chunks go if they and those next to them have 20 words together.
+    Such chunks go if they and those next to them have 50 words together.
     ``removed`` lists them as ``first`` and ``last`` line, counted from 1.
     Null texts stay null and have no lines.  Of rows repeated in full, one
     counts as the first.  Chunks whose hashes are equal and texts are not stay.
