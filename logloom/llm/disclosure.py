@@ -1,22 +1,26 @@
 """Removing personal data, and the words that would still give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-These values are the protected entities.  A word near one can disclose it just
+These values are the protected entities.  A word beside one can disclose it just
 as well: if most documents with the word hold the entity, the word says which
 entity was removed.  The corpus shows how strongly.  With n(w) documents that
-have word w, n(w, e) of them with w near entity e, what stays uncertain about
-e once w is known is -log2(n(w, e) / n(w)) bits.  Words that leave less than a
-threshold are removed from the documents that hold the entity.
+have word w, n(w, e) of them with entity e, what stays uncertain about e once w
+is known is -log2(n(w, e) / n(w)) bits.  Words that leave no more than a
+threshold are removed from the documents that hold the entity.  If several
+documents hold it, all their words are judged.  If one does, its words near the
+entity are: any rare word would point at a single document.
 
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.common import packed
+from logloom.llm.common import packed, saved
 
 # Kinds in the order that breaks ties, with patterns that search each text in linear time:
 # where a match could begin inside a run of its own characters, it may only begin at the run's start
@@ -32,8 +36,7 @@ KINDS = (*PATTERNS, TERM)
 RESULT = ("spans", "clean_text")
 
 LETTERS = r"[\p{L}\p{N}]"
-NEAR_CHARS = 80  # how far from an entity its neighbouring words are looked for
-LEAST_DOCS = 3  # documents that have to show a word near an entity
+NEAR_CHARS = 80  # how far from an entity that one document holds its neighbouring words are looked for
 MOST_BITS = 1.0  # a word that leaves less uncertainty than this discloses the entity
 
 
@@ -133,32 +136,61 @@ def _near(text: Column, start: Column, end: Column) -> Column:
     return _words(F.concat_ws(" ", left, right))
 
 
-def disclosing_words(found: DataFrame) -> DataFrame:
-    """``entity``, ``word``: words that leave at most MOST_BITS of uncertainty about an entity.
+def _holders(rows: DataFrame, text: Column) -> DataFrame:
+    """Documents with entities: ``digest`` of the text, ``held`` entities, and words.
 
-    ``found`` has ``text`` and its ``entities``.  Counts are of documents,
-    over all of them; a pair counts if at least LEAST_DOCS documents show it.
+    ``words`` stand outside the entities, ``inner`` ones only within them.
+    ``near`` pairs entities with those of the ``words`` that are near them.
     """
-    pairs = F.transform(
+    outside = _words(_replaced(text, F.col("entities"), lambda s: F.lit(" ")))
+    near = F.transform(
         "entities",
         lambda e: F.transform(
-            _near(F.col("text"), e.start, e.end), lambda w: F.struct(F.lower(e.value).alias("entity"), w.alias("word"))
+            F.array_intersect(_near(text, e.start, e.end), F.col("words")),
+            lambda w: F.struct(F.lower(e.value).alias("entity"), w.alias("word")),
         ),
     )
-    together = (
-        found.where(F.size("entities") > 0)
-        .select(F.explode(F.array_distinct(F.flatten(pairs))).alias("pair"))
-        .groupBy("pair.entity", "pair.word")
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= LEAST_DOCS)
+    return (
+        rows.where(F.size("entities") > 0)
+        .withColumn("words", outside)
+        .select(
+            F.md5(text.cast("binary")).alias("digest"),
+            F.array_distinct(F.transform("entities", lambda e: F.lower(e.value))).alias("held"),
+            "words",
+            F.array_except(_words(text), F.col("words")).alias("inner"),
+            F.array_distinct(F.flatten(near)).alias("near"),
+        )
+    )
+
+
+def disclosing_words(holders: DataFrame, texts: DataFrame) -> DataFrame:
+    """``digest``, ``word``: words of a document that leave at most MOST_BITS of uncertainty about an entity it holds.
+
+    ``holders`` are those of ``texts`` that hold entities.  Counts are of documents, over all of them.
+    """
+    held = holders.select("digest", F.explode("held").alias("entity"), "words", "inner")
+    shared = held.groupBy("entity").agg(F.count("*").alias("n")).where("n > 1").select("entity")
+    listed = lambda words, outside: F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(outside).alias("outside")))
+    anywhere = (
+        held.join(shared, "entity")
+        .select("digest", "entity", F.explode(F.concat(listed("words", True), listed("inner", False))).alias("w"))
+        .select("digest", "entity", "w.*")
+    )
+    near = (
+        holders.select("digest", F.explode("near").alias("pair"))
+        .select("digest", "pair.*", F.lit(True).alias("outside"))
+        .join(shared, "entity", "leftanti")
     )
-    alone = found.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("docs"))
+    pairs = anywhere.unionByName(near)
+    together = pairs.groupBy("entity", "word").agg(F.count("*").alias("together"))
+    alone = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("docs"))
     left = -F.log2(F.col("together") / F.col("docs"))
-    return together.join(alone, "word").where(left <= MOST_BITS).select("entity", "word")
+    disclosing = together.join(alone, "word").where(left <= MOST_BITS).select("entity", "word")
+    return pairs.where("outside").join(disclosing, ["entity", "word"], "leftsemi").select("digest", "word")
 
 
-def _replaced(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, overlapping ones by the first."""
+def _replaced(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
+    """The text with each span replaced by its mark, overlapping ones by the first's."""
     done = F.aggregate(
         spans,
         F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
@@ -166,7 +198,7 @@ def _replaced(text: Column, spans: Column) -> Column:
             F.greatest(done.at, s.end).alias("at"),
             F.when(
                 s.start >= done.at,
-                F.concat(done.text, F.substring(text, done.at + 1, s.start - done.at), F.lit("<"), s.kind, F.lit(">")),
+                F.concat(done.text, F.substring(text, done.at + 1, s.start - done.at), mark(s)),
             )
             .otherwise(done.text)
             .alias("text"),
@@ -187,15 +219,9 @@ def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = docs.select(packed(docs, set(RESULT) - {text})).withColumn("entities", entities(body))
     # Equal texts disclose the same, so a digest of the text is all that has to be joined.
     digest = F.md5(body.cast("binary"))
-    found = rows.select(body.alias("text"), "entities")
-    held = (
-        rows.where(F.size("entities") > 0)
-        .select(digest.alias("digest"), F.explode("entities").alias("e"))
-        .select("digest", F.lower("e.value").alias("entity"))
-        .distinct()
-    )
+    holders = saved(_holders(rows, body), "entity-holders")
     terms = (
-        held.join(disclosing_words(found), "entity")
+        disclosing_words(holders, rows.select(body.alias("text")))
         .groupBy("digest")
         .agg(F.array_join(F.sort_array(F.collect_set("word")), "|").alias("terms"))
     )
@@ -207,5 +233,5 @@ def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     return joined.select(
         "doc.*",
         F.transform("all", lambda s: F.struct(s.start, s.end, s.kind, s.value)).alias("spans"),
-        _replaced(body, F.col("all")).alias("clean_text"),
+        _replaced(body, F.col("all"), lambda s: F.concat(F.lit("<"), s.kind, F.lit(">"))).alias("clean_text"),
     )

@@ -174,15 +174,26 @@ def test_personal_data_and_the_words_that_disclose_it(spark, nothing):
     texts += ["text now at ask"] * 5
     rows = disclosure.sanitise(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     found = {r.text: [(s.kind, s.value) for s in r.spans] for r in rows}
-    assert found[texts[0]] == [("term", "Zorblax"), ("email", "zorb@mail.example.org")]
+    assert found[texts[0]] == [("term", "Filler0"), ("term", "Zorblax"), ("email", "zorb@mail.example.org")]
     assert found[texts[4]] == [
-        ("email", "a@b.c"), ("email", "_d@e.f"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999"),
+        ("email", "a@b.c"), ("email", "_d@e.f"), ("ip", "1.2.3.4"), ("term", "1"), ("ip", "5.6.7.8"), ("term", "300"), *[("term", "1")] * 3,
+        ("term", "card"), ("card", "4111 1111 1111 1111"), ("term", "or"), ("phone", "+1 (555) 010-9999"), ("term", "1"),
     ]
     assert found[texts[5]] == found[None] == found[texts[7]] == found[texts[8]] == []
-    assert {r.text: r.clean_text for r in rows}[texts[0]] == "Filler0 text. Ask <term> at <email> now"
+    assert {r.text: r.clean_text for r in rows}[texts[0]] == "<term> text. Ask <term> at <email> now"
     assert disclosure.sanitise(nothing).count() == 0
 
 
+def test_rare_words_disclose_values_of_few_documents(spark):
+    # Made-up names and addresses.
+    far = "common filler words " * 20
+    texts = [f"Quillon wrote from quill@mail.example.org {far} remote", f"{far} Vexley {far} vex@mail.example.org", f"vex@mail.example.org {far} Vexley"]
+    texts += ["wrote from remote"] * 3 + [far] * 3
+    rows = disclosure.sanitise(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    terms = {r.text: [s.value for s in r.spans if s.kind == "term"] for r in rows}
+    assert [terms[t] for t in texts] == [["Quillon"], ["Vexley"], ["Vexley"]] + [[]] * 6
+
+
 def test_repeated_passages_go_where_they_stand_again(spark, nothing):
     passage = [f"line {i} of a passage that many documents share with each other" for i in range(30)]
     texts = ["\n".join([f"own {d} {i} " * 9 for i in range(d + 3)] + passage + [f"end {d}"]) for d in range(6)] + [None, ""]
