@@ -2,8 +2,10 @@
 
 The mix is made of blocks with equal numbers of words.  Blocks go to the
 source with the highest quotient of its target and 1, 3, 5, ..., one after
-the other, and are dealt to the shards in that order; so every shard has a
-whole number of blocks from each source, close to the target weights.  A
+the other, and are dealt to the shards in that order; so every shard has nearly
+whole numbers of blocks from each source, close to the target weights.  What a
+source's blocks lack of its target, or have beyond it, is then added or taken
+back as part of a block, so that a source of any size meets its target.  A
 source's documents are laid out in a seeded random order, and its blocks are
 read from there in turn, from the start again when the end is reached.  A run
 of blocks is therefore a random sample of the source.
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from logloom.llm.common import column, packed, pinned, word_count
 
 RESULT = ("size", "source_size", "target", "taken", "copies")
 
-BLOCKS = 1 << 17  # blocks in the whole mix, so a source's share is exact to 1 in 131,072
+BLOCKS = 1 << 17  # blocks in the whole mix
 LOTS = 4096  # parts in which a source's documents are ordered
 
 
@@ -56,6 +59,21 @@ def allocate_blocks(targets: Sequence[float], limits: Sequence[int], blocks: int
     return quotas
 
 
+def settle(words: list[int], target: int, block: int, filled: list[int]) -> None:
+    """Bring a source's words per shard to its target, by parts of a block.
+
+    They go to the emptiest shards and leave the fullest; ``filled`` has the words of all sources in each shard.
+    """
+    while missing := target - sum(words):
+        if missing > 0:
+            shard, change = filled.index(min(filled)), min(missing, block)
+        else:
+            shard = max((k for k, n in enumerate(words) if n), key=filled.__getitem__)
+            change = max(missing, -block, -words[shard])
+        words[shard] += change
+        filled[shard] += change
+
+
 def plan_mix(
     sizes: Sequence[tuple[str | None, int]],
     weights: Sequence[float] | Mapping[str | None, float],
@@ -64,7 +82,7 @@ def plan_mix(
     most_copies: int,
     shards: int,
 ) -> list[tuple]:
-    """(source, its words, target, words to read, last block per shard) for each source."""
+    """(source, its words, target, words to read, where each shard's words end) for each source."""
     sizes = sorted(sizes, key=lambda s: (s[0] is None, s[0] or ""))
     words = [n for _, n in sizes]
     if isinstance(weights, Mapping):
@@ -79,11 +97,12 @@ def plan_mix(
     quotas = allocate_blocks(
         targets, [-(-most_copies * n // block) for n in words], round(sum(targets) / block), shards
     )
+    filled = [sum(quota[k] for quota in quotas) * block for k in range(shards)]
     plan = []
     for (source, size), target, quota in zip(sizes, targets, quotas):
-        ends = [sum(quota[: k + 1]) * block for k in range(shards)]
-        read = min(max(ends[-1], least_copies * size), most_copies * size)
-        plan.append((source, size, target, read, ends))
+        dealt = [n * block for n in quota]
+        settle(dealt, round(target), block, filled)
+        plan.append((source, size, target, sum(dealt), list(accumulate(dealt))))
     return plan
 
 
@@ -107,7 +126,7 @@ def mix_sources(
     source names, or repeat over the sources in code-point order with null last.
 
     ``taken`` is the number of a document's words in the mix, repeats counted.
-    Only the document at which a source's last block ends is cut.  ``copies``
+    Only the document at which a source's last word is read is cut.  ``copies``
     lists the shards that hold the document when none is cut: one entry for
     each time at least half of it is taken.  Documents without words take
     part in whole passes over their source.

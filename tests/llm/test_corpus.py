@@ -116,6 +116,17 @@ def test_block_quotas_follow_the_quotients():
     assert source_mix.share_out(10, [3, 1], [2, 100]) == [2, 8]
 
 
+def test_sources_of_any_size_meet_their_targets():
+    sizes = [("large", 9_000_000_000), ("small", 20_000), ("tiny", 7), ("wordless", 0)]
+    for least in (0, 1):
+        plan = source_mix.plan_mix(sizes, (3, 1, 2), 1.5, least, 2, 16)
+        for _, size, target, reads, ends in plan:
+            assert reads == ends[-1] == round(target) and least * size <= reads <= 2 * size
+            assert ends == sorted(ends)
+        shards = [sum(p[4][k] - (p[4][k - 1] if k else 0) for p in plan) for k in range(16)]
+        assert max(shards) - min(shards) <= 2 * 9_000_000_000 * 1.5 / source_mix.BLOCKS
+
+
 def test_shards(docs, nothing):
     rows = shards.shuffle_into_shards(docs, 5, bucket_bytes=1000).collect()
     slots = {}
