@@ -1,106 +1,119 @@
 """Removing passages of several lines that repeat across a corpus.
 
-Each text is cut into chunks of lines where a rolling hash of the last lines'
-hashes says so.  The cuts depend on the lines around them only, so a passage
-is cut alike wherever it stands, and lines added before it shift nothing.
-Chunks with the same hash are compared byte for byte; of equal chunks the
-first stays.
+From each line on, the shortest run of lines with 50 words is a chunk, and so is
+the shortest one that ends with the line.  Chunks overlap, and depend on their
+own lines only.  Those of a passage with 50 words or more therefore cover it
+from its first line to its last, and are the same wherever it stands.  A rolling
+hash over the lines' hashes gives 128 bits for each chunk, by which chunks are
+compared; of equal chunks the first stays.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.common import packed, saved, word_count
+from logloom.llm.common import packed, saved, with_library, word_count
 
 RESULT = ("clean_text", "lines", "removed")
 
-WINDOW = 2  # lines that the rolling hash covers
-MEAN_LINES = 2  # mean number of lines between cuts
-LONG_LINE = 20  # a line with so many words is cut from its neighbours: a passage may have few lines
-LEAST_WORDS = 50  # repeated chunks in a row that have fewer words stay: common phrases and short notices
+LEAST_WORDS = 50  # repeated passages that have fewer words stay: common phrases and short notices
+BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd, so that their powers can be divided by
 
+CHUNK = {"start": pa.int32(), "end": pa.int32(), "before": pa.int64(), "after": pa.int64(), "hash": pa.int64(), "hash2": pa.int64()}
+CHUNKS = "array<struct<start int, end int, before bigint, after bigint, hash bigint, hash2 bigint>>"
 
-def chunk_starts(hashes: Column, is_long: Column) -> Column:
-    """Indexes, from 0, of the lines with which a chunk begins, from the hashes of all lines and which of them are long."""
 
-    def begins(i: Column) -> Column:
-        rolling = F.xxhash64(*(F.get(hashes, i - back) for back in range(WINDOW)))
-        by_hash = (i >= WINDOW - 1) & (F.pmod(rolling, F.lit(MEAN_LINES)) == 0)
-        return (i == 0) | F.get(is_long, i) | F.get(is_long, i - 1) | by_hash
+def _rolled(hashes: np.ndarray, base: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of lines from ``start`` to before ``end``: polynomials of the lines' hashes, modulo 2**64."""
+    powers = lambda x: np.cumprod(np.append(np.uint64(1), np.full(len(hashes), x, np.uint64)), dtype=np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(hashes.view(np.uint64) * powers(base)[:-1], dtype=np.uint64))
+    return ((sums[end] - sums[start]) * powers(pow(base, -1, 1 << 64))[start]).view(np.int64)
 
-    return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), begins)
+
+def chunks(hashes: pa.Array, hashes2: pa.Array, words: pa.Array) -> pa.Array:
+    """The chunks of each text, from two hashes and the number of words of each of its lines.
+
+    ``start`` and ``end`` count lines, ``before`` and ``after`` the words up to there.
+    """
+    first = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))).astype(np.int64)
+    counts = words.flatten().to_numpy(zero_copy_only=False)
+    total = np.append(0, np.cumsum(counts)).astype(np.int64)
+    worded = np.flatnonzero(counts)
+    start = np.append(worded, np.searchsorted(total, total[worded + 1] - LEAST_WORDS, "right") - 1)
+    end = np.append(np.searchsorted(total, total[worded] + LEAST_WORDS), worded + 1)
+    # All texts are searched at once, so some of the runs leave theirs.
+    text = np.searchsorted(first, np.append(worded, worded), "right") - 1
+    whole = (start >= first[text]) & (end <= first[text + 1])
+    start, end = np.divmod(np.unique(start[whole] * (len(total) + 1) + end[whole]), len(total) + 1)
+    base = first[np.searchsorted(first, start, "right") - 1]
+    rolled = (_rolled(h.flatten().to_numpy(zero_copy_only=False), b, start, end) for h, b in zip((hashes, hashes2), BASES))
+    values = (start - base, end - base, total[start] - total[base], total[end] - total[base], *rolled)
+    made = pa.StructArray.from_arrays([pa.array(v, kind) for v, kind in zip(values, CHUNK.values())], names=list(CHUNK))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(start, first), pa.int32()), made)
 
 
 def _chunks(rows: DataFrame, text: Column) -> DataFrame:
     """One row for each chunk of the texts that aren't null, with the columns of ``rows`` but ``doc``."""
     kept = [c for c in rows.columns if c != "doc"]
-    lines, starts = F.col("lines"), F.col("starts")
+    of_lines = lambda f: F.transform("all_lines", f)
 
-    def chunk(c: Column, number: Column) -> Column:
-        body = F.array_join(F.slice(lines, c.start + 1, c.end - c.start), "\n")
-        return F.struct(number.alias("number"), c.start.alias("start"), c.end.alias("end"), body.alias("text"))
+    @F.arrow_udf(CHUNKS)
+    def cut(hashes: pa.Array, hashes2: pa.Array, words: pa.Array) -> pa.Array:
+        return chunks(hashes, hashes2, words)
 
-    ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(lines)))
+    with_library(rows.sparkSession)
     return (
         rows.where(text.isNotNull())
-        .select(*kept, F.split(text, "\n", -1).alias("lines"))
-        .withColumn("hashes", F.transform(lines, lambda line: F.xxhash64(line)))
-        .withColumn("long", F.transform(lines, lambda line: word_count(line) >= LONG_LINE))
-        .withColumn("starts", chunk_starts(F.col("hashes"), F.col("long")))
-        .select(*kept, "lines", F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("chunks"))
-        .select(*kept, F.explode(F.transform("chunks", chunk)).alias("chunk"))
+        .select(*kept, F.split(text, "\n", -1).alias("all_lines"))
+        .select(*kept, of_lines(lambda x: F.xxhash64(x)).alias("a"), of_lines(lambda x: F.xxhash64(F.lit(1), x)).alias("b"), of_lines(word_count).alias("n"))
+        .select(*kept, F.explode(cut("a", "b", "n")).alias("chunk"))
         .select(*kept, "chunk.*")
-        .withColumn("hash", F.unhex(F.md5(F.col("text").cast("binary"))))
     )
 
 
 def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with ``clean_text``, ``lines`` and ``removed``.
 
-    ``clean_text`` lacks the chunks that an earlier place of the corpus has:
-    one with a smaller ``key`` (null last), or further up in the document.
-    Such chunks go if they and those next to them have 50 words together.
-    ``removed`` lists them as ``first`` and ``last`` line, counted from 1.
+    ``clean_text`` lacks the passages of 50 words or more that an earlier place
+    of the corpus has: one with a smaller ``key`` (null last), or further up in
+    the document.  Blank lines between removed ones go as well.  ``removed``
+    lists the ``first`` and ``last`` line of what is gone, counted from 1.
     Null texts stay null and have no lines.  Of rows repeated in full, one
-    counts as the first.  Chunks whose hashes are equal and texts are not stay.
+    counts as the first.
 
-    Texts are moved twice: once to compare the chunks, and once to cut them.
-    What lies between works on hashes and line numbers.
+    Texts are moved once, to cut them.  What lies before works on hashes and
+    line numbers.
     """
     body, id = F.col("doc")[text], F.col("doc")[key]
     # Rows with the same mark are the same document.
     mark = F.md5(F.concat_ws("\0", id.isNull().cast("string"), id.cast("string"), body).cast("binary"))
     rows = docs.select(packed(docs, set(RESULT) - {text, key})).select("doc", F.unhex(mark).alias("mark"))
 
-    repeated = (
-        _chunks(rows.select("doc"), body)
-        .groupBy("hash", "text")
-        .agg(F.count("*").alias("n"))
-        .groupBy("hash")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("texts"))
-        .where("n > 1 and texts = 1")
-        .select("hash")
-    )
-    places = _chunks(rows.withColumn("id", id), body).withColumn("words", word_count(F.col("text"))).drop("text")
-    suspects = saved(places.join(repeated, "hash", "leftsemi"), "repeated-chunks")
+    both = ["hash", "hash2"]
+    repeated = _chunks(rows.select("doc"), body).groupBy(*both).agg(F.count("*").alias("n")).where("n > 1").select(*both)
+    suspects = saved(_chunks(rows.withColumn("id", id), body).join(repeated, both, "leftsemi"), "repeated-chunks")
 
-    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "mark", "start")
-    firsts = suspects.groupBy("hash").agg(F.min(place).alias("first"))
-    is_first = (F.col("mark") == F.col("first.mark")) & (F.col("start") == F.col("first.start"))
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "mark", "start", "end")
+    firsts = suspects.groupBy(*both).agg(F.min(place).alias("first"))
+    # A chunk that overlaps the first one isn't a second one.
+    is_first = (F.col("mark") == F.col("first.mark")) & (F.col("start") < F.col("first.end"))
     # A repeated row of a document loses what its first row keeps, so each document has two lists.
-    doc = ("mark", "again")
+    in_order = Window.partitionBy("mark", "again").orderBy("start", "end")
+    reached = F.max("after").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gone = (
-        suspects.join(firsts, "hash")
-        .select("mark", "number", "start", "end", "words", is_first.alias("is_first"))
+        suspects.join(firsts, both)
+        .select("mark", "start", "end", "before", "after", is_first.alias("is_first"))
         .distinct()
         .withColumn("again", F.explode(F.array(F.lit(False), F.lit(True))))
         .where("again or not is_first")
-        .withColumn("run", F.col("number") - F.row_number().over(Window.partitionBy(*doc).orderBy("number")))
-        .withColumn("words", F.sum("words").over(Window.partitionBy(*doc, "run")))
-        .where(F.col("words") >= LEAST_WORDS)
-        .withColumn("span", F.struct((F.col("start") + 1).alias("first"), F.col("end").alias("last")))
+        .withColumn("opens", F.coalesce((F.col("before") > reached).cast("int"), F.lit(1)))
+        .withColumn("passage", F.sum("opens").over(in_order))
+        .groupBy("mark", "again", "passage")
+        .agg(F.struct((F.min("start") + 1).alias("first"), F.max("end").alias("last")).alias("span"))
         .groupBy("mark")
         .agg(
             F.sort_array(F.collect_list(F.when(~F.col("again"), F.col("span")))).alias("once"),

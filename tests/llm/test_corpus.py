@@ -219,6 +219,15 @@ def test_repeated_passages_go_where_they_stand_again(spark, nothing):
     assert line_chunks.remove_repeated(nothing).count() == 0
 
 
+def test_repeated_passages_of_short_lines_go_from_first_to_last_line(spark):
+    passage = [f"short line {i} of a list that stands in several of these documents" for i in range(4)] + ["", "its end has few words"]
+    texts = ["\n".join([f"before {d} {i}" for i in range(d + 2)] + passage + [f"after {d} {i}" for i in range(3)]) for d in range(12)]
+    verse = ["la la la la la"] * 25
+    rows = spark.createDataFrame(list(enumerate([*texts, "\n".join(verse)])), "doc_id long, text string")
+    removed = {r.doc_id: [(c["first"], c["last"]) for c in r.removed] for r in line_chunks.remove_repeated(rows).collect()}
+    assert removed == {0: [], **{d: [(d + 3, d + 8)] for d in range(1, 12)}, 12: [(11, 25)]}
+
+
 def test_one_of_several_equal_rows_keeps_its_passages(spark):
     text = "\n".join(f"line {i} of a text that stands in several rows" for i in range(12))
     rows = spark.createDataFrame([(1, text), (1, text), (1, text), (None, text), (2, text + "\n" + text)], "doc_id long, text string")
