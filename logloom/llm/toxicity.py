@@ -13,6 +13,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 PREFIXES = (3, 4, 5, 6)  # a word's first letters stand for its other forms
 KEPT_WORDS = 1 << 17
 
-# Training: at most so many documents of each class, each at most so long.
+# Training: at most so many documents of each class, and so many characters for each on average.
 TOXIC_DOCS = 2000
 CLEAN_DOCS = 4000
 TRAINING_CHARS = 20_000
@@ -128,9 +129,12 @@ class Scorer:
 
 
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic") -> Model:
-    """Train on a sample of the labelled documents: 2,000 toxic and 4,000 clean ones of 20,000 characters at most.
+    """Train on a sample of the labelled documents: up to 2,000 toxic and 4,000 clean ones.
 
-    The sample follows from the keys.  Rows without key or label are left
+    Those of 20,000 characters at most come first, in an order that follows
+    from the keys.  Places that they leave free go to longer ones, the shortest
+    first, as long as the class has no more than 20,000 characters a place; a
+    class always has one document.  Rows without key, text or label are left
     out, and a document with both labels counts as toxic.
     """
     known = (
@@ -139,13 +143,15 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
         .groupBy("key")
         .agg(F.max("label").alias("label"))
     )
-    lot = F.xxhash64("key")
-    sample = (
-        known.where("label = 1").orderBy(lot, "key").limit(TOXIC_DOCS).union(
-            known.where("label = 0").orderBy(lot, "key").limit(CLEAN_DOCS)
-        )
-    )
-    texts = docs.select(column(key).alias("key"), column(text).alias("text")).where(F.length("text") <= TRAINING_CHARS)
+    texts = docs.select(column(key).alias("key"), column(text).alias("text")).where("text is not null")
+    labelled = texts.groupBy("key").agg(F.sum(F.length("text")).alias("chars")).join(known, "key")
+    order = (F.greatest("chars", F.lit(TRAINING_CHARS)), F.xxhash64("key"), "key")
+    chosen = []
+    for value, most in ((1, TOXIC_DOCS), (0, CLEAN_DOCS)):
+        places = labelled.where(F.col("label") == value).orderBy(*order).limit(most).collect()
+        reached = accumulate(r.chars for r in places)
+        chosen += [(r.key, r.label) for i, (r, chars) in enumerate(zip(places, reached)) if i == 0 or chars <= most * TRAINING_CHARS]
+    sample = docs.sparkSession.createDataFrame(chosen, labelled.select("key", "label").schema)
     rows = texts.join(F.broadcast(sample), "key").orderBy("key", "text").limit(TOXIC_DOCS + CLEAN_DOCS).collect()
     return train([r.text for r in rows], [r.label for r in rows])
 

@@ -178,6 +178,19 @@ def test_toxic_sentences_are_found():
     assert toxicity.train([], []).weights == {}
 
 
+def test_toxicity_is_learned_from_long_documents_and_those_that_exist(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TOXIC_DOCS", 20)
+    monkeypatch.setattr(toxicity, "CLEAN_DOCS", 20)
+    monkeypatch.setattr(toxicity, "TRAINING_CHARS", 60)
+    # Made-up sentences; "grunk" stands for an insult.  Half of the texts are longer than 60 characters.
+    texts = [(i, ("You are a grunk indeed. " if i % 2 else "It says nothing bad. ") + "All is well here. " * (1 + i // 2 % 2 * 2)) for i in range(40)]
+    labels = [(i, i % 2) for i in range(4000)]
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: seen.extend(zip(texts, toxic)))
+    toxicity.fit(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert sorted(seen) == sorted((t, i % 2) for i, t in texts)
+
+
 def test_personal_data_and_the_words_that_disclose_it(spark, nothing):
     # Made-up addresses and numbers.
     texts = [f"Filler{i} text. Ask Zorblax at zorb@mail.example.org now" for i in range(4)]
