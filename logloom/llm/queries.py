@@ -68,19 +68,27 @@ def word_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five vectors with the largest inner products for every fiftieth embedding.
+def whole_vectors(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """The embeddings with components scaled by 256 and rounded down, each with a unique ``row``.
 
-    Components are scaled by 256 and rounded down.  Vectors that are null or
-    hold a null or non-finite component take no part.
+    Vectors that are null or hold a null or non-finite component take no part.
     """
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    vectors = pinned(
+    return (
         read_table(spark, data_dir, "embeddings")
         .where(finite & F.col("vec_id").isNotNull())
-        .select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("vector"))
+        .select(
+            F.monotonically_increasing_id().alias("row"),
+            *(F.col(c).cast("long").alias(c) for c in ("vec_id", *more)),
+            scaled.alias("vector"),
+        )
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth embedding."""
+    vectors = pinned(whole_vectors(spark, data_dir))
     return kd_search.top_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
 
