@@ -44,7 +44,8 @@ def pack_planes(vectors: np.ndarray, planes: int) -> np.ndarray:
 
 def subset_sums(anchors: np.ndarray) -> np.ndarray:
     """For each eight dimensions and each subset of them, the sum of every anchor's components in it."""
-    padded = np.pad(anchors, ((0, 0), (0, -anchors.shape[1] % 8)))
+    padded = np.zeros((len(anchors), -(-anchors.shape[1] // 8) * 8), anchors.dtype)
+    padded[:, : anchors.shape[1]] = anchors
     eights = padded.reshape(len(anchors), -1, 8).transpose(1, 2, 0)
     sums = np.zeros((len(eights), 256, len(anchors)), anchors.dtype)
     for bit in range(8):
