@@ -94,7 +94,28 @@ def eviction_replay(
     timeout_seconds: int = TIMEOUT_SECONDS,
     bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
-    """Membership periods from replaying the master's periodic checks over the log.
+    """Membership periods from replaying the master's periodic checks over the log, up to its last row."""
+    last = events.where(F.col("kind").isin("register", "beat")).agg(F.max("ts").alias("_clock"))
+    periods = membership_periods(events, check_seconds, timeout_seconds, bucket_seconds).crossJoin(F.broadcast(last))
+    return periods.select(*PERIOD, removal(F.col("leaves_at"), F.col("_clock"), check_seconds).alias("left_at"))
+
+
+PERIOD = ("node_id", "joined_at", "memory", "cores", "beats")
+
+
+def removal(leaves_at: Column, clock: Column, check_seconds: int = CHECK_SECONDS) -> Column:
+    """When a node was removed: null until the check that removes it is due."""
+    step = check_seconds * _US
+    return F.when(F.unix_micros(leaves_at) <= F.floor(F.unix_micros(clock) / step) * step, leaves_at)
+
+
+def membership_periods(
+    events: DataFrame,
+    check_seconds: int = CHECK_SECONDS,
+    timeout_seconds: int = TIMEOUT_SECONDS,
+    bucket_seconds: int = BUCKET_SECONDS,
+) -> DataFrame:
+    """Membership periods with their ``last_beat`` and ``leaves_at``, the check that ends them if no more rows come.
 
     Beats are spread over tasks by ``(node, time bucket)`` (see
     :mod:`logloom.operators.runs`), so a node that sends a large share of
@@ -107,7 +128,6 @@ def eviction_replay(
     rows = events.where(F.col("kind").isin("register", "beat")).select(
         "node_id", "kind", "memory", "cores", "ts", F.coalesce(F.unix_micros("ts"), F.lit(0)).alias("_us")
     )
-    last_check = rows.agg((F.floor(F.max("_us") / step) * step).alias("_last_check"))
 
     def deadline(pos: Column) -> Column:
         # the first check strictly more than the timeout after ``pos``
@@ -118,7 +138,7 @@ def eviction_replay(
     beats = rows.where(F.col("kind") == "beat").select("node_id", "_us")
     runs = ordered_runs(beats, "node_id", "_us", [], lambda prev, cur: cur > deadline(prev), width)
     islands = runs.groupBy("node_id", F.col("_run").alias("_island")).agg(
-        deadline(F.max("_us")).alias("_island_end"), F.max("_index").alias("_island_beats")
+        F.max("_us").alias("_island_last"), F.max("_index").alias("_island_beats")
     )
 
     # The first beat at or after each register (beats come after registers
@@ -173,7 +193,8 @@ def eviction_replay(
         "memory",
         "cores",
         "_us",
-        F.when(chained, F.col("_island_end")).otherwise(first_check).alias("_end"),
+        F.when(chained, F.col("_island_last")).alias("_last"),
+        F.when(chained, deadline(F.col("_island_last"))).otherwise(first_check).alias("_end"),
         F.when(chained, F.col("_island_beats") - F.col("_next.index") + 1).otherwise(F.lit(0)).alias("_accepted"),
     )
     order = [F.col("_us").asc(), F.col("memory").desc_nulls_last(), F.col("cores").desc_nulls_last()]
@@ -181,15 +202,14 @@ def eviction_replay(
     reg = reg.withColumn("_held_until", F.max("_end").over(earlier))
     joins = reg.where(F.col("_held_until").isNull() | (F.col("_held_until") < F.col("_us")))
 
-    periods = joins.crossJoin(F.broadcast(last_check))
-    left = F.when(F.col("_end") <= F.col("_last_check"), F.timestamp_micros(F.col("_end")))
-    return periods.select(
+    return joins.select(
         "node_id",
         F.col("ts").alias("joined_at"),
         "memory",
         "cores",
         F.col("_accepted").cast("long").alias("beats"),
-        left.alias("left_at"),
+        F.timestamp_micros("_last").alias("last_beat"),
+        F.timestamp_micros("_end").alias("leaves_at"),
     )
 
 

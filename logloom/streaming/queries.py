@@ -24,7 +24,7 @@ from logloom.operators.text import top_words_per_window
 from logloom.operators.weblog import clean_access_log
 from logloom.session import new_work_dir, pin_utc
 from logloom.sources.tables import read_table
-from logloom.streaming import sinks
+from logloom.streaming import evictions, sinks
 from logloom.streaming import sources as src
 from logloom.streaming import transforms as TR
 
@@ -259,6 +259,17 @@ def stream_heartbeat_liveness(spark: SparkSession, data_dir: str, work: str | No
     return liveness_from_state(latest)
 
 
+def stream_node_evictions(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Membership periods kept up to date while heartbeats arrive, silent nodes removed when their check is due."""
+    work = work or new_work_dir(spark, "stream_node_evictions")
+    rows = _table(spark, data_dir, "heartbeats")
+    query = sinks.start_upserts(rows, evictions.EvictionSink(f"{work}/table"), f"{work}/checkpoint")
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    return evictions.current_periods(spark, f"{work}/table")
+
+
 def liveness_from_state(state: DataFrame, timeout_seconds: int = M.TIMEOUT_SECONDS) -> DataFrame:
     """Liveness at the latest instant in the state, from per-node running state."""
     as_of = state.agg(F.max("last_seen").alias("_as_of"))

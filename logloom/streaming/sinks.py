@@ -104,10 +104,12 @@ def updates_after(path: str, snapshot: int) -> str:
     return os.path.join(path, UPDATES, f"_after={snapshot}")
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Newest row per key: the newest snapshot, then the batches after it."""
-    upto = newest_snapshot(spark, path)
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """Newest row per key (as it was before a batch, if given): the newest snapshot, then the batches after it."""
+    upto = newest_snapshot(spark, path, before)
     updates = read_if_present(spark, updates_after(path, upto))
+    if updates is not None and before is not None:
+        updates = updates.where(F.col(BATCH_COLUMN) < before)
     if upto != NO_SNAPSHOT:
         snap = spark.read.parquet(os.path.join(path, SNAPSHOTS, f"{SNAPSHOT_PREFIX}{upto}"))
         if updates is None:
