@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logloom.operators.ranking import global_rank
+from logloom.operators.runs import with_next
 
 USER_FAMILIES = ("base_info", "extra_info")
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value", "version")
@@ -52,6 +53,26 @@ def current_cells(cells: DataFrame) -> DataFrame:
     return agg.select("row_key", "family", "qualifier", F.col("_v.value").alias("value"), F.col("_v.version").alias("version"))
 
 
+CELL = ("row_key", "family", "qualifier")
+DAY_MS = 86_400_000
+
+
+def cell_history(cells: DataFrame, bucket_width: int = DAY_MS) -> DataFrame:
+    """From which version (``valid_from``) to which (``valid_to``, null for the newest) each cell held each value.
+
+    Of values with one version the greatest counts, as in :func:`current_cells`.
+    """
+    values = cells.groupBy(*CELL, F.col("version").alias("valid_from")).agg(F.max("value").alias("value"))
+    history = with_next(values, CELL, ["valid_from"], F.col("valid_from"), bucket_width, "valid_to")
+    return history.select(*CELL, "value", "valid_from", "valid_to")
+
+
+def cells_as_of(history: DataFrame, version: int) -> DataFrame:
+    """The cells as they were at a version, from :func:`cell_history`."""
+    held = (F.col("valid_from") <= version) & (F.col("valid_to").isNull() | (F.col("valid_to") > version))
+    return history.where(held).select(*CELL, "value", F.col("valid_from").alias("version"))
+
+
 def upsert_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """Apply puts to a table of cells: each put replaces the cell at its row, family and qualifier."""
     return current_cells(cells.select(*CELL_COLUMNS).unionByName(puts.select(*CELL_COLUMNS)))

@@ -121,6 +121,24 @@ def orders_by_category(payments: DataFrame) -> DataFrame:
     return category_levels(payments).groupBy("level", "category").agg(*_metrics())
 
 
+def category_tree(payments: DataFrame) -> DataFrame:
+    """Sales per node of the category tree: of everything below it, and of the node itself.
+
+    A payment belongs to the root and to each beginning of its category path.
+    """
+    names = F.coalesce(split_fields(F.col("categories"), ","), F.array().cast("array<string>"))
+    levels = payments.select("pay_price", names.alias("names"), F.explode(F.sequence(F.lit(0), F.size(names))).alias("level"))
+    path = lambda length: F.when(length > 0, F.array_join(F.slice("names", 1, length), ","))
+    own = F.col("level") == F.size("names")
+    nodes = levels.select("level", path(F.col("level")).alias("path"), path(F.greatest(F.col("level") - 1, F.lit(0))).alias("parent"), "pay_price", own.alias("own"))
+    return nodes.groupBy("level", "path", "parent").agg(
+        F.sum("pay_price").alias("amount"),
+        F.count("*").alias("order_count"),
+        F.coalesce(F.sum(F.when(F.col("own"), F.col("pay_price"))), F.lit(0)).cast("long").alias("own_amount"),
+        F.count_if("own").alias("own_count"),
+    )
+
+
 def orders_by_shop(payments: DataFrame) -> DataFrame:
     return payments.groupBy("shop_id").agg(*_metrics())
 

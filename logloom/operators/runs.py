@@ -120,3 +120,17 @@ def ordered_runs(
         F.coalesce(F.col("_next_local"), F.col("_next_bucket_pos")).alias("_next_pos"),
     )
     return out
+
+
+def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, bucket_width: int, name: str) -> DataFrame:
+    """Add ``value`` of the next row with the same keys in ``order``, null for the last.
+
+    The first column of ``order`` is a number, and rows spread over tasks by
+    it: only the first row of each bucket is carried to the bucket before.
+    """
+    keys = list(keys)
+    base = df.withColumn("_bucket", F.floor(F.col(order[0]) / F.lit(bucket_width))).withColumn("_value", F.struct(value.alias("v")))
+    rows = base.withColumn("_in_bucket", F.lead("_value").over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
+    firsts = base.groupBy(*keys, "_bucket").agg(F.min_by("_value", F.struct(*order)).alias("_first"))
+    later = firsts.select(*keys, "_bucket", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_later"))
+    return rows.join(later, [*keys, "_bucket"]).select(*df.columns, F.coalesce("_in_bucket", "_later")["v"].alias(name))

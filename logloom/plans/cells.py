@@ -55,3 +55,8 @@ def undeclared_cell_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Puts to families the user table does not declare; loading sets them aside."""
     pin_utc(spark)
     return C.undeclared_puts(read_table(spark, data_dir, "cell_puts"))
+
+
+def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which version to which each cell held each value."""
+    return C.cell_history(stored_cells(spark, data_dir))

@@ -39,3 +39,9 @@ FROM c GROUP BY row_key
 UNDECLARED_CELL_PUTS_SQL = """
 SELECT row_key, family, qualifier, value, version FROM cell_puts WHERE family NOT IN ('base_info', 'extra_info')
 """
+
+CELL_HISTORY_SQL = f"""
+WITH s AS ({LOAD_CELLS_SQL}),
+v AS (SELECT row_key, family, qualifier, max(value) AS value, version AS valid_from FROM s GROUP BY ALL)
+SELECT *, lead(valid_from) OVER (PARTITION BY row_key, family, qualifier ORDER BY valid_from) AS valid_to FROM v
+"""

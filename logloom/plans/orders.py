@@ -28,6 +28,11 @@ def orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.orders_by_category(parse_payments(spark, data_dir))
 
 
+def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales along the category tree, each category under its parent."""
+    return O.category_tree(parse_payments(spark, data_dir))
+
+
 def orders_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.orders_by_shop(parse_payments(spark, data_dir))
 

@@ -126,3 +126,15 @@ SELECT payment_id,
        count(*) AS deliveries, min(received) AS first_received, max(received) AS last_received
 FROM d GROUP BY payment_id
 """
+
+CATEGORY_TREE_SQL = f"""
+WITH p AS (SELECT pay_price, {CATEGORY_TOKENS} AS names FROM ({PARSE_PAYMENTS_SQL})),
+n AS (SELECT pay_price, names, unnest(range(len(names) + 1)) AS level FROM p)
+SELECT CAST(level AS INTEGER) AS level,
+       CASE WHEN level > 0 THEN array_to_string(names[:level], ',') END AS path,
+       CASE WHEN level > 1 THEN array_to_string(names[:level - 1], ',') END AS parent,
+       sum(pay_price) AS amount, count(*) AS order_count,
+       coalesce(sum(pay_price) FILTER (level = len(names)), 0) AS own_amount,
+       count(*) FILTER (level = len(names)) AS own_count
+FROM n GROUP BY ALL
+"""

@@ -16,3 +16,13 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that interest the same users, as the basis for recommendations."""
     return P.related_products(P.product_clicks(parse_click_log(spark, data_dir)))
+
+
+def purchase_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each purchase, the user's last click on the product before it and the site that it came from."""
+    return P.purchase_last_click(P.product_messages(parse_click_log(spark, data_dir)))
+
+
+def product_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products users' ways through the shop lead to."""
+    return P.product_importance(P.product_messages(parse_click_log(spark, data_dir)))

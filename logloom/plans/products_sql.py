@@ -30,3 +30,20 @@ SELECT product_a, product_b, a.users AS users_a, b.users AS users_b, shared_user
        shared_users / (a.users + b.users - shared_users) AS similarity
 FROM s JOIN n a ON a.product = product_a JOIN n b ON b.product = product_b
 """
+
+PRODUCT_MESSAGES_SQL = f"""
+SELECT DISTINCT ON (msg_id) msg_id, user_name, CAST(req_time AS BIGINT) AS sec, log_type, ref_url,
+       split_part(substr(request_url, strpos(request_url, '/product?id=') + 12), '&', 1) AS product
+FROM ({PARSE_CLICK_LOG_SQL})
+WHERE user_name <> '' AND contains(request_url, '/product?id=') AND regexp_full_match(req_time, '[0-9]{{1,18}}')
+"""
+
+PURCHASE_LAST_CLICK_SQL = f"""
+WITH m AS (SELECT * FROM ({PRODUCT_MESSAGES_SQL}) WHERE product <> ''),
+r AS (SELECT p.msg_id AS purchase_id, p.user_name, p.product, c.msg_id AS click_id, c.ref_url,
+             p.sec - c.sec AS seconds_before,
+             row_number() OVER (PARTITION BY p.msg_id ORDER BY c.sec DESC NULLS LAST, c.msg_id DESC) AS n
+      FROM m p LEFT JOIN m c ON c.log_type = '2' AND c.user_name = p.user_name AND c.product = p.product AND c.sec <= p.sec
+      WHERE p.log_type = '4')
+SELECT purchase_id, user_name, product, click_id, ref_url, seconds_before FROM r WHERE n = 1
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: timestamps in logs are read "as written",
 # which only holds when the session zone is UTC.
@@ -66,3 +66,9 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared work root for one run of ``name``."""
     root = work_root(spark).rstrip("/")
     return f"{root}/logloom/{name}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Save a table in the shared work folder, so that what follows doesn't compute it again."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
