@@ -9,7 +9,7 @@ are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.fields import split_fields
@@ -82,3 +82,36 @@ def tokens_per_interval(lines: DataFrame, ts_col: str, seconds: int) -> DataFram
     return lines.groupBy(interval_start(ts_col, seconds).alias("batch_start")).agg(
         F.sum(F.size(tokens())).cast("bigint").alias("tokens")
     )
+
+
+def text_index(lines: DataFrame) -> DataFrame:
+    """For each word and file: how often it occurs there, in which lines, and its weight.
+
+    The weight is the number of occurrences times the logarithm of the share of
+    files that hold the word, inverted: a word that stands in every file tells
+    nothing.  Occurrences are counted per line before they are gathered, so a
+    common word sends no more rows than the file has lines.
+    """
+    found = words(lines, keep=("path", "line_no")).where(F.col("word") != "")
+    by_line = found.groupBy("word", "path", "line_no").agg(F.count("*").alias("n"))
+    entries = by_line.groupBy("word", "path").agg(
+        F.sum("n").alias("occurrences"), F.sort_array(F.collect_list("line_no")).alias("lines")
+    )
+    files = lines.agg(F.count_distinct("path").alias("files"))
+    holders = by_line.select("word", "path").distinct().groupBy("word").agg(F.count("*").alias("holders"))
+    weight = F.col("occurrences") * F.ln(F.col("files") / F.col("holders"))
+    return entries.join(holders, "word").crossJoin(F.broadcast(files)).select("word", "path", "occurrences", "lines", weight.alias("weight"))
+
+
+def write_index(index: DataFrame, path: str) -> None:
+    """Store an index sorted by word, with filters that tell which parts of a file can hold one."""
+    ordered = index.repartitionByRange("word", "path").sortWithinPartitions("word", "path")
+    ordered.write.option("parquet.bloom.filter.enabled#word", "true").option("parquet.block.size", INDEX_BLOCK).parquet(path)
+
+
+INDEX_BLOCK = 8 << 20  # bytes that a lookup reads at least
+
+
+def look_up(spark: SparkSession, path: str, word: str) -> DataFrame:
+    """Where a word stands, most telling files first; only blocks that may hold it are read."""
+    return spark.read.parquet(path).where(F.col("word") == word).orderBy(F.desc("weight"), "path")

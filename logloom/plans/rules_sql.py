@@ -64,3 +64,16 @@ SELECT 'loganalyzer:' || CAST(job_id AS VARCHAR) || ':pv:' || strftime(day, '%Y%
 UNION ALL
 SELECT 'loganalyzer:' || CAST(job_id AS VARCHAR) || ':uv:' || strftime(day, '%Y%m%d'), uv FROM r
 """
+
+SEARCH_CONVERSIONS_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (msg_id) msg_id, user_name, log_type, CAST(req_time AS BIGINT) AS sec, epoch_us(received_at) AS arrived
+           FROM ({PARSE_CLICK_LOG_SQL})
+           WHERE user_name <> '' AND regexp_full_match(req_time, '[0-9]{{1,18}}')),
+t AS (SELECT * FROM m WHERE abs(CAST(sec AS HUGEINT) * 1000000 - arrived) <= 3600000000),
+r AS (SELECT s.msg_id AS search_id, s.user_name, make_timestamp(s.sec * 1000000) AS searched_at,
+             p.msg_id AS purchase_id, make_timestamp(p.sec * 1000000) AS purchased_at,
+             row_number() OVER (PARTITION BY s.msg_id ORDER BY p.sec NULLS LAST, p.msg_id) AS n
+      FROM t s LEFT JOIN t p ON p.log_type = '4' AND p.user_name = s.user_name AND p.sec BETWEEN s.sec AND s.sec + 1800
+      WHERE s.log_type = '3')
+SELECT search_id, user_name, searched_at, purchase_id, purchased_at FROM r WHERE n = 1
+"""

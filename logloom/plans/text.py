@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import text as X
-from logloom.session import pin_utc
+from logloom.session import new_work_dir, pin_utc
 from logloom.sources.tables import read_table
 
 
@@ -32,3 +32,10 @@ def word_count_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct words."""
     return X.approx_distinct_words(text_lines(spark, data_dir).select("value"))
+
+
+def text_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which files and lines each word stands, and how telling it is there, as stored for lookups."""
+    path = new_work_dir(spark, "text_index")
+    X.write_index(X.text_index(text_lines(spark, data_dir)), path)
+    return spark.read.parquet(path)

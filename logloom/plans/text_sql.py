@@ -61,3 +61,9 @@ WITH m AS (SELECT decode(value) AS v, "timestamp" AS t FROM topic_records WHERE
 SELECT to_timestamp(floor(epoch(t) / 3) * 3) AS batch_start, CAST(sum(len({_topic_tokens()})) AS BIGINT) AS tokens
 FROM m GROUP BY 1
 """
+
+TEXT_INDEX_SQL = f"""
+WITH t AS (SELECT * FROM ({TOKENIZE_LINES_SQL}) WHERE word <> ''),
+e AS (SELECT word, path, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS lines FROM t GROUP BY word, path)
+SELECT *, occurrences * ln((SELECT count(DISTINCT path) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight FROM e
+"""

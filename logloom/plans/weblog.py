@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators import sessions
+from logloom.operators import paths, sessions, summaries, visit_store
 from logloom.operators import weblog as W
 from logloom.operators.sessions import page_views, session_views, visits
-from logloom.session import pin_utc
+from logloom.session import new_work_dir, pin_utc
 from logloom.sources.tables import read_table
 
 
@@ -66,16 +66,19 @@ def top_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.top_referrers(access_lines(spark, data_dir).select("value"), 5)
 
 
+TRACKED_REFERERS = 49_152
+
+
 def approx_top_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five most frequent referers with count estimates.
 
-    The counts come from one hash aggregation with a map-side combine, so
-    the shuffle carries one row per distinct referer and input partition,
-    whatever the size of the log; the estimates are therefore exact, which
-    is within any stated tolerance.
+    Memory does not grow with the number of referers: a sketch keeps the most
+    frequent ones, with counts that are wrong by at most 0.006% of all lines.
     """
-    top = W.top_referrers(access_lines(spark, data_dir).select("value"), 5)
-    return top.select("rank", "referer", F.col("count").cast("double").alias("count_estimate"))
+    referers = W.extract_referrers(access_lines(spark, data_dir).select("value"))
+    return summaries.top_values(referers, "referer", 5, TRACKED_REFERERS).select(
+        "rank", "referer", F.col("count").cast("double").alias("count_estimate")
+    )
 
 
 def access_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,3 +190,33 @@ def visit_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select(
         "day", "visits", F.col("_q")[0].alias("p50_duration_seconds"), F.col("_q")[1].alias("p90_duration_seconds")
     )
+
+
+def visitors_by_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and estimated distinct visitors of every span of days, from stored daily summaries."""
+    path = new_work_dir(spark, "visitors_by_day_range")
+    summaries.save_part(summaries.summarise_visitors(W.valid_requests(clean_access_log(spark, data_dir))), path, "log")
+    return summaries.visitors_by_span(summaries.read_parts(spark, path))
+
+
+def heavy_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that send at least a hundredth of a day's requests, found in bounded memory."""
+    return summaries.heavy_visitors(summaries.summarise_senders(clean_access_log(spark, data_dir)))
+
+
+def frequent_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths that at least 0.2% of all sessions, and five or more, take through the site."""
+    return paths.frequent_paths(access_pageviews(spark, data_dir))
+
+
+LATE_FILES = "/data/access/2024-05-13/web-02."
+
+
+def visit_corrections(spark: SparkSession, data_dir: str, late_files: str = LATE_FILES) -> DataFrame:
+    """Which visits some log files add, remove or change that arrive after all others."""
+    path = new_work_dir(spark, "visit_corrections")
+    valid = W.valid_requests(clean_access_log(spark, data_dir))
+    late = F.col("path").startswith(late_files)
+    visit_store.load_requests(spark, path, valid.where(~late), 0)
+    visit_store.load_requests(spark, path, valid.where(late), 1)
+    return visit_store.visit_changes(spark, path, 1)

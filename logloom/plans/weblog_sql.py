@@ -196,3 +196,16 @@ WITH feed AS (
 access_log AS (SELECT '' AS path, line_id AS line_no, value FROM access_feed WHERE line_id IN (SELECT line_no FROM feed))
 SELECT remote_addr, in_time, out_time, in_page, out_page, referer, page_visits FROM ({ACCESS_VISITS_SQL})
 """
+
+EARLIER_VISITS_SQL = ACCESS_VISITS_SQL.replace(
+    "FROM access_log", "FROM (SELECT * FROM access_log WHERE NOT starts_with(path, '/data/access/2024-05-13/web-02.'))"
+)
+
+VISIT_CORRECTIONS_SQL = f"""
+SELECT remote_addr, in_time,
+       CASE WHEN b.page_visits IS NULL THEN 'added' WHEN a.page_visits IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       a.out_time, a.in_page, a.out_page, a.referer, b.page_visits AS pages_before, a.page_visits AS pages_after
+FROM ({EARLIER_VISITS_SQL}) b FULL JOIN ({ACCESS_VISITS_SQL}) a USING (remote_addr, in_time)
+WHERE (a.out_time, a.in_page, a.out_page, a.referer, a.page_visits)
+      IS DISTINCT FROM (b.out_time, b.in_page, b.out_page, b.referer, b.page_visits)
+"""

@@ -24,7 +24,7 @@ from logloom.operators.text import top_words_per_window
 from logloom.operators.weblog import clean_access_log
 from logloom.session import new_work_dir, pin_utc
 from logloom.sources.tables import read_table
-from logloom.streaming import evictions, sinks
+from logloom.streaming import conversions, evictions, sinks
 from logloom.streaming import sources as src
 from logloom.streaming import transforms as TR
 
@@ -239,6 +239,17 @@ def stream_rule_pv_uv(spark: SparkSession, data_dir: str, work: str | None = Non
     return run_upserts(spark, "stream_rule_pv_uv", state, ["counter"], transform=TR.rule_counters, work=work)
 
 
+def stream_search_conversions(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Searches with the same user's first purchase within 30 minutes, each written once nothing can change it."""
+    work = work or new_work_dir(spark, "stream_search_conversions")
+    clicks = R.parse_click_log(_table(spark, data_dir, "click_log").select("msg_id", "received_at", "value"))
+    query = sinks.start_upserts(clicks, conversions.ConversionSink(f"{work}/table"), f"{work}/checkpoint")
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    return conversions.all_conversions(spark, f"{work}/table")
+
+
 # --- cells and membership ----------------------------------------------------
 
 

@@ -18,6 +18,12 @@ CASES = [
     (weblog.visitor_retention, weblog_sql.VISITOR_RETENTION_SQL),
     (products.purchase_funnel, products_sql.PURCHASE_FUNNEL_SQL),
     (products.related_products, products_sql.RELATED_PRODUCTS_SQL),
+    (products.purchase_last_click, products_sql.PURCHASE_LAST_CLICK_SQL),
+    (orders.category_tree, orders_sql.CATEGORY_TREE_SQL),
+    (cells.cell_history, cells_sql.CELL_HISTORY_SQL),
+    (text.text_index, text_sql.TEXT_INDEX_SQL),
+    (weblog.visit_corrections, weblog_sql.VISIT_CORRECTIONS_SQL),
+    (streams.stream_search_conversions, rules_sql.SEARCH_CONVERSIONS_SQL),
     (streams.stream_visits, weblog_sql.STREAM_VISITS_SQL),
     (streams.payment_ledger, orders_sql.PAYMENT_LEDGER_SQL),
     (weblog.page_view_total, weblog_sql.PAGE_VIEW_TOTAL_SQL),
