@@ -362,14 +362,8 @@ def stream_running_word_count_job(spark: SparkSession, args) -> None:
 def stream_hot_words_job(spark: SparkSession, args) -> None:
     """Per 10-second window of a text socket, the three hottest words (top rows shown each batch)."""
     lines = src.read_socket(spark, args.host, args.port)
-    counts = TR.windowed_word_count(lines, "received_at", 10)
-
-    def top3(batch: DataFrame) -> DataFrame:
-        flat = batch.select(F.col("window.start").alias("window_start"), "word", "count")
-        return X.top_words_per_window(flat, 3)
-
-    sink = sinks.BatchUpsertSink(args.output, top3, preview_rows=10)
-    _run(sinks.start_upserts(counts, sink, args.checkpoint, _trigger(args), "complete"))
+    counts = TR.windowed_word_count(lines, "received_at", 10).select(F.col("window.start").alias("window_start"), "word", "count")
+    _run(sinks.start_upserts(counts, sinks.TopWordsSink(args.output, preview_rows=10), args.checkpoint, _trigger(args)))
 
 
 def _kafka_args(p):
@@ -393,16 +387,13 @@ def kafka_word_count_job(spark: SparkSession, args) -> None:
 
 def _receiver_args(p):
     _kafka_args(p)
-    p.add_argument("--partitions", type=int, required=True, help="number of partitions of the topic")
-    p.add_argument("--receivers", type=int, default=3)
+    p.add_argument("--receivers", type=int, default=3, help="least number of tasks that read a batch")
 
 
 @job("kafka-receiver-word-count", _receiver_args)
 def kafka_receiver_word_count_job(spark: SparkSession, args) -> None:
-    """Word counts per interval of a topic read by parallel receivers, each with partitions of its own, unioned."""
-    shares = [range(i, args.partitions, args.receivers) for i in range(min(args.receivers, args.partitions))]
-    parts = [src.topic_stream(spark, args.servers, args.topic, partitions=share) for share in shares]
-    lines = src.union_sources([src.topic_lines(p, args.topic) for p in parts])
+    """Word counts per interval of a topic read by parallel receivers, which share all of its partitions."""
+    lines = src.topic_lines(src.topic_stream(spark, args.servers, args.topic, receivers=args.receivers), args.topic)
     counts = TR.windowed_word_count(lines, "timestamp", args.seconds)
     sink = sinks.BatchUpsertSink(args.output, None, 10, ["window", "word"], SNAPSHOT_EVERY)
     _run(sinks.start_upserts(counts, sink, args.checkpoint, _trigger(args, f"{args.seconds} seconds")))
@@ -417,10 +408,15 @@ def kafka_token_count_job(spark: SparkSession, args) -> None:
     _run(sinks.start_upserts(tokens, sink, args.checkpoint, _trigger(args, f"{args.seconds} seconds")))
 
 
-@job("event-word-count", _stream)
+def _events_args(p):
+    p.add_argument("--input", required=True, nargs="+", help="landing folders, one for each collector")
+    _sink_args(p)
+
+
+@job("event-word-count", _events_args)
 def event_word_count_job(spark: SparkSession, args) -> None:
-    """Running word counts over collector events landing (pushed or pulled) in a folder; headers ignored."""
-    lines = src.event_bodies(src.table_stream(spark, args.input, "flume_events"))
+    """Running word counts over events that collectors land (pushed or pulled) in folders; headers ignored."""
+    lines = src.union_sources([src.read_event_bodies(spark, folder) for folder in args.input])
     sink = sinks.BatchUpsertSink(args.output, None, 10, ["word"], SNAPSHOT_EVERY)
     _run(sinks.start_upserts(TR.running_word_count(lines), sink, args.checkpoint, _trigger(args)))
 

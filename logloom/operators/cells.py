@@ -150,10 +150,13 @@ def store_cells(spark: SparkSession, puts: DataFrame, path: str, families: Seque
 
     Cells are written partitioned by family and range-partitioned and sorted
     by row key, so a key-range scan reads few row groups.  Puts that the table
-    already holds are not stored again.
+    already holds are not stored again; only cells in the key range of the puts
+    are read to find them.
     """
     declared = create_cell_table(spark, path, families)
-    cells, stored = declared_cells(puts, declared), read_cells(spark, path)
+    cells = declared_cells(puts, declared)
+    first, last = puts.agg(F.min("row_key"), F.max("row_key")).first()
+    stored = read_cells(spark, path).where(F.col("row_key").between(first, last) | F.col("row_key").isNull())
     cells = cells.join(stored, [cells[c].eqNullSafe(stored[c]) for c in CELL_COLUMNS], "left_anti")
     (
         cells.repartitionByRange("family", "row_key")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logloom.functions.encoding import utf8_text
-from logloom.functions.fields import split_fields
+from logloom.functions.fields import compute_once, split_fields
 from logloom.functions.times import parse_payment_time
 
 # JSON names of a payment, in wire order, with our snake_case names.
@@ -65,21 +65,22 @@ def payment_json(records: DataFrame, topic: str = PAYMENT_TOPIC, keep=("partitio
     return records.where(F.col("topic") == topic).select(*keep, utf8_text(F.col("value")).alias("json"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True for exactly one well-formed JSON object, with nothing before or after it."""
-    strict = {"allowSingleQuotes": "false"}
-    # The parser stops at the end of the first value.  Within brackets and within
-    # braces it has to read on, and each finds what would close the other early.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
-    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", strict)
-    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & (F.size(held) == 1), F.lit(False))
+def only_payment(text: Column) -> Column:
+    """The fields of a text that is one well-formed JSON object with nothing before or after it; else null."""
+    # The parser stops where the first value ends.  So the text is put into a list, and
+    # a key that it can't contain behind that: who finds both has read all of it.
+    end = F.hex(F.xxhash64(text))
+    wrapped = F.concat(F.lit('{"payment":['), text, F.lit('],"'), end, F.lit('":[]}'))
+    found = F.from_json(wrapped, T.MapType(T.StringType(), T.ArrayType(PAYMENT_WIRE_SCHEMA)), {"allowSingleQuotes": "false"})
+    alone = lambda m: (F.size(m) == 2) & (F.get(F.map_keys(m), F.lit(1)) == end) & (F.size(m["payment"]) == 1)
+    # In a function of an array, ``found`` is worked out once.
+    return F.get(F.transform(F.array(found), lambda m: F.when(alone(m), F.get(m["payment"], F.lit(0)))), F.lit(0))
 
 
 def parse_payments(messages: DataFrame, text_col: str = "json", keep=("partition", "offset")) -> DataFrame:
     """Typed payments; NULL values and text that is not a JSON object are set aside."""
     keep = [c for c in keep if c in messages.columns]
-    ok = messages.where(F.col(text_col).isNotNull() & is_json_object(F.col(text_col)))
-    raw = ok.select(*keep, F.from_json(F.col(text_col), PAYMENT_WIRE_SCHEMA).alias("_p"))
+    raw = compute_once(messages, keep, _p=only_payment(F.col(text_col))).where(F.col("_p").isNotNull())
     cols = []
     for wire, snake in PAYMENT_FIELDS:
         c = F.col(f"_p.{wire}")
@@ -95,7 +96,7 @@ def parse_payments(messages: DataFrame, text_col: str = "json", keep=("partition
 
 def rejected_payments(messages: DataFrame, text_col: str = "json") -> DataFrame:
     """The messages :func:`parse_payments` sets aside."""
-    return messages.where(F.col(text_col).isNull() | ~is_json_object(F.col(text_col)))
+    return messages.where(only_payment(F.col(text_col)).isNull())
 
 
 def _metrics() -> list[Column]:

@@ -163,13 +163,9 @@ def kafka_direct_word_count(spark: SparkSession, data_dir: str, work: str | None
     return _interval_counts(spark, data_dir, "kafka_direct_word_count", lines, "timestamp", 5, work)
 
 
-def kafka_receiver_word_count(
-    spark: SparkSession, data_dir: str, work: str | None = None, receivers: int = 3
-) -> DataFrame:
-    """As the direct count, with the topic read by parallel receivers of one group and unioned."""
-    records = _table(spark, data_dir, "topic_records")
-    parts = [records.where(F.col("partition") % receivers == i) for i in range(receivers)]
-    lines = src.union_sources([src.topic_lines(p, "words") for p in parts]).select("value", "timestamp")
+def kafka_receiver_word_count(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """As the direct count.  The receivers of a group share a topic's partitions, as the tasks of one Spark source do."""
+    lines = _word_messages(spark, data_dir).select("value", "timestamp")
     return _interval_counts(spark, data_dir, "kafka_receiver_word_count", lines, "timestamp", 5, work)
 
 

@@ -22,6 +22,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logloom.operators.text import top_words_per_window
+
 BATCH_COLUMN = "_batch"
 UPDATES = "updates"
 SNAPSHOTS = "snapshots"
@@ -79,6 +81,33 @@ class BatchUpsertSink:
             self._snapshot = batch_id
 
 
+class TopWordsSink:
+    """``foreachBatch`` target for changed word counts per window that keeps each window's most frequent words.
+
+    A batch ranks and writes only the windows that it touches.
+    """
+
+    KEYS = ("window_start", "word")
+
+    def __init__(self, path: str, k: int = 3, preview_rows: int = 0, snapshot_every: int = 100) -> None:
+        self.k = k
+        self.counts = BatchUpsertSink(os.path.join(path, "counts"), keys=self.KEYS, snapshot_every=snapshot_every)
+        self.top = BatchUpsertSink(path, None, preview_rows, ["window_start", "rank"], snapshot_every)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            self.counts(batch, batch_id)
+            windows = batch.select("window_start").distinct()
+            first, last = windows.agg(F.min("window_start"), F.max("window_start")).first()
+            # The range reaches the files; the join then leaves the very windows.
+            near = read_latest(spark, self.counts.path, self.KEYS).where(F.col("window_start").between(F.lit(first), F.lit(last)))
+            self.top(top_words_per_window(near.join(windows, "window_start", "left_semi"), self.k), batch_id)
+        finally:
+            batch.unpersist()
+
+
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing is there yet."""
     try:

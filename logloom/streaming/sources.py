@@ -8,9 +8,7 @@ batch transforms expect.
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,20 +37,19 @@ def topic_stream(
     servers: str,
     topic: str,
     starting_offsets: str = "earliest",
-    partitions: Iterable[int] | None = None,
+    receivers: int = 1,
 ) -> DataFrame:
-    """Subscribe to a message-bus topic, or to some of its partitions; returns the record columns of the bus.
+    """Subscribe to a message-bus topic; returns the record columns of the bus.
 
     Offsets are tracked in the query's checkpoint, so a restarted query
-    resumes where it stopped.
+    resumes where it stopped.  Partitions added to the topic later are read
+    too.  At least ``receivers`` tasks read a batch.
     """
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    if partitions is None:
-        reader = reader.option("subscribe", topic)
-    else:
-        reader = reader.option("assign", json.dumps({topic: list(partitions)}))
     return (
-        reader
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("minPartitions", receivers)
         .option("startingOffsets", starting_offsets)
         .load()
         .select("key", "value", "topic", "partition", "offset", "timestamp")

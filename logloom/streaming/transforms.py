@@ -119,14 +119,8 @@ def dashboard_counters(groups: DataFrame) -> DataFrame:
         .when(F.col("dimension") == "shop", F.concat(F.lit(":shop:"), member))
         .otherwise(F.concat(F.lit(":pid:"), member))
     )
-    parts = [
-        groups.select(F.concat(F.lit(name), suffix).alias("counter"), F.col(metric).cast("bigint").alias("value"))
-        for name, metric in DASHBOARD_METRICS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counters = [F.struct(F.concat(F.lit(name), suffix).alias("counter"), F.col(metric).cast("bigint").alias("value")) for name, metric in DASHBOARD_METRICS]
+    return groups.select(F.inline(F.array(*counters)))
 
 
 def rule_pv_uv_state(matches: DataFrame) -> DataFrame:
@@ -147,12 +141,11 @@ def rule_counters(state: DataFrame) -> DataFrame:
     """``loganalyzer:<job>:pv:<yyyyMMdd>`` and its ``uv`` twin."""
     day = F.date_format("day", "yyyyMMdd")
 
-    def name(kind: str) -> Column:
-        return F.concat(F.lit("loganalyzer:"), F.col("job_id").cast("string"), F.lit(f":{kind}:"), day)
+    def counter(kind: str) -> Column:
+        name = F.concat(F.lit("loganalyzer:"), F.col("job_id").cast("string"), F.lit(f":{kind}:"), day)
+        return F.struct(name.alias("counter"), F.col(kind).alias("value"))
 
-    return state.select(name("pv").alias("counter"), F.col("pv").alias("value")).unionByName(
-        state.select(name("uv").alias("counter"), F.col("uv").alias("value"))
-    )
+    return state.select(F.inline(F.array(counter("pv"), counter("uv"))))
 
 
 def membership_state(events: DataFrame) -> DataFrame:

@@ -186,9 +186,9 @@ def _file_topic(spark, small_dir):
     """A replay of the recorded topic in place of a broker subscription."""
     from logloom.streaming import sources as src
 
-    def stream(spark_, servers, topic, starting_offsets="earliest", partitions=None):
+    def stream(spark_, servers, topic, starting_offsets="earliest", receivers=1):
         records = src.table_stream(spark, small_dir, "topic_records")
-        return records if partitions is None else records.where(records["partition"].isin(list(partitions)))
+        return records
 
     return stream
 
@@ -238,7 +238,7 @@ def test_topic_jobs_wiring(spark, small_dir, scratch, monkeypatch):
     monkeypatch.setattr(src, "topic_stream", _file_topic(spark, small_dir))
     for job, extra, keys, query in (
         ("kafka-word-count", ["--seconds", "5"], ["window", "word"], Q.kafka_direct_word_count),
-        ("kafka-receiver-word-count", ["--seconds", "5", "--partitions", "50"], ["window", "word"], Q.kafka_receiver_word_count),
+        ("kafka-receiver-word-count", ["--seconds", "5", "--receivers", "4"], ["window", "word"], Q.kafka_receiver_word_count),
         ("kafka-token-count", ["--seconds", "3"], ["window"], Q.kafka_batch_token_count),
     ):
         out, ckpt = os.path.join(scratch, job, "out"), os.path.join(scratch, job, "ckpt")

@@ -221,6 +221,8 @@ def test_each_message_is_a_payment_or_set_aside(spark):
     # Made-up messages: only single whole JSON objects are payments.
     good = ['{"orderId":"a","payPrice":5}', "{}", ' {"orderId":"b"} ', '{"orderId":"c","orderId":"d"}', '{"coupon":{"ids":[1]}}']
     bad = ['{"payPrice":5} trailing', "{'orderId':'c'}", '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}}', "[1]", "1", "", "null", '{"a":', None]
+    # Texts that close what they are put into.
+    bad += ['{"a":1}],"b":[2', '{"a":1}],"b":[]}', '{"a":1}],"payment":[{}', '{"a":1},', "{} {}", '[{"a":1}]']
     messages = spark.createDataFrame([(i, m) for i, m in enumerate(good + bad)], "offset long, json string")
     kept = {r["offset"] for r in O.parse_payments(messages).collect()}
     assert kept == set(range(len(good)))
