@@ -37,6 +37,7 @@ RESULT = ("spans", "clean_text")
 
 LETTERS = r"[\p{L}\p{N}]"
 NEAR_CHARS = 80  # how far from an entity that one document holds its neighbouring words are looked for
+PIECE_CHARS = 256
 MOST_BITS = 1.0  # a word that leaves less uncertainty than this discloses the entity
 
 
@@ -61,6 +62,11 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, f: Callable[[Column], Column]) -> Column:
+    """``f(value)``, with the value worked out once: inside a function of an array, an expression is evaluated for every element."""
+    return F.get(F.transform(F.array(value), f), F.lit(0))
+
+
 def _running(lengths: Column) -> Column:
     """The sum of all earlier numbers for each number of an array."""
     return F.aggregate(
@@ -74,30 +80,36 @@ def _running(lengths: Column) -> Column:
 def _starts(lengths: Column) -> Column:
     """:func:`_running` in blocks, so that the time for very long arrays stays near their length."""
     block = 256
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / block).cast("int")),
-        lambda b: F.slice(lengths, b * block + 1, F.lit(block)),
+    numbers = F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / block).cast("int"))
+    sums = lambda blocks: _running(F.transform(blocks, lambda x: F.aggregate(x, F.lit(0), lambda total, n: total + n)))
+    return _once(
+        F.transform(numbers, lambda b: F.slice(lengths, b * block + 1, F.lit(block))),
+        lambda blocks: F.flatten(F.zip_with(blocks, sums(blocks), lambda x, base: F.transform(_running(x), lambda n: n + base))),
     )
-    before = _running(F.transform(blocks, lambda x: F.aggregate(x, F.lit(0), lambda total, n: total + n)))
-    return F.flatten(F.zip_with(blocks, before, lambda x, base: F.transform(_running(x), lambda n: n + base)))
 
 
 def matches(text: Column, pattern: Column) -> Column:
     """``start``, ``end`` (in characters) and ``value`` of every match of a pattern that never matches nothing."""
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    # The pieces between the matches give their positions.
-    gaps = F.transform(F.split(text, pattern, -1), lambda piece: F.length(piece))
-    ends = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, value: gap + F.length(value))
-    spans = F.zip_with(
-        F.arrays_zip(_starts(ends).alias("before"), ends.alias("step")),
-        found,
-        lambda at, value: F.struct(
-            (at["before"] + at["step"] - F.length(value)).alias("start"),
-            (at["before"] + at["step"]).alias("end"),
-            value.alias("value"),
-        ),
-    )
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+
+    def spans(found: Column) -> Column:
+        # The pieces between the matches give their positions.
+        gaps = F.transform(F.split(text, pattern, -1), lambda piece: F.length(piece))
+        steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, value: gap + F.length(value))
+        return _once(
+            steps,
+            lambda ends: F.zip_with(
+                F.arrays_zip(_starts(ends).alias("before"), ends.alias("step")),
+                found,
+                lambda at, value: F.struct(
+                    (at["before"] + at["step"] - F.length(value)).alias("start"),
+                    (at["before"] + at["step"]).alias("end"),
+                    value.alias("value"),
+                ),
+            ),
+        )
+
+    nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return _once(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: F.when(F.size(found) > 0, spans(found)).otherwise(nothing))
 
 
 def _labelled(spans: Column, kind: str) -> Column:
@@ -127,10 +139,22 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(LETTERS + "+"), F.lit(0)))
 
 
-def _near(text: Column, start: Column, end: Column) -> Column:
+def _pieces(text: Column) -> Column:
+    """The text in pieces of PIECE_CHARS characters, so that a place in a long text is found at once."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+
+
+def _part(pieces: Column, start: Column, length: Column) -> Column:
+    """The characters of a text from ``start`` on, up to PIECE_CHARS of them."""
+    first = F.floor(start / PIECE_CHARS).cast("int")
+    there = F.concat(*(F.coalesce(F.get(pieces, first + i), F.lit("")) for i in (0, 1)))
+    return F.substring(there, start - first * PIECE_CHARS + 1, length)
+
+
+def _near(pieces: Column, start: Column, end: Column) -> Column:
     """Whole words within NEAR_CHARS characters of a span."""
-    left = F.substring(text, F.greatest(F.lit(1), start - NEAR_CHARS), F.least(start, F.lit(NEAR_CHARS + 1)))
-    right = F.substring(text, end + 1, F.lit(NEAR_CHARS + 1))
+    left = _part(pieces, F.greatest(F.lit(0), start - NEAR_CHARS - 1), F.least(start, F.lit(NEAR_CHARS + 1)))
+    right = _part(pieces, end, F.lit(NEAR_CHARS + 1))
     left = F.when(start > NEAR_CHARS, F.regexp_replace(left, f"^{LETTERS}+", "")).otherwise(left)
     right = F.when(F.length(right) > NEAR_CHARS, F.regexp_replace(right, f"{LETTERS}+$", "")).otherwise(right)
     return _words(F.concat_ws(" ", left, right))
@@ -142,23 +166,24 @@ def _holders(rows: DataFrame, text: Column) -> DataFrame:
     ``words`` stand outside the entities, ``inner`` ones only within them.
     ``near`` pairs entities with those of the ``words`` that are near them.
     """
-    outside = _words(_replaced(text, F.col("entities"), lambda s: F.lit(" ")))
     near = F.transform(
         "entities",
         lambda e: F.transform(
-            F.array_intersect(_near(text, e.start, e.end), F.col("words")),
-            lambda w: F.struct(F.lower(e.value).alias("entity"), w.alias("word")),
+            _near(F.col("pieces"), e.start, e.end), lambda w: F.struct(F.lower(e.value).alias("entity"), w.alias("word"))
         ),
     )
+    blanked = _replaced(text, F.col("entities"), lambda s: F.repeat(F.lit(" "), s.end - s.start))
+    # A generator of one row works out the text without its entities once.
+    outside = rows.where(F.size("entities") > 0).select("*", F.explode(F.array(blanked)).alias("outside"))
     return (
-        rows.where(F.size("entities") > 0)
-        .withColumn("words", outside)
+        outside.withColumn("words", _words(F.col("outside")))
+        .select("*", F.explode(F.array(_pieces(F.col("outside")))).alias("pieces"))
         .select(
             F.md5(text.cast("binary")).alias("digest"),
             F.array_distinct(F.transform("entities", lambda e: F.lower(e.value))).alias("held"),
             "words",
             F.array_except(_words(text), F.col("words")).alias("inner"),
-            F.array_distinct(F.flatten(near)).alias("near"),
+            F.flatten(near).alias("near"),
         )
     )
 
@@ -168,43 +193,82 @@ def disclosing_words(holders: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``holders`` are those of ``texts`` that hold entities.  Counts are of documents, over all of them.
     """
-    held = holders.select("digest", F.explode("held").alias("entity"), "words", "inner")
-    shared = held.groupBy("entity").agg(F.count("*").alias("n")).where("n > 1").select("entity")
+    held = holders.select("digest", F.explode("held").alias("entity"))
+    mark = F.xxhash64("digest").cast("decimal(20,0)")
+    # Entities that the same documents hold are disclosed by the same words, so they are judged together.
+    documents = F.concat_ws(" ", F.count("*"), F.sum(mark), F.bit_xor(F.xxhash64(F.lit(1), "digest")))
+    sets = held.groupBy("entity").agg(documents.alias("set"), F.count("*").alias("n")).where("n > 1").select("entity", "set")
     listed = lambda words, outside: F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(outside).alias("outside")))
+    words = holders.groupBy("digest").agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("words", "inner")))
     anywhere = (
-        held.join(shared, "entity")
-        .select("digest", "entity", F.explode(F.concat(listed("words", True), listed("inner", False))).alias("w"))
-        .select("digest", "entity", "w.*")
+        held.join(sets, "entity")
+        .select("digest", F.col("set").alias("entity"))
+        .distinct()
+        .join(words, "digest")
+        .select("digest", "entity", "copies", F.inline(F.concat(listed(F.col("words"), True), listed(F.col("inner"), False))))
     )
     near = (
-        holders.select("digest", F.explode("near").alias("pair"))
-        .select("digest", "pair.*", F.lit(True).alias("outside"))
-        .join(shared, "entity", "leftanti")
+        holders.select("digest", F.inline("near"))
+        .distinct()
+        .join(sets, "entity", "leftanti")
+        .select("digest", "entity", F.lit(1).cast("long").alias("copies"), "word", F.lit(True).alias("outside"))
     )
     pairs = anywhere.unionByName(near)
-    together = pairs.groupBy("entity", "word").agg(F.count("*").alias("together"))
+    together = pairs.groupBy("entity", "word").agg(F.sum("copies").alias("together"))
     alone = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("docs"))
     left = -F.log2(F.col("together") / F.col("docs"))
     disclosing = together.join(alone, "word").where(left <= MOST_BITS).select("entity", "word")
     return pairs.where("outside").join(disclosing, ["entity", "word"], "leftsemi").select("digest", "word")
 
 
+def word_patterns(words: DataFrame) -> DataFrame:
+    """``digest``, ``terms``: a pattern for all words of each document.
+
+    Words that begin alike share that part, so few of them are tried at each place of a text.
+    """
+    begin = F.substring("word", 1, 2)
+    rest = F.array_join(F.sort_array(F.collect_set(F.substring("word", F.lit(3), F.length("word")))), "|")
+    alike = words.groupBy("digest", begin.alias("begin")).agg(F.concat(F.first(begin), F.lit("(?:"), rest, F.lit(")")).alias("part"))
+    return alike.groupBy("digest").agg(F.array_join(F.sort_array(F.collect_list("part")), "|").alias("terms"))
+
+
 def _replaced(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
-    """The text with each span replaced by its mark, overlapping ones by the first's."""
-    done = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda done, s: F.struct(
-            F.greatest(done.at, s.end).alias("at"),
-            F.when(
-                s.start >= done.at,
-                F.concat(done.text, F.substring(text, done.at + 1, s.start - done.at), mark(s)),
-            )
-            .otherwise(done.text)
-            .alias("text"),
+    """The text with each span replaced by its mark, overlapping ones by the first's.
+
+    Spans are taken in blocks, each with its own part of the text, so that the
+    time for very many spans stays near the length of the text.
+    """
+
+    def part(from_: Column, block: Column, to: Column) -> Column:
+        inside = F.substring(text, from_ + 1, to - from_)
+        return F.aggregate(
+            block,
+            F.struct(from_.alias("at"), inside.alias("inside"), F.lit("").alias("text")),
+            lambda done, s: F.struct(
+                F.greatest(done.at, s.end).alias("at"),
+                done.inside.alias("inside"),
+                F.when(
+                    s.start >= done.at,
+                    F.concat(done.text, F.substring(done.inside, done.at - from_ + 1, s.start - done.at), mark(s)),
+                )
+                .otherwise(done.text)
+                .alias("text"),
+            ),
+            lambda done: done.text,
+        )
+
+    count = 128
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / count).cast("int")), lambda b: F.slice(spans, b * count + 1, F.lit(count)))
+    until = lambda done, block: F.greatest(done.at, F.array_max(F.transform(block, lambda s: s.end)))
+    made = F.aggregate(
+        blocks,
+        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
+        lambda done, block: F.struct(
+            until(done, block).alias("at"), F.concat(done.parts, F.array(part(done.at, block, until(done, block)))).alias("parts")
         ),
+        lambda done: F.concat(F.array_join(done.parts, ""), F.substring(text, done.at + 1, F.length(text))),
     )
-    return F.concat(done.text, F.substring(text, done.at + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, made).otherwise(text)
 
 
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -218,13 +282,12 @@ def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col("doc")[text], F.lit(""))
     rows = docs.select(packed(docs, set(RESULT) - {text})).withColumn("entities", entities(body))
     # Equal texts disclose the same, so a digest of the text is all that has to be joined.
-    digest = F.md5(body.cast("binary"))
+    # Texts without entities get keys of their own, which spread their copies.
+    own = F.hex(F.monotonically_increasing_id())
+    digest = F.when(F.size("entities") > 0, F.md5(body.cast("binary"))).otherwise(own)
     holders = saved(_holders(rows, body), "entity-holders")
-    terms = (
-        disclosing_words(holders, rows.select(body.alias("text")))
-        .groupBy("digest")
-        .agg(F.array_join(F.sort_array(F.collect_set("word")), "|").alias("terms"))
-    )
+    # Saved, so that the join below can split a text that very many documents have.
+    terms = saved(word_patterns(disclosing_words(holders, rows.select(body.alias("text")))), "disclosing-words")
     # Words consist of letters and digits only, so they need no escapes.
     pattern = F.concat(F.lit(f"(?iu)(?<!{LETTERS})(?:"), F.col("terms"), F.lit(f")(?!{LETTERS})"))
     term_spans = F.when(F.col("terms").isNotNull(), _labelled(matches(body, pattern), TERM))
