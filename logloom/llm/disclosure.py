@@ -292,7 +292,8 @@ def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     pattern = F.concat(F.lit(f"(?iu)(?<!{LETTERS})(?:"), F.col("terms"), F.lit(f")(?!{LETTERS})"))
     term_spans = F.when(F.col("terms").isNotNull(), _labelled(matches(body, pattern), TERM))
     spans = F.sort_array(F.concat("entities", F.coalesce(term_spans, F.filter("entities", lambda e: F.lit(False)))))
-    joined = rows.withColumn("digest", digest).join(terms, "digest", "left").withColumn("all", spans)
+    # Merged at every size: a few words would be broadcast, many not, and needs would jump in between.
+    joined = rows.withColumn("digest", digest).join(terms.hint("merge"), "digest", "left").withColumn("all", spans)
     return joined.select(
         "doc.*",
         F.transform("all", lambda s: F.struct(s.start, s.end, s.kind, s.value)).alias("spans"),
