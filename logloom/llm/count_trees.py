@@ -1,11 +1,13 @@
 """Token counts that follow edits, without encoding whole texts again.
 
-A text is cut into segments at single spaces between other characters.  BPE
-vocabularies that join a space to the word after it never put a token across
-such a place, so segments can be encoded one by one.  A segment tree over a
-document holds the characters and tokens below each node.  An edit finds its
-segments through the tree, encodes them again with the characters next to the
-cuts as context, and updates the sums above them.
+A text is cut into segments where the vocabulary's pattern ends a piece
+whatever stands around it: before white space, and between letters, digits and
+other signs.  No token lies across such a place, so segments can be encoded one
+by one.  A segment tree over a document holds the characters and tokens below
+each node.  An edit finds its segments through the tree, encodes them again
+with the characters next to the cuts as context, and updates the sums above
+them.  What an edit inserts is cut into segments too; leaves around it move
+closer to make room for them.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import base64
 from functools import cache
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +27,10 @@ RESULT = ("tree", "encoded_chars")
 
 SEGMENT_CHARS = 128
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Places where that pattern always ends a piece.  An apostrophe can belong to the letters after it.
+CUT = regex.compile(
+    r"(?<=\S)(?=\s)|(?<=\p{L})(?=[^\s\p{L}])|(?<=\p{N})(?=[^\s\p{N}])|(?<=[^\s\p{L}\p{N}])(?=\p{N})|(?<=[^\s\p{L}\p{N}'])(?=\p{L})"
+)
 TREE = "struct<chars array<bigint>, tokens array<bigint>>"
 
 
@@ -34,22 +41,12 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def can_cut(before: str, after: str) -> bool:
-    """Whether a cut between two texts has one space behind it, between other characters."""
-    return bool(before) and len(after) > 1 and after[0] == " " and not before[-1].isspace() and not after[1].isspace()
-
-
 def segments(text: str) -> list[str]:
-    """Pieces of at least SEGMENT_CHARS characters, each ending before the first possible cut."""
-    found, start = [], 0
-    at = text.find(" ", SEGMENT_CHARS)
-    while at > 0:
-        if can_cut(text[at - 1], text[at : at + 2]):
-            found.append(text[start:at])
-            start = at
-            at = text.find(" ", at + SEGMENT_CHARS)
-        else:
-            at = text.find(" ", at + 1)
+    """Pieces of at least SEGMENT_CHARS characters, each ending at the first possible cut; a shorter text is one piece."""
+    found, start, end = [], 0, max(0, len(text) - SEGMENT_CHARS)
+    while cut := CUT.search(text, start + SEGMENT_CHARS, end):
+        found.append(text[start : cut.start()])
+        start = cut.start()
     return [*found, text[start:]]
 
 
@@ -63,15 +60,28 @@ class CountTree:
     @classmethod
     def over(cls, pieces: list[str], path: str) -> CountTree:
         width = 1 << (len(pieces) - 1).bit_length()
-        spare = [0] * (width - len(pieces))
-        tree = cls([0] * width + [len(p) for p in pieces] + spare, [0] * width + [_count(p, path) for p in pieces] + spare)
-        for node in range(width - 1, 0, -1):
-            tree._add_up(node)
+        tree = cls([0] * 2 * width, [0] * 2 * width)
+        tree._write(0, width, _counts(pieces, path))
         return tree
 
-    def _add_up(self, node: int) -> None:
+    def _write(self, start: int, end: int, counts: list[tuple[int, int]]) -> None:
+        """Spread (characters, tokens) evenly over the leaves from ``start`` to before ``end``, and add up above them."""
+        low, high = start + self.leaves, end + self.leaves
         for sums in (self.chars, self.tokens):
-            sums[node] = sums[2 * node] + sums[2 * node + 1]
+            sums[low:high] = [0] * (high - low)
+        for i, (chars, tokens) in enumerate(counts):
+            leaf = low + i * (high - low) // len(counts)
+            self.chars[leaf], self.tokens[leaf] = chars, tokens
+        low, high = low // 2, (high - 1) // 2
+        while low:
+            for node in range(low, high + 1):
+                for sums in (self.chars, self.tokens):
+                    sums[node] = sums[2 * node] + sums[2 * node + 1]
+            low, high = low // 2, high // 2
+
+    def _used(self, start: int, end: int) -> list[tuple[int, int]]:
+        low, high = start + self.leaves, end + self.leaves
+        return [pair for pair in zip(self.chars[low:high], self.tokens[low:high]) if pair[0]]
 
     def find(self, place: int) -> tuple[int, int]:
         """The leaf that holds a character, and where the leaf begins; the last one for the end of the text."""
@@ -84,15 +94,30 @@ class CountTree:
                 node += 1
         return node - self.leaves, start
 
-    def put(self, leaf: int, chars: int, tokens: int) -> None:
-        node = leaf + self.leaves
-        self.chars[node], self.tokens[node] = chars, tokens
-        while node := node // 2:
-            self._add_up(node)
+    def replace(self, first: int, last: int, counts: list[tuple[int, int]]) -> None:
+        """Put new leaves in place of ``first`` to ``last``.
+
+        If they don't fit, the smallest subtree around them that stays a
+        quarter empty is laid out anew; the tree grows if there is none.
+        """
+        start, end, width = first, last + 1, 1
+        while len(counts) > end - start or (width > 1 and 4 * len(counts) > 3 * width):
+            width *= 2
+            if width > self.leaves:
+                counts = self._used(0, start) + counts + self._used(end, self.leaves)
+                self.leaves = 2 << len(counts).bit_length()
+                self.chars, self.tokens = [0] * 2 * self.leaves, [0] * 2 * self.leaves
+                start, end = 0, self.leaves
+                break
+            low = first // width * width
+            if low + width > last:
+                counts = self._used(low, start) + counts + self._used(end, low + width)
+                start, end = low, low + width
+        self._write(start, end, counts)
 
 
-def _count(text: str, path: str) -> int:
-    return len(_encoding(path).encode_ordinary(text)) if text else 0
+def _counts(pieces: list[str], path: str) -> list[tuple[int, int]]:
+    return [(len(piece), len(_encoding(path).encode_ordinary(piece))) for piece in pieces]
 
 
 def edit_text(text: str, tree: CountTree, edits: list[dict], path: str) -> tuple[str, int]:
@@ -106,15 +131,13 @@ def edit_text(text: str, tree: CountTree, edits: list[dict], path: str) -> tuple
         text = text[:start] + new + text[end:]
         high += len(new) - (end - start)
         # Where the edit has spoilt a cut, the neighbour is encoded with it.
-        while first > 0 and not can_cut(text[max(0, low - 1) : low], text[low : min(low + 2, high)]):
+        while first > 0 and not CUT.match(text, low):
             first -= 1
             low -= tree.chars[tree.leaves + first]
-        while last < tree.leaves - 1 and high < len(text) and not can_cut(text[max(low, high - 1) : high], text[high : high + 2]):
+        while last < tree.leaves - 1 and high < len(text) and not CUT.match(text, high):
             last += 1
             high += tree.chars[tree.leaves + last]
-        tree.put(first, high - low, _count(text[low:high], path))
-        for leaf in range(first + 1, last + 1):
-            tree.put(leaf, 0, 0)
+        tree.replace(first, last, _counts(segments(text[low:high]), path))
         encoded += high - low
     return text, encoded
 

@@ -250,15 +250,58 @@ def test_one_of_several_equal_rows_keeps_its_passages(spark):
     assert left[3][0] == 2 and left[3][1] < len(text)
 
 
-def test_token_counts_follow_edits():
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+@pytest.fixture(scope="module")
+def ranks():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def whole_count(text, ranks):
+    return len(count_trees._encoding(ranks).encode_ordinary(text))
+
+
+def test_texts_are_cut_only_where_no_token_lies(ranks):
+    random = np.random.default_rng(4)
+    signs = ["a", "s", "ll", "É", "日", "7", "½", "'", "!", "_", "\u0301", "€", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "\x00"]
+    for _ in range(3000):
+        text = "".join(random.choice(signs, 12))
+        places = [0, *(cut.start() for cut in count_trees.CUT.finditer(text)), len(text)]
+        assert sum(whole_count(text[a:b], ranks) for a, b in zip(places, places[1:])) == whole_count(text, ranks), repr(text)
+
+
+def test_token_counts_follow_edits(ranks):
     random = np.random.default_rng(3)
+    inserted = ["", " ", "x", "  \n", "'", " new words", LONG[:2000], "日本、" * 200]
     for text in ["", "a", LONG[:3000], "  two  spaces \n\n and it's   " * 60, "日本" * 400]:
-        for _ in range(20):
-            tree = count_trees.CountTree.over(count_trees.segments(text), ranks)
+        tree = count_trees.CountTree.over(count_trees.segments(text), ranks)
+        for _ in range(60):
             start = int(random.integers(0, len(text) + 1))
-            edit = {"start": start, "end": min(len(text), start + int(random.integers(0, 300))), "text": ["", " ", "x", "  \n", " new words"][random.integers(5)]}
+            edit = {"start": start, "end": min(len(text), start + int(random.integers(0, 600))), "text": inserted[random.integers(len(inserted))]}
             new, _ = count_trees.edit_text(text, tree, [edit], ranks)
             assert new == text[:start] + edit["text"] + text[edit["end"] :]
-            assert tree.tokens[1] == count_trees._count(new, ranks) and tree.chars[1] == len(new)
+            assert tree.tokens[1] == whole_count(new, ranks) and tree.chars[1] == len(new)
             text = new
+
+
+def test_small_edits_encode_little_however_much_was_inserted(ranks):
+    for new in (LONG[:100_000], "長い文、" * 25_000):
+        text, tree = "a short text", count_trees.CountTree.over(["a short text"], ranks)
+        text, encoded = count_trees.edit_text(text, tree, [{"start": 3, "end": 3, "text": new}], ranks)
+        assert encoded == len(text)
+        for place in (0, 50_000, len(text)):
+            text, encoded = count_trees.edit_text(text, tree, [{"start": place, "end": place, "text": "x"}], ranks)
+            assert encoded < 600
+        assert tree.tokens[1] == whole_count(text, ranks)
+
+
+def test_token_counts_of_a_table(docs, nothing, ranks):
+    edits = F.expr("if(length(text) > 3, array(named_struct('start', 1, 'end', 3, 'text', 'new'), named_struct('start', 0, 'end', 0, 'text', null)), null)")
+    trees = count_trees.build_trees(docs.withColumn("edits", edits).withColumn("encoded_chars", F.lit("clash")), ranks)
+    rows = trees.withColumn("before", count_trees.total(F.col("tree"))).withColumn("old", F.col("text"))
+    edited = count_trees.apply_edits(rows, ranks).withColumn("after", count_trees.total(F.col("tree"))).collect()
+    assert sorted((r.doc_id or 0, r.old or "") for r in edited) == sorted((i or 0, t or "") for i, t in TEXTS)
+    for r in edited:
+        old = r.old or ""
+        assert r.text == (old[:1] + "new" + old[3:] if len(old) > 3 else old)
+        assert (r.before, r.after) == (whole_count(old, ranks), whole_count(r.text, ranks))
+        assert r.encoded_chars <= 1000 and r["size"] == "x"
+    assert count_trees.apply_edits(count_trees.build_trees(nothing.withColumn("edits", edits), ranks), ranks).count() == 0
