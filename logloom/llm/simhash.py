@@ -25,6 +25,7 @@ from logloom.llm.components import component_roots
 BITS = 64
 SEED = 42
 _COUNTED_AT_ONCE = 1 << 16
+SPREAD = 1 << 17  # fingerprints in a task that looks at up to 65 variants of each
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -70,6 +71,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     but each one is linked to the smallest of a neighbourhood instead of to
     all of it.  ``max_bits`` is 1 or 2: up to there, two fingerprints within
     the limit have a common neighbour at most one bit away from both.
+    ``prints`` is read more than once, so it should be saved or checkpointed.
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
@@ -77,6 +79,10 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     widths = [BITS // parts + (i < BITS % parts) for i in range(parts)]
     starts = [0, *accumulate(widths)][:parts]
 
+    # Fingerprints are small, so few partitions hold them all; their variants need more.
+    tasks = max(prints.sparkSession.sparkContext.defaultParallelism, prints.count() // SPREAD)
+    prints = prints.repartition(tasks, "fp")
+
     # The fingerprint turned so that the chain's first segment has the highest bits.
     turned = [
         F.col("fp") if s == 0 else F.shiftleft("fp", s).bitwiseOR(F.shiftrightunsigned("fp", BITS - s)) for s in starts
@@ -106,7 +112,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     chains = chains.join(met, ["start", "chain"], "leftsemi")
 
     # At most 65 fingerprints lie within a bit of any word, so these groups are small.
-    variants = chains.select("fp").distinct().select("fp", F.explode(_flips(F.col("fp"), 0, BITS)).alias("word"))
+    variants = chains.select("fp").repartition(tasks, "fp").distinct().select("fp", F.explode(_flips(F.col("fp"), 0, BITS)).alias("word"))
     around = Window.partitionBy("word")
     hubs = variants.select(
         "fp", F.min("fp").over(around).alias("hub"), F.max(F.expr("fp = word")).over(around).alias("centred")

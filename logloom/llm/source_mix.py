@@ -25,7 +25,8 @@ from logloom.llm.common import column, packed, pinned, word_count
 RESULT = ("size", "source_size", "target", "taken", "copies")
 
 BLOCKS = 1 << 17  # blocks in the whole mix
-LOTS = 4096  # parts in which a source's documents are ordered
+LOTS = 4096  # least number of parts in which a source's documents are ordered
+LOT_DOCS = 1 << 15  # documents in a part, if one source has them all and that makes more parts
 
 
 def share_out(total: float, weights: Sequence[float], limits: Sequence[float]) -> list[float]:
@@ -135,13 +136,14 @@ def mix_sources(
     """
     spark = docs.sparkSession
     lot = F.xxhash64(F.lit(seed), column(key), column(text))
+    lots = max(LOTS, docs.count() // LOT_DOCS)
     rows = docs.select(
         packed(docs, set(RESULT) - {text, key, source}),
         # A source name that is never null, so that joins and windows share one shuffle.
         F.coalesce(F.concat(F.lit("="), column(source)), F.lit("")).alias("origin"),
         word_count(column(text)).alias("size"),
         lot.alias("lot"),
-        F.pmod(lot, F.lit(LOTS)).alias("part"),
+        F.pmod(lot, F.lit(lots)).alias("part"),
     )
     parts = pinned(rows.groupBy("origin", "part").agg(F.sum("size").alias("words")))
     sizes = [
