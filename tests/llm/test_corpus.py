@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -16,6 +17,7 @@ from logloom.llm import (
     disclosure,
     kd_search,
     line_chunks,
+    queries,
     shards,
     simhash,
     source_mix,
@@ -65,6 +67,15 @@ def test_exact_copies(docs, nothing, monkeypatch, hot_part):
     assert content_sort.mark_copies(nothing).count() == 0
 
 
+def test_fingerprints_follow_their_definition():
+    for text in [t for _, t in TEXTS if t] + ["One\x0btwo\x1cthree four", "É é E e " * 9]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text.encode(), 3) % 2**64 == bits
+
+
 def test_fingerprint_links_connect_what_all_pairs_connect(spark):
     random = np.random.default_rng(1)
     prints = {int(x) for x in random.integers(-(2**63), 2**63 - 1, 40)}
@@ -138,6 +149,15 @@ def test_shards(docs, nothing):
     assert shards.shuffle_into_shards(nothing, 5).count() == 0
 
 
+def test_written_shards_hold_every_row(spark, docs, scratch):
+    sharded = shards.shuffle_into_shards(docs, 5)
+    path = os.path.join(scratch, "shards")
+    shards.write_shards(sharded, path)
+    places = lambda df: sorted((r.shard, r.slot, r.doc_id or 0, r.text or "") for r in df.collect())
+    assert places(spark.read.parquet(path)) == places(sharded)
+    assert sum(name.startswith("shard=") for name in os.listdir(path)) == 5
+
+
 def test_word_bpe_equals_the_library(docs, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
@@ -164,6 +184,22 @@ def test_nearest_vectors(spark, monkeypatch):
         assert sorted(got[q // 2]) == [(n + 1, i, -s) for n, (s, i) in enumerate(scores)]
 
 
+def test_broken_vectors_take_no_part_in_the_search(spark, scratch):
+    good = {0: [0.5, 1.0], 50: [1.0, -0.25], 3: [0.5, 1.0], 4: [-1.0, 0.001]}
+    broken = {100: None, 5: [None, 1.0], 6: [float("nan"), 9.0], 7: [float("inf"), 9.0]}
+    schema = "vec_id long, embedding array<float>"
+    path = os.path.join(scratch, "embeddings.parquet")
+    spark.createDataFrame(list({**good, **broken}.items()), schema).write.parquet(path)
+    whole = {i: np.floor(np.array(v, "f4") * 256.0).astype(int) for i, v in good.items()}
+    wanted = []
+    for q in (0, 50):
+        hits = sorted((-int(v @ whole[q]), i) for i, v in whole.items() if i != q)
+        wanted += [(q, n + 1, i, -s) for n, (s, i) in enumerate(hits)]
+    assert sorted(map(tuple, queries.nearest_embeddings(spark, scratch).collect())) == wanted
+    spark.createDataFrame([], schema).write.parquet(os.path.join(scratch, "none", "embeddings.parquet"))
+    assert queries.nearest_embeddings(spark, os.path.join(scratch, "none")).count() == 0
+
+
 def test_toxic_sentences_are_found():
     # Made-up sentences; "grunk" stands for an insult.
     clean = [f"Plain text number {i}. It says nothing bad. All is well here" for i in range(60)]
